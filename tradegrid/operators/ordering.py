@@ -65,3 +65,33 @@ def with_positions(
     offset_col = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
     within = F.row_number().over(Window.partitionBy("_range").orderBy("_key"))
     return keyed.withColumn(name, (offset_col + within).cast("int")).drop("_key", "_range")
+
+
+def prefix_max_before(
+    df: DataFrame, order: str, value: str, carry=None, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
+) -> DataFrame:
+    """Add ``_before`` = the largest ``value`` over rows with a smaller ``order``, and ``carry``.
+
+    ``order`` is a unique numeric column. Rows are cut into ranges of
+    ``order`` holding about ``rows_per_range`` rows each; the maximum of
+    every earlier range (one small aggregate, bounded by the number of
+    ranges) starts each range, and a window inside the range finishes it.
+    """
+    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"]:
+        return df.withColumn("_before", F.lit(carry).cast(df.schema[value].dataType))
+    ranges = max(1, math.ceil(stats["n"] / rows_per_range))
+    width = (stats["hi"] - stats["lo"]) // ranges + 1
+    keyed = df.withColumn("_range", ((F.col(order) - F.lit(stats["lo"])) / F.lit(width)).cast("long"))
+    maxima = dict(keyed.groupBy("_range").agg(F.max(value).alias("m")).collect())
+    starts, running = [], carry
+    for r in range(ranges):
+        starts.append(running)
+        m = maxima.get(r)
+        if m is not None and (running is None or m > running):
+            running = m
+    start = F.element_at(F.array(*[F.lit(v).cast(df.schema[value].dataType) for v in starts]), F.col("_range").cast("int") + 1)
+    within = F.max(value).over(
+        Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return keyed.withColumn("_before", F.greatest(within, start)).drop("_range")

@@ -339,3 +339,14 @@ def migration_job(
     for a in appended:
         out = out.unionByName(a)
     return out
+
+
+# Final stored product totals after one run per file, in DuckDB SQL.
+MONTHLY_PUBLISH_REPLAY_SQL = (
+    "WITH " + T.VALID_TRADE_LINES_SQL
+    + ", arrival AS (SELECT file_name, min(line_id) AS arrival FROM trade_lines GROUP BY 1), "
+    'pf AS (SELECT product_code, file_name, sum(quantity) AS quantity, sum("value") AS "value" '
+    "FROM valid_trade GROUP BY 1, 2), r AS (SELECT pf.*, row_number() OVER (PARTITION BY product_code "
+    "ORDER BY arrival DESC) AS rn FROM pf JOIN arrival USING (file_name)) "
+    'SELECT product_code, file_name, quantity, "value" FROM r WHERE rn = 1'
+)

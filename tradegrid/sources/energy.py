@@ -141,3 +141,34 @@ clocked AS (
     AND TRY_CAST(mm.d AS INT) BETWEEN 1 AND day(last_day(make_date(TRY_CAST(mm.y AS INT), TRY_CAST(mm.mo AS INT), 1)))
 )
 """
+
+
+# Rejected meter lines with the first failing reason, in DuckDB SQL.
+ENERGY_LINE_QUARANTINE_SQL = r"""
+WITH t AS (
+  SELECT line_id, file_name, line_no, line,
+         CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+  FROM energy_lines WHERE NOT starts_with(line, 'DateTime')
+), r AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN regexp_full_match(line, '\s*') THEN 'blank'
+              WHEN len(f) < 3 THEN 'short'
+              WHEN NOT regexp_full_match(trim(f[2]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                OR NOT regexp_full_match(trim(f[3]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN 'bad_number' END AS reason
+  FROM t
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+ENERGY_FILE_AUDIT_SQL = (
+    "WITH " + VALID_ENERGY_LINES_SQL
+    + ", v AS (SELECT file_name, count(*) AS valid_lines, sum(consumption) AS consumption, "
+    "sum(production) AS production FROM valid_energy GROUP BY 1), a AS (SELECT file_name, "
+    "max(received_at) AS received_at, count(*) AS lines, count(*) FILTER (WHERE starts_with(line, 'DateTime')) "
+    "AS header_lines FROM energy_lines GROUP BY 1) "
+    "SELECT a.file_name, received_at, lines, header_lines, coalesce(valid_lines, 0) AS valid_lines, "
+    "lines - header_lines - coalesce(valid_lines, 0) AS rejected_lines, coalesce(consumption, 0.0) AS consumption, "
+    "coalesce(production, 0.0) AS production FROM a LEFT JOIN v USING (file_name)"
+)

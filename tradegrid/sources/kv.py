@@ -153,3 +153,28 @@ WHERE len(tok) < 2
    OR NOT regexp_full_match(trim(tok[1]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
    OR NOT regexp_full_match(trim(tok[2]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
 """
+
+
+KV_SCAN_PARTNERS_SQL = "SELECT field, \"value\" FROM kv_entries WHERE namespace = 'mainTradePartners'"
+
+_UNPACKED_SQL = r"""
+WITH t AS (
+  SELECT namespace, field, "value",
+         CASE WHEN regexp_full_match("value", ',+') THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace("value", ',+$', ''), ',') END AS tok
+  FROM kv_entries WHERE namespace = '{ns}'
+)
+SELECT field AS {key}, TRY_CAST(trim(tok[1]) AS DOUBLE) AS quantity, TRY_CAST(trim(tok[2]) AS DOUBLE) AS "value"
+FROM t WHERE len(tok) >= 2
+  AND regexp_full_match(trim(tok[1]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(trim(tok[2]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+"""
+
+MIGRATE_PRODUCT_TOTALS_SQL = _UNPACKED_SQL.format(ns="totalTradeVolumeAndValue", key="productCode")
+MIGRATE_MONTHLY_TOTALS_SQL = _UNPACKED_SQL.format(ns="monthlyTradeTrends", key='"date"')
+MIGRATE_PRODUCT_PARTNERS_SQL = r"""
+SELECT field AS productCode,
+       CASE WHEN regexp_full_match("value", ',+') THEN []::VARCHAR[]
+            ELSE string_split(regexp_replace("value", ',+$', ''), ',') END AS partners
+FROM kv_entries WHERE namespace = 'mainTradePartners'
+"""

@@ -120,3 +120,39 @@ def read_keyed_pairs(lines: DataFrame, what: str) -> DataFrame:
         F.get(F.col("_t"), 1).alias("a_text"),
         F.get(F.col("_t"), 2).alias("b_text"),
     )
+
+
+_PART_LINES_SQL = "SELECT file_name, line_no, line FROM saved_results WHERE dir_name = '{folder}' AND starts_with(file_name, 'part-')"
+
+SCAN_MONTHLY_PART_FILES_SQL = (
+    "SELECT file_name, line_no, line, row_number() OVER (ORDER BY file_name COLLATE \"binary\", line_no) AS seq FROM ("
+    + _PART_LINES_SQL.format(folder="output/monthlyTradeTrends") + ")"
+)
+
+READ_PRODUCT_MEASURE_TUPLES_SQL = (
+    "WITH l AS (" + _PART_LINES_SQL.format(folder="output/totalTradeVolumeAndValue") + "), "
+    "b AS (SELECT *, regexp_replace(translate(line, '()', ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS body FROM l), "
+    "t AS (SELECT *, CASE WHEN regexp_full_match(body, ',+') THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(body, ',+$', ''), ',') END AS tok FROM b) "
+    "SELECT tok[1] AS key, CAST(trim(tok[2]) AS DOUBLE) AS a, CAST(trim(tok[3]) AS DOUBLE) AS b, file_name, line_no "
+    "FROM t WHERE len(tok) >= 3"
+)
+
+READ_PARTNER_TUPLES_SQL = (
+    "WITH l AS (" + _PART_LINES_SQL.format(folder="output/mainTradePartners") + "), "
+    "b AS (SELECT *, regexp_replace(translate(line, '()[]', ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS body FROM l), "
+    "t AS (SELECT *, CASE WHEN regexp_full_match(body, ',+') THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(body, ',+$', ''), ',') END AS tok FROM b) "
+    "SELECT file_name, line_no, tok[1] AS product_code, "
+    "list_transform(tok[2:], lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS partners "
+    "FROM t WHERE len(tok) >= 2"
+)
+
+MONTHLY_SERIES_SQL = (
+    "WITH l AS (" + _PART_LINES_SQL.format(folder="output/monthlyTradeTrends") + "), "
+    "t AS (SELECT *, string_split(regexp_replace(translate(line, '()', ''), ',+$', ''), ',') AS tok FROM l), "
+    "m AS (SELECT *, make_date(CAST(split_part(tok[1], '-', 1) AS INT), CAST(split_part(tok[1], '-', 2) AS INT), 1) AS period, "
+    "row_number() OVER (PARTITION BY make_date(CAST(split_part(tok[1], '-', 1) AS INT), "
+    "CAST(split_part(tok[1], '-', 2) AS INT), 1) ORDER BY file_name COLLATE \"binary\" DESC, line_no DESC) AS rn FROM t) "
+    "SELECT period, CAST(trim(tok[2]) AS DOUBLE) AS quantity, CAST(trim(tok[3]) AS DOUBLE) AS \"value\" FROM m WHERE rn = 1"
+)

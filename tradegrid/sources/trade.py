@@ -184,3 +184,33 @@ TRADE_RECORDS_SQL = (
     + VALID_TRADE_LINES_SQL
     + "SELECT line_id, month_key, product_code, country, quantity, \"value\" FROM valid_trade"
 )
+
+
+# Rejected trade lines with the first failing reason, in DuckDB SQL.
+TRADE_LINE_QUARANTINE_SQL = r"""
+WITH t AS (
+  SELECT line_id, file_name, line_no, line,
+         CASE WHEN regexp_full_match(line, ';+') THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ';+$', ''), ';') END AS f
+  FROM trade_lines WHERE NOT starts_with(line, 'column_1')
+), r AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN regexp_full_match(line, '\s*') THEN 'blank'
+              WHEN len(f) < 9 THEN 'short'
+              WHEN NOT regexp_full_match(trim(f[8]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                OR NOT regexp_full_match(trim(f[9]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN 'bad_number' END AS reason
+  FROM t
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+TRADE_FILE_AUDIT_SQL = (
+    "WITH " + VALID_TRADE_LINES_SQL
+    + ", v AS (SELECT file_name, count(*) AS valid_lines, sum(quantity) AS quantity, sum(\"value\") AS \"value\" "
+    "FROM valid_trade GROUP BY 1), a AS (SELECT file_name, max(received_at) AS received_at, count(*) AS lines, "
+    "count(*) FILTER (WHERE starts_with(line, 'column_1')) AS header_lines FROM trade_lines GROUP BY 1) "
+    "SELECT a.file_name, received_at, lines, header_lines, coalesce(valid_lines, 0) AS valid_lines, "
+    "lines - header_lines - coalesce(valid_lines, 0) AS rejected_lines, coalesce(quantity, 0.0) AS quantity, "
+    "coalesce(\"value\", 0.0) AS \"value\" FROM a LEFT JOIN v USING (file_name)"
+)
