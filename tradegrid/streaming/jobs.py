@@ -257,6 +257,16 @@ def hour_totals(spark: SparkSession, work: str) -> DataFrame:
     return s.select(_hour_text(F.col("hour_index")).alias("hour"), "consumption", "production", "readings", "hour_index")
 
 
+def late_readings(spark: SparkSession, work: str) -> DataFrame:
+    """The readings left out as late, with their line_id and hour."""
+    log = CL.read_log(
+        spark, f"{work}/late", "line_id long, hour string, consumption double, production double, batch_id long"
+    )
+    if log is None:
+        return spark.createDataFrame([], "line_id long, hour string, consumption double, production double")
+    return log.drop("batch_id")
+
+
 def finished_hours(spark: SparkSession, work: str) -> DataFrame:
     """Hours that no later reading can change: older than the newest hour minus 6 hours."""
     last = CL.last_batch(spark, f"{work}/state")
@@ -276,4 +286,5 @@ __all__ = [
     "energy_hour_stream_late",
     "current_kv",
     "finished_hours",
+    "late_readings",
 ]
