@@ -27,6 +27,31 @@ YEAR_MONTH_PATTERN = r"^([0-9]{1,9})-([0-9]{1,9})$"
 MINUTE_PATTERN = r"^([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9}) ([0-9]{1,9}):([0-9]{1,9})(:([0-9]{1,9}))?$"
 
 
+def line_pattern(header: str, sep: str, min_fields: int, number_fields: tuple[int, ...]) -> str:
+    """One anchored pattern for a valid delimited line.
+
+    The line must not start with ``header``, must have at least
+    ``min_fields`` fields, and the fields at ``number_fields`` (0-based)
+    must be decimal numbers with optional outer spaces. Matching one
+    pattern is cheaper than splitting the line and testing each field, and
+    a field pattern without the separator cannot backtrack across fields.
+    ``\\z`` (not ``$``) ends the text, so a trailing line break is not ignored.
+    """
+    s = re.escape(sep)
+    field = f"[^{s}]*"
+    number = DECIMAL_PATTERN[1:-1]
+    out = f"^(?!{re.escape(header)})"
+    at = None
+    for idx in sorted(set(number_fields)):
+        out += f"(?:{field}{s}){{{idx}}}" if at is None else f"(?:{s}{field}){{{idx - at - 1}}}{s}"
+        out += f" *(?:{number}) *"
+        at = idx
+    extra = min_fields - (at + 1)
+    if extra > 0:
+        out += f"(?:{s}{field}){{{extra}}}"
+    return out + f"(?:{s}|\\z)"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -157,12 +182,12 @@ def minute_parts(c: Column | str) -> dict[str, Column]:
     No time zone is involved at any step.
     """
     col = _col(c)
-    part = [F.regexp_extract(col, MINUTE_PATTERN, i).try_cast("int") for i in range(1, 6)]
     matched = F.coalesce(col.rlike(MINUTE_PATTERN), F.lit(False))
+    # Once the pattern matched, the parts are the digit runs between '-', ' ' and ':'.
+    parts = F.split(col, "[-: ]")
+    part = [F.get(parts, i).try_cast("int") for i in range(5)]
     ts = F.when(matched, F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], F.lit(0)))
-    secs = F.when(F.regexp_extract(col, MINUTE_PATTERN, 7) == "", F.lit(0)).otherwise(
-        F.regexp_extract(col, MINUTE_PATTERN, 7).try_cast("int")
-    )
+    secs = F.coalesce(F.get(parts, 5).try_cast("int"), F.lit(0))
     return {
         "minute": ts,
         "seconds": secs,

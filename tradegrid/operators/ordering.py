@@ -39,9 +39,14 @@ def with_positions(
     """Add ``name`` = 1..n following ``order`` (ascending columns forming a unique key).
 
     Descending order is expressed by the caller, for example by negating a
-    number. Runs one count action, and for large inputs one sample and one
-    small aggregate, to size the ranges.
+    number. The input is first checkpointed into the shared checkpoint
+    folder, so the count, the sample and the numbering all read it once
+    computed instead of recomputing its lineage.
     """
+    from tradegrid.plans.storage import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     n = df.count()
     if n <= single_task_limit:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -78,7 +78,7 @@ def energy_keyed(lines: DataFrame) -> DataFrame:
     p = lines.where(~F.col("line").startswith(E.HEADER_PREFIX)).select(
         "line_id", "file_name", "line_no", "line", f.alias("f")
     )
-    ok = E.valid_condition(F.col("f"))
+    ok = E.valid_condition()
     reason = T.reject_reason(F.col("line"), E.SEPARATOR, E.MIN_FIELDS, (E.CONSUMPTION_FIELD, E.PRODUCTION_FIELD))
     parsed = p.select(
         ok.alias("_ok"),
@@ -130,7 +130,7 @@ def trade_keyed(lines: DataFrame) -> DataFrame:
     p = lines.where(~F.col("line").startswith(T.HEADER_PREFIX)).select(
         "line_id", "file_name", "line_no", "line", f.alias("f")
     )
-    ok = T.valid_condition(F.col("f"))
+    ok = T.valid_condition()
     reason = T.reject_reason(F.col("line"), T.SEPARATOR, T.MIN_FIELDS, (T.QUANTITY_FIELD, T.VALUE_FIELD))
     parsed = p.select(
         ok.alias("_ok"),

@@ -32,14 +32,10 @@ def _fields() -> F.Column:
     return C.split_raw("line", SEPARATOR, _SPLIT_LIMIT)
 
 
-def valid_condition(f: F.Column) -> F.Column:
-    """True for a data line that reads as a reading (fields 1 and 2 non-empty numbers)."""
-    return (
-        ~F.col("line").startswith(HEADER_PREFIX)
-        & (F.size(f) >= MIN_FIELDS)
-        & C.is_decimal(F.get(f, CONSUMPTION_FIELD))
-        & C.is_decimal(F.get(f, PRODUCTION_FIELD))
-    )
+def valid_condition() -> F.Column:
+    """True for a data line that reads as a reading (fields 1 and 2 numbers); never NULL."""
+    pattern = C.line_pattern(HEADER_PREFIX, SEPARATOR, MIN_FIELDS, (CONSUMPTION_FIELD, PRODUCTION_FIELD))
+    return F.coalesce(F.col("line").rlike(pattern), F.lit(False))
 
 
 def energy_records(lines: DataFrame) -> DataFrame:
@@ -49,8 +45,8 @@ def energy_records(lines: DataFrame) -> DataFrame:
     meter (NULL when the line has no field 3).
     """
     return (
-        lines.select("line_id", "file_name", "line_no", "line", _fields().alias("f"))
-        .where(valid_condition(F.col("f")))
+        lines.where(valid_condition())
+        .select("line_id", "file_name", "line_no", "line", _fields().alias("f"))
         .select(
             "line_id",
             "file_name",
@@ -100,7 +96,7 @@ def energy_line_quarantine(lines: DataFrame) -> DataFrame:
 def energy_file_audit(lines: DataFrame) -> DataFrame:
     """Per delivered meter file: lines, headers, valid and rejected lines, totals."""
     staged = lines.select("file_name", "received_at", "line", _fields().alias("f"))
-    valid = valid_condition(F.col("f"))
+    valid = valid_condition()
     c = C.trim_spaces(F.get(F.col("f"), CONSUMPTION_FIELD)).try_cast("double")
     p = C.trim_spaces(F.get(F.col("f"), PRODUCTION_FIELD)).try_cast("double")
     return file_audit(staged, HEADER_PREFIX, valid, c, p, ("consumption", "production"))

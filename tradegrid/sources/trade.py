@@ -42,18 +42,14 @@ def is_header() -> F.Column:
     return F.col("line").startswith(HEADER_PREFIX)
 
 
-def valid_condition(f: F.Column, quantity_field: int = QUANTITY_FIELD, value_field: int = VALUE_FIELD) -> F.Column:
-    """True for a data line that reads as a trade record.
+def valid_condition(quantity_field: int = QUANTITY_FIELD, value_field: int = VALUE_FIELD) -> F.Column:
+    """True for a data line that reads as a trade record; never NULL.
 
-    Fields 7 and 8 must be non-empty numbers, so no trailing field that is
-    dropped can bring the count below 9: counting the raw split is exact.
+    Fields 7 and 8 must be non-empty numbers, so no trailing empty field
+    can bring the count below 9: the count of the raw line is exact.
     """
-    return (
-        ~F.col("line").startswith(HEADER_PREFIX)
-        & (F.size(f) >= MIN_FIELDS)
-        & C.is_decimal(F.get(f, quantity_field))
-        & C.is_decimal(F.get(f, value_field))
-    )
+    pattern = C.line_pattern(HEADER_PREFIX, SEPARATOR, MIN_FIELDS, (quantity_field, value_field))
+    return F.coalesce(F.col("line").rlike(pattern), F.lit(False))
 
 
 def trade_records(
@@ -66,8 +62,8 @@ def trade_records(
     """
     f = _fields()
     return (
-        lines.select("line_id", "file_name", "line_no", "line", f.alias("f"))
-        .where(valid_condition(F.col("f"), quantity_field, value_field))
+        lines.where(valid_condition(quantity_field, value_field))
+        .select("line_id", "file_name", "line_no", "line", f.alias("f"))
         .select(
             "line_id",
             "file_name",
@@ -92,7 +88,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     f = _fields()
     return lines.select("line", f.alias("f")).select(
         "line",
-        valid_condition(F.col("f")).alias("valid"),
+        valid_condition().alias("valid"),
         C.month_key(F.get(F.col("f"), 2), F.get(F.col("f"), 1)).alias("month_key"),
         F.get(F.col("f"), 5).alias("product_code"),
         F.get(F.col("f"), 6).alias("country"),
@@ -157,7 +153,7 @@ def trade_file_audit(lines: DataFrame) -> DataFrame:
     """Per delivered trade file: lines, headers, valid and rejected lines, totals."""
     f = _fields()
     staged = lines.select("file_name", "received_at", "line", f.alias("f"))
-    valid = valid_condition(F.col("f"))
+    valid = valid_condition()
     q = C.trim_spaces(F.get(F.col("f"), QUANTITY_FIELD)).try_cast("double")
     v = C.trim_spaces(F.get(F.col("f"), VALUE_FIELD)).try_cast("double")
     return file_audit(staged, HEADER_PREFIX, valid, q, v, ("quantity", "value"))

@@ -203,7 +203,7 @@ def _late_batch(batch: DataFrame, batch_id: int, work: str) -> None:
         carry = spark.read.parquet(CL.batch_folder(f"{work}/state", prev)).first()["max_hour"]
     clocked = E.with_clock(E.energy_records(batch)).select(
         "line_id", "consumption", "production", _hour_index(F.col("_year"), F.col("_month"), F.col("_day"), F.col("_hour")).alias("hour_index")
-    )
+    ).cache()
     ranked = prefix_max_before(clocked, "line_id", "hour_index", carry)
     late = F.col("_before").isNotNull() & (F.col("hour_index") < F.col("_before") - LATE_HOURS)
     ranked = ranked.withColumn("_late", late).cache()
@@ -224,6 +224,7 @@ def _late_batch(batch: DataFrame, batch_id: int, work: str) -> None:
         CL.write_batch(kept, root, batch_id)
     finally:
         ranked.unpersist()
+        clocked.unpersist()
 
 
 def energy_hour_stream_late(
