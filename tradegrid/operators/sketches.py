@@ -3,9 +3,12 @@
 These use Spark's mergeable sketches, so each task keeps a bounded summary
 per group and only summaries cross the shuffle:
 
-* ``approx_count_distinct`` is HyperLogLog++ at 1% relative standard error
-  (2^14 registers, about 12 KiB per group); small counts are exact in
-  practice because the sparse range is corrected by linear counting.
+* distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``)
+  with 2^14 buckets (about 0.8% relative standard error). A sketch keeps
+  a plain list of hashed values until it grows, so small groups cost a
+  few bytes and their counts are exact, and large groups are capped at a
+  few KiB. The sketch ignores empty strings, so every value is prefixed
+  with one fixed character: an empty partner name still counts once.
 * ``percentile_approx`` is a Greenwald-Khanna summary; accuracy 10,000
   keeps the rank error under 0.01% of the group size.
 """
@@ -17,20 +20,24 @@ from pyspark.sql import functions as F
 
 from tradegrid.sources.energy import with_clock
 
-DISTINCT_RSD = 0.01
+SKETCH_LG_BUCKETS = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(column: str) -> F.Column:
+    """Estimated number of distinct non-NULL strings of a column, as BIGINT."""
+    tagged = F.concat(F.lit("#"), F.col(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(tagged, SKETCH_LG_BUCKETS)).cast("long")
+
+
 def approx_distinct_partners(records: DataFrame) -> DataFrame:
     """Estimated number of distinct partner strings per product."""
-    return records.groupBy("product_code").agg(
-        F.approx_count_distinct("country", DISTINCT_RSD).alias("estimate")
-    )
+    return records.groupBy("product_code").agg(approx_distinct("country").alias("estimate"))
 
 
 def approx_distinct_products_per_month(records: DataFrame) -> DataFrame:
     """Estimated number of distinct product codes per month key."""
-    return records.groupBy("month_key").agg(F.approx_count_distinct("product_code", DISTINCT_RSD).alias("estimate"))
+    return records.groupBy("month_key").agg(approx_distinct("product_code").alias("estimate"))
 
 
 def approx_value_quantiles(records: DataFrame) -> DataFrame:

@@ -165,24 +165,37 @@ def product_scatter_points(records: DataFrame) -> DataFrame:
 def trade_totals_reconciliation(lines: DataFrame) -> DataFrame:
     """One control row tying line counts to the totals of every trade result.
 
-    A single aggregate over the raw lines: header, data and valid counts,
-    the two sums and the distinct keys. The list sizes of ``product_partners``
-    add up to the valid lines by construction, so that entry is the count.
+    Lines are first collapsed into a small table keyed by (header, valid,
+    product, month key, partner) — partial sums combine map-side — and the
+    counts, sums and distinct keys are taken over that table, so no raw line
+    is expanded for the distinct counts. The list sizes of
+    ``product_partners`` add up to the valid lines by construction, so that
+    entry is the valid count.
     """
     from tradegrid.sources.trade import HEADER_PREFIX, parsed_lines
 
     p = parsed_lines(lines)
-    header = F.col("line").startswith(HEADER_PREFIX)
     valid = F.col("valid")
-    return p.agg(
-        F.count(F.when(header, 1)).alias("header_lines"),
-        F.count(F.when(~header, 1)).alias("data_lines"),
-        F.count(F.when(valid, 1)).alias("valid_lines"),
+    keyed = p.groupBy(
+        F.col("line").startswith(HEADER_PREFIX).alias("header"),
+        "valid",
+        F.when(valid, F.col("product_code")).alias("product_code"),
+        F.when(valid, F.col("month_key")).alias("month_key"),
+        F.when(valid, F.col("country")).alias("country"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
         F.sum(F.when(valid, F.col("quantity"))).alias("quantity"),
         F.sum(F.when(valid, F.col("value"))).alias("value"),
-        F.count_distinct(F.when(valid, F.col("product_code"))).alias("products"),
-        F.count_distinct(F.when(valid, F.col("month_key"))).alias("month_keys"),
-        F.count_distinct(F.when(valid, F.col("country"))).alias("partners"),
+    )
+    return keyed.agg(
+        F.sum(F.when(F.col("header"), F.col("n")).otherwise(0)).alias("header_lines"),
+        F.sum(F.when(~F.col("header"), F.col("n")).otherwise(0)).alias("data_lines"),
+        F.sum(F.when(valid, F.col("n")).otherwise(0)).alias("valid_lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("value").alias("value"),
+        F.count_distinct("product_code").alias("products"),
+        F.count_distinct("month_key").alias("month_keys"),
+        F.count_distinct("country").alias("partners"),
     ).select(
         "header_lines",
         "data_lines",

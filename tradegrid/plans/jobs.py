@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
@@ -232,28 +232,34 @@ def trade_job(
     return sinks.read_kv_version(spark, kv_root)
 
 
-def file_arrival(lines: DataFrame) -> DataFrame:
-    """Arrival rank of each delivered file: its smallest line_id over all its lines."""
-    return lines.groupBy("file_name").agg(F.min("line_id").alias("arrival"))
-
-
-def monthly_publish_replay(lines: DataFrame, records: DataFrame) -> DataFrame:
+def monthly_publish_replay(lines: DataFrame) -> DataFrame:
     """The product totals left in the store after one trade run per delivered file.
 
     Each run overwrites the totals of the products its file holds, so the
     final value of a product is its totals within the last file (arrival =
-    the file's smallest line_id) that has valid lines of it. This is
-    computed directly rather than by replaying runs one after another:
-    totals per (product, file), joined with the per-file arrival table, then
-    ``max_by`` over arrival. The file table has one row per file; adaptive
-    execution broadcasts it only when its measured size is under the
-    broadcast threshold.
+    the file's smallest line_id over all its lines) that has valid lines of
+    it. This is computed directly rather than by replaying runs one after
+    another, from one scan of the lines: totals and smallest line_id per
+    (file, product) — invalid lines kept under a NULL product so they still
+    count for the file's arrival — then the file's arrival as a window over
+    its few aggregated rows, then ``max_by`` over arrival per product.
     """
-    per_file = records.groupBy("product_code", "file_name").agg(
-        F.sum("quantity").alias("quantity"), F.sum("value").alias("value")
+    valid = T.valid_condition()
+    f = C.split_raw("line", T.SEPARATOR, 10)
+    per_file = (
+        lines.select(
+            "file_name",
+            "line_id",
+            F.when(valid, F.get(f, 5)).alias("product_code"),
+            F.when(valid, C.trim_spaces(F.get(f, T.QUANTITY_FIELD)).try_cast("double")).alias("quantity"),
+            F.when(valid, C.trim_spaces(F.get(f, T.VALUE_FIELD)).try_cast("double")).alias("value"),
+        )
+        .groupBy("file_name", "product_code")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("value").alias("value"), F.min("line_id").alias("_first"))
+        .withColumn("arrival", F.min("_first").over(Window.partitionBy("file_name")))
     )
     return (
-        per_file.join(file_arrival(lines), "file_name")
+        per_file.where(F.col("product_code").isNotNull())
         .groupBy("product_code")
         .agg(F.max_by(F.struct("file_name", "quantity", "value"), "arrival").alias("p"))
         .select("product_code", "p.file_name", "p.quantity", "p.value")

@@ -188,8 +188,7 @@ def product_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_publish_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = trade_lines(spark, tables_dir)
-    return J.monthly_publish_replay(lines, T.trade_records(lines))
+    return J.monthly_publish_replay(trade_lines(spark, tables_dir))
 
 
 def product_totals_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,9 +87,8 @@ def energy_line_quarantine(lines: DataFrame) -> DataFrame:
     """Every non-header meter line that is not a valid reading, with the first failing reason."""
     reason = reject_reason(F.col("line"), SEPARATOR, MIN_FIELDS, (CONSUMPTION_FIELD, PRODUCTION_FIELD))
     return (
-        lines.where(~F.col("line").startswith(HEADER_PREFIX))
+        lines.where(~F.col("line").startswith(HEADER_PREFIX) & ~valid_condition())
         .select("line_id", "file_name", "line_no", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
     )
 
 

@@ -118,10 +118,10 @@ def reject_reason(line: F.Column, sep: str, min_fields: int, number_fields: tupl
 def trade_line_quarantine(lines: DataFrame) -> DataFrame:
     """Every non-header line that is not a valid record, with the first failing reason."""
     reason = reject_reason(F.col("line"), SEPARATOR, MIN_FIELDS, (QUANTITY_FIELD, VALUE_FIELD))
+    # The one-pattern test leaves only the few rejected lines for the reason.
     return (
-        lines.where(~is_header())
+        lines.where(~is_header() & ~valid_condition())
         .select("line_id", "file_name", "line_no", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
     )
 
 
