@@ -58,6 +58,8 @@ CASES = [
     (QY.month_key_collisions, Q.MONTH_KEY_COLLISIONS_SQL),
     (QY.repeated_trade_lines, Q.REPEATED_TRADE_LINES_SQL),
     (QY.dedupe_documents, Q.DEDUPE_DOCUMENTS_SQL),
+    (QY.energy_zone_day_totals, EN.ENERGY_ZONE_DAY_TOTALS_SQL),
+    (QY.late_trade_lines, Q.LATE_TRADE_LINES_SQL),
 ]
 
 

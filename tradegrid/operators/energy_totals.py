@@ -46,6 +46,27 @@ def energy_day_balance(readings: DataFrame) -> DataFrame:
     )
 
 
+def energy_zone_day_totals(readings: DataFrame) -> DataFrame:
+    """Consumption, production, net balance and readings per grid zone and day.
+
+    The zone is field 4 exactly as written; readings without a zone or with
+    an unreadable timestamp are left out.
+    """
+    c = with_clock(readings.where(F.col("zone").isNotNull()))
+    return (
+        c.groupBy("zone", F.make_date("_year", "_month", "_day").alias("day"))
+        .agg(
+            F.sum("consumption").alias("consumption"),
+            F.sum("production").alias("production"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+        .select(
+            "zone", "day", "consumption", "production",
+            (F.col("production") - F.col("consumption")).alias("net"), "readings",
+        )
+    )
+
+
 def energy_minute_series(readings: DataFrame) -> DataFrame:
     """One point per minute from the per-timestamp totals; totals replace, never add.
 
@@ -88,3 +109,9 @@ ENERGY_MINUTE_SERIES_SQL = (
     "row_number() OVER (PARTITION BY y, mo, d, h, mi ORDER BY s DESC, date_time COLLATE \"binary\" DESC) AS rn "
     "FROM clocked) SELECT period, consumption, production FROM ranked WHERE rn = 1"
 )
+
+ENERGY_ZONE_DAY_TOTALS_SQL = (
+    "WITH " + VALID_ENERGY_LINES_SQL.replace("f[4] AS meter,", "f[4] AS meter, f[5] AS zone,") + "," + CLOCKED_ENERGY_SQL
+    + "SELECT zone, make_date(y, mo, d) AS day, sum(consumption) AS consumption, sum(production) AS production, "
+    "sum(production) - sum(consumption) AS net, count(*) AS readings FROM clocked WHERE zone IS NOT NULL GROUP BY 1, 2"
+)

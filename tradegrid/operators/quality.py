@@ -72,6 +72,33 @@ def repeated_trade_lines(records: DataFrame) -> DataFrame:
     )
 
 
+# A delivery folder 'YYYY/MM/' in a file path, e.g. 'trade/2023/04/decl_07_0012.csv'.
+FILE_MONTH_PATTERN = r"(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$"
+
+
+def late_trade_lines(records: DataFrame) -> DataFrame:
+    """Per delivered file, the valid lines declaring a month older than the file's delivery month.
+
+    The delivery month is read from the file path's 'YYYY/MM/' folders; a
+    file without them has a NULL month and no late lines. A line's month is
+    its calendar month (field 2 year, field 1 month as integers); lines
+    without a real month are not late. Late lines are revisions of closed
+    months, which monthly totals add to the old month.
+    """
+    file_month = C.calendar_month(
+        F.regexp_extract("file_name", FILE_MONTH_PATTERN, 1), F.regexp_extract("file_name", FILE_MONTH_PATTERN, 2)
+    )
+    line_month = C.calendar_month("year", "month")
+    late = F.coalesce(line_month < file_month, F.lit(False))
+    return records.groupBy("file_name").agg(
+        F.first(file_month).alias("file_month"),
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count(F.when(late, 1)).alias("late_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("value"))), F.lit(0.0)).alias("late_value"),
+        F.min(F.when(late, line_month)).alias("oldest_month"),
+    )
+
+
 DOCUMENT_FIELDS = ("collection", "productCode", "date", "quantity", "value", "partners")
 
 
@@ -164,3 +191,17 @@ DEDUPE_DOCUMENTS_SQL = r"""
 SELECT min(doc_id) AS doc_id, collection, productCode, "date", quantity, "value", partners, count(*) AS copies
 FROM result_docs GROUP BY collection, productCode, "date", quantity, "value", partners
 """
+
+LATE_TRADE_LINES_SQL = (
+    "WITH " + VALID_TRADE_LINES_SQL
+    + ", m AS (SELECT file_name, \"value\", "
+    "CASE WHEN regexp_full_match(\"year\", '[0-9]{1,9}') AND regexp_full_match(\"month\", '[0-9]{1,9}') "
+    "AND CAST(\"month\" AS INT) BETWEEN 1 AND 12 THEN make_date(CAST(\"year\" AS INT), CAST(\"month\" AS INT), 1) END AS lm, "
+    "CASE WHEN regexp_matches(file_name, '(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$') "
+    "AND CAST(regexp_extract(file_name, '(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$', 2) AS INT) BETWEEN 1 AND 12 "
+    "THEN make_date(CAST(regexp_extract(file_name, '(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$', 1) AS INT), "
+    "CAST(regexp_extract(file_name, '(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$', 2) AS INT), 1) END AS fm FROM valid_trade) "
+    "SELECT file_name, min(fm) AS file_month, count(*) AS valid_lines, "
+    "count(*) FILTER (WHERE lm < fm) AS late_lines, coalesce(sum(\"value\") FILTER (WHERE lm < fm), 0.0) AS late_value, "
+    "min(lm) FILTER (WHERE lm < fm) AS oldest_month FROM m GROUP BY 1"
+)

@@ -159,6 +159,10 @@ def repeated_trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.repeated_trade_lines(records(spark, tables_dir))
 
 
+def late_trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_trade_lines(records(spark, tables_dir))
+
+
 def quantity_value_swap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quantity_value_swap_check(records(spark, tables_dir))
 
@@ -246,6 +250,10 @@ def energy_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EN.energy_day_balance(readings(spark, tables_dir))
 
 
+def energy_zone_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EN.energy_zone_day_totals(readings(spark, tables_dir))
+
+
 def energy_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EN.energy_minute_series(readings(spark, tables_dir))
 

@@ -23,9 +23,10 @@ MIN_FIELDS = 3
 CONSUMPTION_FIELD = 1
 PRODUCTION_FIELD = 2
 METER_FIELD = 3
+ZONE_FIELD = 4
 
-# Fields 0..3 are read; the rest stays in the last element.
-_SPLIT_LIMIT = 5
+# Fields 0..4 are read; the rest stays in the last element.
+_SPLIT_LIMIT = 6
 
 
 def _fields() -> F.Column:
@@ -42,7 +43,7 @@ def energy_records(lines: DataFrame) -> DataFrame:
     """One typed reading per valid line, repeats included.
 
     Columns: line_id, file_name, line_no, date_time, consumption, production,
-    meter (NULL when the line has no field 3).
+    meter and zone (NULL when the line has no field 3 or 4).
     """
     return (
         lines.where(valid_condition())
@@ -55,6 +56,7 @@ def energy_records(lines: DataFrame) -> DataFrame:
             C.trim_spaces(F.get(F.col("f"), CONSUMPTION_FIELD)).try_cast("double").alias("consumption"),
             C.trim_spaces(F.get(F.col("f"), PRODUCTION_FIELD)).try_cast("double").alias("production"),
             F.get(F.col("f"), METER_FIELD).alias("meter"),
+            F.get(F.col("f"), ZONE_FIELD).alias("zone"),
         )
     )
 
