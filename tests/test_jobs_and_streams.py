@@ -189,6 +189,9 @@ def test_streams_match_batch_results_across_a_restart(spark, tmp_path):
     assert late_ids == {4, 7, 11}
     finished = {r.hour for r in SJ.finished_hours(spark, late_work).collect()}
     assert "2023-01-01 10" in finished and "2023-01-01 20" not in finished
+    closed = {r.hour: (r.consumption, r.production, r.readings) for r in SJ.closed_hours(spark, late_work).collect()}
+    assert len(closed) == len(SJ.closed_hours(spark, late_work).collect())
+    assert set(closed) == finished and all(closed[h] == got_h[h] for h in closed)
 
 
 def test_trade_stream_upserts_kv_and_monthly_stream_counts(spark, tmp_path):

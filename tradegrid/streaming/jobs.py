@@ -218,8 +218,10 @@ def _late_batch(batch: DataFrame, batch_id: int, work: str) -> None:
         )
         newest = ranked.agg(F.max("hour_index").alias("m")).first()["m"]
         max_hour = max([h for h in (carry, newest) if h is not None], default=None)
-        # Late rows and the carried maximum first; the hour deltas commit the batch.
+        # Late rows, the hours this batch closes and the carried maximum
+        # first; the hour deltas commit the batch.
         CL.write_batch(lates, f"{work}/late", batch_id)
+        CL.write_batch(_closed_hours(spark, work, kept, batch_id, carry, max_hour), f"{work}/final", batch_id)
         CL.write_batch(spark.createDataFrame([(max_hour,)], "max_hour long"), f"{work}/state", batch_id)
         CL.write_batch(kept, root, batch_id)
     finally:
@@ -227,6 +229,39 @@ def _late_batch(batch: DataFrame, batch_id: int, work: str) -> None:
         clocked.unpersist()
 
 
+def _closed_hours(spark: SparkSession, work: str, kept: DataFrame, batch_id: int, carry, newest) -> DataFrame:
+    """Final totals of the hours that this batch moves out of reach of later readings.
+
+    An hour is closed once it is more than 6 hours before the newest hour
+    seen: any later reading of it would be late. The hours closed here lie
+    between the previous bound and the new one, so only their deltas are read.
+    """
+    empty = spark.createDataFrame([], "hour_index long, consumption double, production double, readings long")
+    if newest is None:
+        return empty
+    hi = newest - LATE_HOURS
+    lo = None if carry is None else carry - LATE_HOURS
+    log = CL.read_log(
+        spark, f"{work}/hours", "hour_index long, consumption double, production double, readings long, batch_id long"
+    )
+    this = kept.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    deltas = this if log is None else log.where(F.col("batch_id") < batch_id).unionByName(this)
+    window = F.col("hour_index") < hi
+    if lo is not None:
+        window = window & (F.col("hour_index") >= lo)
+    return CL.sum_per_key(deltas.where(window), ["hour_index"], ["consumption", "production", "readings"])
+
+
+def closed_hours(spark: SparkSession, work: str) -> DataFrame:
+    """The hours emitted as final, each once, with their totals."""
+    log = CL.read_log(
+        spark, f"{work}/final", "hour_index long, consumption double, production double, readings long, batch_id long"
+    )
+    if log is None:
+        return spark.createDataFrame([], "hour string, consumption double, production double, readings long")
+    return log.select(_hour_text(F.col("hour_index")).alias("hour"), "consumption", "production", "readings")
+
+
 def energy_hour_stream_late(
     spark: SparkSession, source: str, work: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> DataFrame:
@@ -236,8 +271,9 @@ def energy_hour_stream_late(
     hour among all valid readings with a smaller line_id, as if every line
     were its own batch. Late readings go to ``<work>/late`` with their
     line_id. Hour totals are additive per-batch deltas in ``<work>/hours``;
-    ``finished_hours`` gives the hours no later reading can change. Returns
-    the totals of all hours with kept readings.
+    each batch appends the hours it closes (no later reading can change
+    them) with their final totals to ``<work>/final`` (``closed_hours``).
+    Returns the totals of all hours with kept readings, closed or not.
     """
     lines = line_stream(spark, source, files_per_batch)
     _run(
@@ -287,5 +323,6 @@ __all__ = [
     "energy_hour_stream_late",
     "current_kv",
     "finished_hours",
+    "closed_hours",
     "late_readings",
 ]
