@@ -281,3 +281,19 @@ def test_scatter_log_is_null_at_zero(spark):
     pts = as_dict(TT.product_scatter_points(recs), "product_code", "log_volume", "log_value")
     assert pts["20200002"][1] is None
     assert pts["1010001"][0] == pytest.approx(2.243038, rel=1e-6)
+
+
+def test_command_line_runs_a_query_and_the_energy_job(spark, sf001, tmp_path):
+    from tradegrid.__main__ import main
+
+    out = str(tmp_path / "pt")
+    assert main(["query", "product_totals", sf001, out]) == 0
+    from tradegrid.plans import queries
+
+    assert spark.read.parquet(out).count() == queries.product_totals(spark, sf001).count()
+    src = tmp_path / "landing"
+    src.mkdir()
+    (src / "grid_00.csv").write_text("\n".join(ENERGY) + "\n")
+    result = str(tmp_path / "res")
+    assert main(["energy-job", str(src), result, "--quarantine", str(tmp_path / "q")]) == 0
+    assert "(2021-10-31 03:00:00,(9700.0,10150.0))" in {r.value for r in spark.read.text(result).collect()}
