@@ -308,11 +308,20 @@ def migration_documents(kv: DataFrame, collection: str, run_id: str) -> DataFram
     return K.as_documents(docs, collection).withColumn("doc_id", doc_id)
 
 
-def read_appended(spark: SparkSession, store: str, collection: str) -> DataFrame:
+def read_appended(spark: SparkSession, store: str, collection: str, run_id: str | None = None) -> DataFrame:
+    """Documents appended to one collection of a store: all runs, or one run's folder only."""
     folder = f"{store.rstrip('/')}/{collection}"
+    if run_id is not None:
+        folder = f"{folder}/run_id={run_id}"
     if not storage.exists(spark, folder):
         return spark.createDataFrame([], K.DOC_SCHEMA)
-    return spark.read.schema(K.DOC_SCHEMA).json(folder).select(*[f.name for f in K.DOC_SCHEMA.fields])
+    return (
+        spark.read.schema(K.DOC_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .json(folder)
+        .select(*[f.name for f in K.DOC_SCHEMA.fields])
+    )
 
 
 def migration_job(
@@ -325,18 +334,20 @@ def migration_job(
 ) -> DataFrame:
     """Migrate product totals, then partner lists, then monthly totals into the collections.
 
-    New documents are appended under ``<store>/<collection>``; entries that
-    cannot be unpacked go to ``<store>/_quarantine/<run_id>``. Appending
-    never replaces. Progress is the appended documents themselves: a
-    restart with the same ``run_id`` appends only the ids not yet present,
-    so a stop after any number of documents leaves no duplicate and a
-    second restart adds nothing. Returns every document after the run.
+    New documents are appended under ``<store>/<collection>/run_id=<run_id>``;
+    entries that cannot be unpacked go to ``<store>/_quarantine/<run_id>``.
+    Appending never replaces. Progress is the appended documents
+    themselves: a restart with the same ``run_id`` reads only its own run's
+    folder and appends the ids not yet there, so a stop after any number of
+    documents leaves no duplicate and a second restart adds nothing, and
+    the check does not grow with the collection. Returns every document
+    after the run.
     """
     for collection in collections:
         new = migration_documents(kv, collection, run_id)
-        present = read_appended(spark, store, collection).select("doc_id")
+        present = read_appended(spark, store, collection, run_id).select("doc_id")
         missing = new.join(present, "doc_id", "left_anti").select(*[f.name for f in K.DOC_SCHEMA.fields])
-        sinks.append_documents(missing, f"{store.rstrip('/')}/{collection}")
+        sinks.append_documents(missing, f"{store.rstrip('/')}/{collection}/run_id={run_id}")
     quarantine = f"{store.rstrip('/')}/_quarantine/{run_id}"
     if not storage.exists(spark, quarantine):
         K.kv_entry_quarantine(kv).write.parquet(quarantine)
