@@ -297,3 +297,23 @@ def test_command_line_runs_a_query_and_the_energy_job(spark, sf001, tmp_path):
     result = str(tmp_path / "res")
     assert main(["energy-job", str(src), result, "--quarantine", str(tmp_path / "q")]) == 0
     assert "(2021-10-31 03:00:00,(9700.0,10150.0))" in {r.value for r in spark.read.text(result).collect()}
+
+
+def test_small_building_blocks(spark):
+    from tradegrid.sources.lines import drop_header_lines
+
+    lines = lines_df(spark, ENERGY)
+    assert drop_header_lines(lines, "DateTime").count() == 5
+    recs = T.trade_records(lines_df(spark, TRADE))
+    exploded = R.explode_partners(TT.product_partners(recs))
+    assert exploded.count() == recs.count()
+    pts = R.volume_value_points(TT.product_totals(recs))
+    assert sorted(tuple(r) for r in pts.collect()) == [(7.0, 3.0), (175.0, 15.0), (1.2e7, 0.0)]
+    saved = spark.createDataFrame(
+        [(1, "o", "part-00001", 1, "(2023-04,(1.0,2.0))"), (2, "o", "part-00000", 1, "(2023-03,(3.0,4.0))")],
+        "line_id long, dir_name string, file_name string, line_no int, line string",
+    )
+    ordered = R.series_chronological(R.monthly_trend_report(SV.saved_folder_lines(saved, "o"))).collect()
+    assert [(r.period, r.series) for r in ordered] == [
+        ("2023-03", "Total Quantity"), ("2023-03", "Total Value"), ("2023-04", "Total Quantity"), ("2023-04", "Total Value")
+    ]

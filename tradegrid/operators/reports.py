@@ -20,9 +20,14 @@ QUANTITY_SERIES = ("Total Quantity", "Total Value")
 ENERGY_SERIES = ("Total Consumption", "Total Production")
 
 
+def explode_partners(lists: DataFrame) -> DataFrame:
+    """One row per list element (product_code, partner), repeats kept."""
+    return lists.select("product_code", F.explode("partners").alias("partner"))
+
+
 def partner_ranking_report(lines: DataFrame) -> DataFrame:
     """Partners of a saved partner-list folder ranked by occurrences, highest first."""
-    partners = read_partner_tuples(lines).select(F.explode("partners").alias("partner"))
+    partners = explode_partners(read_partner_tuples(lines))
     freq = partners.groupBy("partner").agg(F.count(F.lit(1)).alias("frequency"))
     return rank_by_frequency(freq)
 
@@ -47,16 +52,27 @@ def monthly_series(lines: DataFrame) -> DataFrame:
     )
 
 
-def _two_series(points: DataFrame, labels: tuple[str, str]) -> DataFrame:
+def series_long(points: DataFrame, labels: tuple[str, str]) -> DataFrame:
+    """Two measures ``a`` and ``b`` per period as one long table (period, series, amount)."""
     return points.select(
         "period", F.col("a").alias(labels[0]), F.col("b").alias(labels[1])
     ).unpivot("period", list(labels), "series", "amount")
 
 
+def series_chronological(series: DataFrame) -> DataFrame:
+    """A series in time order, whatever the order of the saved lines; no gaps are filled."""
+    return series.orderBy("period", *[c for c in ("series",) if c in series.columns])
+
+
+def volume_value_points(products: DataFrame) -> DataFrame:
+    """One (volume, value) point per product total; equal points and zeros are kept."""
+    return products.select(F.col("quantity").alias("volume"), "value")
+
+
 def monthly_trend_report(lines: DataFrame) -> DataFrame:
     """Two series per month ('Total Quantity', 'Total Value'), period as 'yyyy-MM'."""
     pts = monthly_series(lines).select(C.month_label("period").alias("period"), F.col("quantity").alias("a"), F.col("value").alias("b"))
-    return _two_series(pts, QUANTITY_SERIES)
+    return series_long(pts, QUANTITY_SERIES)
 
 
 def energy_minute_report(lines: DataFrame) -> DataFrame:
@@ -71,7 +87,7 @@ def energy_minute_report(lines: DataFrame) -> DataFrame:
     checked = F.when(p["minute"].isNotNull(), label).otherwise(
         F.raise_error(F.concat(F.lit("unreadable time key: "), F.col("key")))
     )
-    return _two_series(_last_per_period(pairs, checked), ENERGY_SERIES)
+    return series_long(_last_per_period(pairs, checked), ENERGY_SERIES)
 
 
 def volume_value_scatter_report(lines: DataFrame) -> DataFrame:

@@ -44,3 +44,11 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )
+
+
+def drop_header_lines(lines: DataFrame, prefix: str) -> DataFrame:
+    """Drop every line that starts with ``prefix`` (case-sensitive), wherever it stands.
+
+    Delivered files repeat their header mid-file, so position is never used.
+    """
+    return lines.where(~F.coalesce(F.col("line").startswith(prefix), F.lit(False)))
