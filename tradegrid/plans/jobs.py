@@ -52,11 +52,6 @@ def _prepare_folder(spark: SparkSession, folder: str, run_id: str, resume: bool)
     return False
 
 
-def _write_result(lines: DataFrame, folder: str, run_id: str, resume: bool) -> None:
-    if not _prepare_folder(lines.sparkSession, folder, run_id, resume):
-        sinks.write_text_folder(lines, folder, run_id)
-
-
 def _split_keyed(parsed: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
     """One aggregate for valid lines (by ``keys``) and rejected lines (by line_id)."""
     ok = F.col("_ok")

@@ -117,8 +117,6 @@ def read_keyed_pairs(lines: DataFrame, what: str) -> DataFrame:
         F.get(F.col("_t"), 0).alias("key"),
         C.require_measure(F.get(F.col("_t"), 1), what).alias("a"),
         C.require_measure(F.get(F.col("_t"), 2), what).alias("b"),
-        F.get(F.col("_t"), 1).alias("a_text"),
-        F.get(F.col("_t"), 2).alias("b_text"),
     )
 
 
