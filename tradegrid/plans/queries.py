@@ -328,7 +328,7 @@ def kv_restore_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _migrate_one(spark: SparkSession, tables_dir: str, collection: str, columns: list[str]) -> DataFrame:
     store = storage.work_folder(spark, "migration")
-    J.migration_job(spark, kv_table(spark, tables_dir), documents(spark, tables_dir).limit(0), store,
+    J.migration_job(spark, kv_table(spark, tables_dir), documents(spark, tables_dir), store,
                     uuid.uuid4().hex, collections=(collection,))
     return J.read_appended(spark, store, collection).select(*columns)
 

@@ -30,7 +30,7 @@ def saved_folder_lines(saved: DataFrame, folder: str) -> DataFrame:
     missing folder cannot pass for an empty result.
     """
     in_folder = saved.where(F.col("dir_name") == folder)
-    if in_folder.select("file_name").limit(1).count() == 0:
+    if in_folder.select("file_name").isEmpty():
         raise FileNotFoundError(f"result folder not found: {folder}")
     return in_folder.where(F.col("file_name").startswith(PART_PREFIX)).select("file_name", "line_no", "line")
 

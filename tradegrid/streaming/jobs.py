@@ -312,7 +312,7 @@ def finished_hours(spark: SparkSession, work: str) -> DataFrame:
     if last is not None:
         newest = spark.read.parquet(CL.batch_folder(f"{work}/state", last)).first()["max_hour"]
     if newest is None:
-        return totals.limit(0)
+        return totals.where(F.lit(False))
     return totals.where(F.col("hour_index") < F.lit(newest - LATE_HOURS))
 
 
