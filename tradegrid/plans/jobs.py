@@ -1,11 +1,12 @@
 """End-to-end jobs: energy totals, trade results, publishing and migration.
 
-Each job reads its inputs once. Valid lines are combined map-side into a
-small keyed table; rejected lines ride through the same aggregate keyed by
-their line_id (each is its own group), so the quarantine needs no second
-scan. That table is checkpointed into the shared checkpoint folder, which
-both cuts the lineage (a lost executor does not send the job back to the
-raw files) and lets every output read it without recomputation.
+Each job reads its inputs once. Valid lines are combined map-side into
+small keyed tables (grouping sets for the trade job's three results);
+rejected lines ride through the same aggregate keyed by their line_id, so
+the quarantine needs no second scan. The aggregated table is checkpointed
+into the shared checkpoint folder, which both cuts the lineage (a lost
+executor does not send the job back to the raw files) and lets every
+output read it without recomputation.
 
 Result folders are written under a staging name and renamed into place,
 with a ``_run-<id>`` marker, so a restart can tell its own finished
@@ -119,34 +120,69 @@ def energy_job(
 
 # ------------------------------------------------------------------- trade
 
+# The grouping sets of the trade job's single pass, over these columns.
+TRADE_GROUP_COLUMNS = ("product_code", "month_key", "country", "line_id", "file_name", "line_no", "reason")
+TRADE_SETS = {
+    "product": ("product_code",),
+    "month": ("month_key",),
+    "product_partner": ("product_code", "country"),
+    "reject": ("line_id", "file_name", "line_no", "reason"),
+}
+
+
+def _grouping_id(members: tuple[str, ...]) -> int:
+    n = len(TRADE_GROUP_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(TRADE_GROUP_COLUMNS) if c not in members)
+
+
 def trade_keyed(lines: DataFrame) -> DataFrame:
-    """(product, month key, partner) partial totals plus rejected lines, from one scan."""
+    """All three trade results and the rejected lines from one scan, as grouping sets.
+
+    Every non-header line is counted in four grouping sets: per product, per
+    month key, per (product, partner) and — for rejected lines only — per
+    line. Keys of the other kind are NULL, so a valid line adds nothing to
+    the reject set but a single NULL group, and a rejected line nothing to
+    the totals. Each set is combined map-side on its own key, so the
+    shuffle carries about as many rows per task as there are distinct
+    products, months and product-partner pairs in it, plus the rejects —
+    far fewer than the (product, month, partner) combinations.
+    Column ``kind`` names the set of each row.
+    """
     f = C.split_raw("line", T.SEPARATOR, 10)
-    p = lines.where(~F.col("line").startswith(T.HEADER_PREFIX)).select(
-        "line_id", "file_name", "line_no", "line", f.alias("f")
-    )
     ok = T.valid_condition()
     reason = T.reject_reason(F.col("line"), T.SEPARATOR, T.MIN_FIELDS, (T.QUANTITY_FIELD, T.VALUE_FIELD))
-    parsed = p.select(
-        ok.alias("_ok"),
-        F.get(F.col("f"), 5).alias("product_code"),
-        C.month_key(F.get(F.col("f"), 2), F.get(F.col("f"), 1)).alias("month_key"),
-        F.get(F.col("f"), 6).alias("country"),
-        C.trim_spaces(F.get(F.col("f"), T.QUANTITY_FIELD)).try_cast("double").alias("quantity"),
-        C.trim_spaces(F.get(F.col("f"), T.VALUE_FIELD)).try_cast("double").alias("value"),
-        "line_id",
-        "file_name",
-        "line_no",
+    parsed = lines.where(~F.col("line").startswith(T.HEADER_PREFIX)).select(
+        F.when(ok, F.get(f, 5)).alias("product_code"),
+        F.when(ok, C.month_key(F.get(f, 2), F.get(f, 1))).alias("month_key"),
+        F.when(ok, F.get(f, 6)).alias("country"),
+        F.when(ok, C.trim_spaces(F.get(f, T.QUANTITY_FIELD)).try_cast("double")).alias("quantity"),
+        F.when(ok, C.trim_spaces(F.get(f, T.VALUE_FIELD)).try_cast("double")).alias("value"),
+        F.when(~ok, F.col("line_id")).alias("line_id"),
+        F.when(~ok, F.col("file_name")).alias("file_name"),
+        F.when(~ok, F.col("line_no")).alias("line_no"),
         F.when(~ok, reason).alias("reason"),
     )
-    return _split_keyed(parsed, ["product_code", "month_key", "country"], ["quantity", "value"])
-
-
-def trade_results(cube: DataFrame) -> dict[str, DataFrame]:
-    """The three trade results from the (product, month key, partner) cube."""
-    product = cube.groupBy("product_code").agg(F.sum("quantity").alias("quantity"), F.sum("value").alias("value"))
-    monthly = cube.groupBy("month_key").agg(F.sum("quantity").alias("quantity"), F.sum("value").alias("value"))
-    pairs = cube.groupBy("product_code", "country").agg(F.sum("lines").alias("n"))
+    grouped = parsed.groupingSets([list(m) for m in TRADE_SETS.values()], *TRADE_GROUP_COLUMNS).agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("value").alias("value"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    kind = F.lit(None).cast("string")
+    for name, members in TRADE_SETS.items():
+        kind = F.when(F.col("_gid") == _grouping_id(members), F.lit(name)).otherwise(kind)
+    lead = {"product": "product_code", "month": "month_key", "product_partner": "product_code", "reject": "line_id"}
+    present = F.lit(False)
+    for name, col in lead.items():
+        present = present | ((kind == name) & F.col(col).isNotNull())
+    return grouped.withColumn("kind", kind).where(present).drop("_gid")
+
+
+def trade_results(keyed: DataFrame) -> dict[str, DataFrame]:
+    """The three trade results from the grouped rows of ``trade_keyed``."""
+    product = keyed.where(F.col("kind") == "product").select("product_code", "quantity", "value")
+    monthly = keyed.where(F.col("kind") == "month").select("month_key", "quantity", "value")
+    pairs = keyed.where(F.col("kind") == "product_partner").select("product_code", "country", F.col("lines").alias("n"))
     partners = pairs.groupBy("product_code").agg(
         F.flatten(
             F.transform(
@@ -158,6 +194,11 @@ def trade_results(cube: DataFrame) -> dict[str, DataFrame]:
     return {PRODUCT_RESULT: product, PARTNER_RESULT: partners, MONTHLY_RESULT: monthly}
 
 
+def trade_rejects(keyed: DataFrame) -> DataFrame:
+    """The rejected lines of ``trade_keyed``: line_id, file_name, line_no, reason."""
+    return keyed.where(F.col("kind") == "reject").select("line_id", "file_name", "line_no", "reason")
+
+
 def kv_entries_of(results: dict[str, DataFrame]) -> DataFrame:
     """The packed key-value entries of the three trade results."""
     product = results[PRODUCT_RESULT].select(
@@ -208,8 +249,7 @@ def trade_job(
     if todo or not done_publish:
         storage.checkpoint_root(spark)
         keyed = trade_keyed(lines).checkpoint()
-        cube = keyed.where("_ok").select("product_code", "month_key", "country", "quantity", "value", "lines")
-        results = trade_results(cube)
+        results = trade_results(keyed)
         for name, folder in todo.items():
             if name == PARTNER_RESULT:
                 text = sinks.partner_tuple_lines(results[name])
@@ -218,9 +258,7 @@ def trade_job(
                 text = sinks.measure_tuple_lines(results[name], key, "quantity", "value")
             sinks.write_text_folder(text, folder, run_id)
         if quarantine_folder and not storage.exists(spark, quarantine_folder):
-            keyed.where(~F.col("_ok")).select("line_id", "file_name", "line_no", "reason").write.parquet(
-                quarantine_folder
-            )
+            trade_rejects(keyed).write.parquet(quarantine_folder)
         if not done_publish:
             new_kv = sinks.kv_upsert(previous_kv, kv_entries_of(results))
             sinks.write_version(new_kv, kv_root, "parquet", partition_by="namespace", tag=run_id)
