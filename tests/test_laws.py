@@ -155,3 +155,11 @@ def test_kv_namespace_read_prunes_partitions(spark, tmp_path):
     scan = K.kv_scan(table, "a")
     assert [tuple(r) for r in scan.collect()] == [("x", "1")]
     assert "PartitionFilters: [isnotnull(namespace" in scan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_products_per_month_estimates_within_bounds(recs):
+    exact = {r.month_key: r.n for r in recs.groupBy("month_key").agg(F.count_distinct("product_code").alias("n")).collect()}
+    est = {r.month_key: r.estimate for r in S.approx_distinct_products_per_month(recs).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - n) <= 0.15 * n for k, n in exact.items())
+    assert sum(abs(est[k] - n) <= 0.05 * n for k, n in exact.items()) >= 0.99 * len(exact)
