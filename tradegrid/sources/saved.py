@@ -14,7 +14,7 @@ folder of text files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
@@ -36,17 +36,21 @@ def saved_folder_lines(saved: DataFrame, folder: str) -> DataFrame:
 
 
 def read_part_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the part files of a real result folder (not recursive).
+    """Lines of the part files of a real result folder (not recursive), with 1-based line numbers.
 
-    ``line_no`` orders lines within a file: it increases with the position
-    in the file but is not consecutive across file blocks.
+    A part file is the output of one task, so numbering its lines with a
+    window per file keeps each window to one task's output. Within a file,
+    lines are ordered by the block they were read from, then by position.
     """
     raw = spark.read.option("pathGlobFilter", f"{PART_PREFIX}*").text(folder)
-    return raw.select(
+    placed = raw.select(
         F.col("_metadata.file_name").alias("file_name"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 20) + F.monotonically_increasing_id()).alias("_order"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
-    ).select("file_name", F.col("_order").alias("line_no"), "line")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("_block", "_pos")
+    return placed.select("file_name", F.row_number().over(in_file).alias("line_no"), "line")
 
 
 def scan_part_files(lines: DataFrame) -> DataFrame:
