@@ -11,6 +11,8 @@ output read it without recomputation.
 Result folders are written under a staging name and renamed into place,
 with a ``_run-<id>`` marker, so a restart can tell its own finished
 folders, a stopped attempt's partial folder and another run's result apart.
+A partial folder is replaced only once the new result is complete: it is
+moved aside (never deleted) and the staged folder renamed in its place.
 """
 
 from __future__ import annotations
@@ -32,24 +34,23 @@ PARTNER_RESULT = K.PRODUCT_PARTNERS
 MONTHLY_RESULT = K.MONTHLY_TOTALS
 
 
-def _prepare_folder(spark: SparkSession, folder: str, run_id: str, resume: bool) -> bool:
+def _finished_by_run(spark: SparkSession, folder: str, run_id: str, resume: bool) -> bool:
     """Decide what to do with a result folder before writing it.
 
     Returns True when the folder is already the finished result of this
-    run (nothing to write). Raises when the folder is another finished
-    result. A partial folder left by a stopped attempt (no ``_SUCCESS``) is
-    moved aside to ``<folder>.stopped-<id>`` when resuming, never deleted.
+    run (nothing to write) and False when it is absent or — when resuming —
+    the unfinished folder of a stopped attempt (no ``_SUCCESS``), which the
+    new write replaces. Raises when the folder is a finished result of
+    another run, or exists at all on a fresh run.
     """
     if not storage.exists(spark, folder):
         return False
     names = storage.list_names(spark, folder)
     finished = storage.SUCCESS in names
-    ours = f"_run-{run_id}" in names
-    if finished and ours:
+    if finished and f"_run-{run_id}" in names:
         return True
     if not resume or finished:
         raise FileExistsError(f"result folder exists: {folder}")
-    storage.rename(spark, folder, f"{folder.rstrip('/')}.stopped-{uuid.uuid4().hex[:12]}")
     return False
 
 
@@ -107,11 +108,12 @@ def energy_job(
     run_id = run_id or uuid.uuid4().hex
     if not resume and storage.exists(spark, out_folder):
         raise FileExistsError(f"result folder exists: {out_folder}")
-    if not _prepare_folder(spark, out_folder, run_id, resume):
+    if not _finished_by_run(spark, out_folder, run_id, resume):
         storage.checkpoint_root(spark)
         keyed = energy_keyed(lines).checkpoint()
         totals = keyed.where("_ok").select("date_time", "consumption", "production")
-        sinks.write_text_folder(sinks.measure_tuple_lines(totals, "date_time", "consumption", "production"), out_folder, run_id)
+        text = sinks.measure_tuple_lines(totals, "date_time", "consumption", "production")
+        sinks.write_text_folder(text, out_folder, run_id, replace_unfinished=resume)
         if quarantine_folder:
             rejects = keyed.where(~F.col("_ok")).select("line_id", "file_name", "line_no", "reason")
             rejects.write.mode("errorifexists").parquet(quarantine_folder)
@@ -245,7 +247,7 @@ def trade_job(
             raise FileExistsError(f"result folders exist: {existing}")
     published = sinks.latest_version(spark, kv_root)
     done_publish = published is not None and published[1].endswith(f"-{run_id}")
-    todo = {n: f for n, f in folders.items() if not _prepare_folder(spark, f, run_id, resume)}
+    todo = {n: f for n, f in folders.items() if not _finished_by_run(spark, f, run_id, resume)}
     if todo or not done_publish:
         storage.checkpoint_root(spark)
         keyed = trade_keyed(lines).checkpoint()
@@ -256,7 +258,7 @@ def trade_job(
             else:
                 key = "product_code" if name == PRODUCT_RESULT else "month_key"
                 text = sinks.measure_tuple_lines(results[name], key, "quantity", "value")
-            sinks.write_text_folder(text, folder, run_id)
+            sinks.write_text_folder(text, folder, run_id, replace_unfinished=resume)
         if quarantine_folder and not storage.exists(spark, quarantine_folder):
             trade_rejects(keyed).write.parquet(quarantine_folder)
         if not done_publish:

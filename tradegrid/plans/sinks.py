@@ -17,20 +17,27 @@ from tradegrid.plans import storage
 from tradegrid.sources.kv import KV_SCHEMA
 
 
-def write_text_folder(lines: DataFrame, folder: str, run_id: str | None = None) -> None:
+def write_text_folder(
+    lines: DataFrame, folder: str, run_id: str | None = None, replace_unfinished: bool = False
+) -> None:
     """Write a one-column DataFrame of text lines as a result folder.
 
     The folder is written under a staging name and renamed into place once
     complete, so the final name never holds a partial result. Fails if the
-    folder already exists.
+    folder already exists, unless ``replace_unfinished`` is set: then the
+    existing (unfinished) folder is moved aside to ``<folder>.stopped-<id>``
+    only after the new result is complete, right before the rename.
     """
     spark = lines.sparkSession
-    if storage.exists(spark, folder):
+    existing = storage.exists(spark, folder)
+    if existing and not replace_unfinished:
         raise FileExistsError(f"result folder exists: {folder}")
     stage = storage.staging_name(folder)
     lines.write.mode("errorifexists").text(stage)
     if run_id:
         storage.touch(spark, f"{stage}/_run-{run_id}")
+    if existing:
+        storage.rename(spark, folder, f"{folder.rstrip('/')}.stopped-{stage.rsplit('-', 1)[1]}")
     storage.rename(spark, stage, folder)
 
 
