@@ -163,3 +163,12 @@ def test_products_per_month_estimates_within_bounds(recs):
     assert set(est) == set(exact)
     assert all(abs(est[k] - n) <= 0.15 * n for k, n in exact.items())
     assert sum(abs(est[k] - n) <= 0.05 * n for k, n in exact.items()) >= 0.99 * len(exact)
+
+
+def test_frequent_partners_scan_the_lines_once(spark, sf001):
+    spark.catalog.clearCache()
+    df = QY.approx_frequent_partners(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The total comes from a scalar subquery that reuses the per-partner shuffle.
+    assert "ReusedExchange" in plan
