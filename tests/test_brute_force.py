@@ -178,3 +178,71 @@ def test_swap_check_overall_row_adds_up(spark, sf001):
     assert overall[0].lines == sum(r.lines for r in per) == QY.records(spark, sf001).count()
     assert overall[0].zero_field8_lines == sum(r.zero_field8_lines for r in per)
     assert {r.verdict for r in rows} <= {"swapped", "as_labelled", "unclear"}
+
+
+VALID = re.compile(
+    r"^(?!column_1)(?:[^;]*;){7} *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *;"
+    r" *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *(?:;|$)"
+)
+
+
+def test_trade_job_publishes_the_brute_force_table(spark, sf001):
+    lines = pd.read_parquet(f"{sf001}/trade_lines.parquet").line
+    product, month, partners = {}, {}, {}
+    for line in lines:
+        if "\n" in line or "\r" in line or not VALID.match(line):
+            continue
+        f = line.split(";")
+        q, v = float(f[7].strip(" ")), float(f[8].strip(" "))
+        a = product.setdefault(f[5], [0.0, 0.0])
+        a[0] += q
+        a[1] += v
+        b = month.setdefault(f"{f[2]}-{f[1]}", [0.0, 0.0])
+        b[0] += q
+        b[1] += v
+        partners.setdefault(f[5], []).append(f[6])
+    kv = pd.read_parquet(f"{sf001}/kv_entries.parquet")
+    want = {(r.namespace, r.field): r.value for r in kv.itertuples()}
+    for k, (q, v) in product.items():
+        want[("totalTradeVolumeAndValue", k)] = (q, v)
+    for k, (q, v) in month.items():
+        want[("monthlyTradeTrends", k)] = (q, v)
+    for k, names in partners.items():
+        want[("mainTradePartners", k)] = ",".join(sorted((n for n in names if n), key=lambda s: s.encode()))
+    got = {(r.namespace, r.field): r.value for r in QY.trade_job(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        if isinstance(w, tuple):
+            q, v = (float(x) for x in got[key].split(","))
+            assert q == pytest.approx(w[0], rel=1e-9) and v == pytest.approx(w[1], rel=1e-9), key
+            assert got[key] == f"{jvm_double(q)},{jvm_double(v)}"
+        else:
+            assert got[key] == w, key
+
+
+def test_migration_job_is_old_documents_plus_new(spark, sf001):
+    old = pd.read_parquet(f"{sf001}/result_docs.parquet")
+    kv = pd.read_parquet(f"{sf001}/kv_entries.parquet")
+
+    def doc(collection, code=None, date=None, q=None, v=None, partners=None):
+        return (collection, code, date, q, v, None if partners is None else tuple(partners))
+
+    want = [doc(r.collection, r.productCode, r.date, None if pd.isna(r.quantity) else r.quantity,
+                None if pd.isna(r.value) else r.value, None if r.partners is None else list(r.partners)) for r in old.itertuples()]
+    for r in kv.itertuples():
+        tok = [] if re.fullmatch(",+", r.value) else java_split(r.value, ",")
+        if r.namespace == "mainTradePartners":
+            want.append(doc(r.namespace, code=r.field, partners=tok))
+        elif r.namespace in ("totalTradeVolumeAndValue", "monthlyTradeTrends"):
+            num = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+            if len(tok) >= 2 and num.match(tok[0].strip(" ")) and num.match(tok[1].strip(" ")):
+                q, v = float(tok[0].strip(" ")), float(tok[1].strip(" "))
+                if r.namespace == "totalTradeVolumeAndValue":
+                    want.append(doc(r.namespace, code=r.field, q=q, v=v))
+                else:
+                    want.append(doc(r.namespace, date=r.field, q=q, v=v))
+    got = [
+        doc(r.collection, r.productCode, r.date, r.quantity, r.value, r.partners)
+        for r in QY.migration_job(spark, sf001).collect()
+    ]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
