@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables.
+"""Each query against a DuckDB statement of the same rules over the same tables.
 
 Runs on the sf0.01 tables and on the small tables with odd rows (nulls,
 repeated rows and keys).
@@ -65,7 +65,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, query, sql, which):
+def test_query_matches_its_sql(spark, data_root, query, sql, which):
     tables = f"{data_root}/{which}"
     df = query(spark, tables)
     assert rows_of(df) == sql_rows(tables, sql, df.columns)

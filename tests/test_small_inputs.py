@@ -134,7 +134,7 @@ def test_quarantine_reasons(spark):
     assert [(r.country, r.quantity, r.value) for r in recs] == [(" de ", 12.0, 1.2e7)]
 
 
-def test_split_fields_matches_string_split_contract(spark):
+def test_split_fields_matches_string_split(spark):
     df = spark.createDataFrame([("",), (",,,",), ("a,,b,,",), (",FR,,DE,",)], "s string")
     got = [r[0] for r in df.select(C.split_fields("s", ",")).collect()]
     assert got == [[""], [], ["a", "", "b"], ["", "FR", "", "DE"]]

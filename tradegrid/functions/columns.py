@@ -69,7 +69,7 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """Split on a literal separator and drop trailing empty fields.
 
     A text made only of separators gives an empty array; an empty text gives
-    one empty field. This is the classic ``String.split`` contract that the
+    one empty field. This is the classic ``String.split`` behaviour that the
     saved text and packed forms rely on.
     """
     esc = re.escape(sep)

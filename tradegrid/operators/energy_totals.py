@@ -1,7 +1,7 @@
 """Totals and series over typed electricity readings.
 
 Inputs come from ``sources.energy.energy_records``. The exact timestamp
-text is the key of the reference result; clock-based results (hour, day,
+text is the key of the per-timestamp result; clock-based results (hour, day,
 minute) first read the text with ``with_clock`` and leave out unreadable
 ones. No time zone is applied anywhere: labels are built from the parts.
 """

@@ -210,7 +210,7 @@ def trade_totals_reconciliation(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB SQL over the raw line tables.
+# The same rules stated in DuckDB SQL over the raw line tables, for the tests.
 PRODUCT_TOTALS_SQL = (
     "WITH " + VALID_TRADE_LINES_SQL
     + 'SELECT product_code, sum(quantity) AS quantity, sum("value") AS "value" FROM valid_trade GROUP BY 1'
