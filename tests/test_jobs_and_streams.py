@@ -207,6 +207,10 @@ def test_trade_stream_upserts_kv_and_monthly_stream_counts(spark, tmp_path):
     kv = kv_dict(SJ.current_kv(spark, kv_df(spark), work))
     assert kv[("totalTradeVolumeAndValue", "999")] == "5.0,5.0"
     assert kv[("totalTradeVolumeAndValue", "01010001")] == "8.0,4.0"
+    # After the first file only 1010001 was seen; its old value was replaced.
+    first = kv_dict(SJ.current_kv(spark, kv_df(spark), work, as_of_batch=0))
+    assert first[("totalTradeVolumeAndValue", "1010001")] == "175.0,15.0"
+    assert ("totalTradeVolumeAndValue", "01010001") not in first
     months = SJ.monthly_totals_stream(spark, source, str(tmp_path / "m"), files_per_batch=1)
     got = {r.month_key: (r.quantity, r.lines, r.last_line_id) for r in months.collect()}
     assert got == {"2023-03": (150.0, 2, 2), "2023-04": (12000025.0, 2, 4), "2023-4": (8.0, 2, 6)}

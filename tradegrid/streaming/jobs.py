@@ -136,18 +136,25 @@ def trade_totals_stream(
     return latest.select(F.col("field").alias("product_code"), "quantity", F.col("value_d").alias("value"))
 
 
-def _latest_entries(spark: SparkSession, work: str) -> DataFrame | None:
+def _latest_entries(spark: SparkSession, work: str, as_of_batch: int | None = None) -> DataFrame | None:
     log = CL.read_log(
         spark,
         f"{work}/kv_updates",
         "namespace string, field string, value string, quantity double, value_d double, batch_id long",
     )
-    return None if log is None else CL.latest_per_key(log, ["namespace", "field"])
+    if log is None:
+        return None
+    if as_of_batch is not None:
+        log = log.where(F.col("batch_id") <= as_of_batch)
+    return CL.latest_per_key(log, ["namespace", "field"])
 
 
-def current_kv(spark: SparkSession, base_kv: DataFrame, work: str) -> DataFrame:
-    """The key-value table: the base snapshot upserted with every committed batch."""
-    latest = _latest_entries(spark, work)
+def current_kv(spark: SparkSession, base_kv: DataFrame, work: str, as_of_batch: int | None = None) -> DataFrame:
+    """The key-value table: the base snapshot upserted with every committed batch.
+
+    With ``as_of_batch`` the table is the one published after that batch.
+    """
+    latest = _latest_entries(spark, work, as_of_batch)
     if latest is None:
         return base_kv
     return sinks.kv_upsert(base_kv, latest.select("namespace", "field", "value"))
