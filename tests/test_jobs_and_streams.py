@@ -214,3 +214,17 @@ def test_trade_stream_upserts_kv_and_monthly_stream_counts(spark, tmp_path):
     months = SJ.monthly_totals_stream(spark, source, str(tmp_path / "m"), files_per_batch=1)
     got = {r.month_key: (r.quantity, r.lines, r.last_line_id) for r in months.collect()}
     assert got == {"2023-03": (150.0, 2, 2), "2023-04": (12000025.0, 2, 4), "2023-4": (8.0, 2, 6)}
+
+
+def test_trade_job_from_delivered_text_files(spark, tmp_path):
+    from tradegrid.__main__ import main
+
+    landing = tmp_path / "landing" / "2023" / "04"
+    landing.mkdir(parents=True)
+    (landing / "decl_00.csv").write_text("\n".join(TRADE[:5]) + "\n")
+    (landing / "decl_01.csv").write_text("\n".join([TRADE[0], *TRADE[5:]]) + "\r\n")
+    kv_path = str(tmp_path / "kv_in")
+    kv_df(spark).write.parquet(kv_path)
+    out, kv_root = str(tmp_path / "out"), str(tmp_path / "kv")
+    assert main(["trade-job", str(tmp_path / "landing"), kv_path, out, kv_root, "--quarantine", str(tmp_path / "q")]) == 0
+    assert kv_dict(sinks.read_kv_version(spark, kv_root)) == EXPECTED_KV
