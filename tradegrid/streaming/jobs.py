@@ -18,7 +18,10 @@ and the changelog skips a batch it already wrote.
   line_id ranges and a carried maximum from the previous batch.
 
 For large key counts, set ``spark.sql.streaming.stateStore.providerClass``
-to the RocksDB provider in the cluster configuration.
+to the RocksDB provider in the cluster configuration. A maintenance job can
+fold a long changelog with ``changelog.compact`` (latest rows for the
+totals, sums for the hour deltas) while the stream runs; readers pick the
+snapshot up on their next read.
 """
 
 from __future__ import annotations
