@@ -106,17 +106,22 @@ def energy_job(
     Returns the rows read back from the written folder.
     """
     run_id = run_id or uuid.uuid4().hex
-    if not resume and storage.exists(spark, out_folder):
-        raise FileExistsError(f"result folder exists: {out_folder}")
-    if not _finished_by_run(spark, out_folder, run_id, resume):
+    if not resume:
+        existing = [p for p in (out_folder, quarantine_folder) if p and storage.exists(spark, p)]
+        if existing:
+            raise FileExistsError(f"folders exist: {existing}")
+    quarantine_due = bool(quarantine_folder) and not storage.is_finished(spark, quarantine_folder)
+    result_due = not _finished_by_run(spark, out_folder, run_id, resume)
+    if result_due or quarantine_due:
         storage.checkpoint_root(spark)
         keyed = energy_keyed(lines).checkpoint()
         totals = keyed.where("_ok").select("date_time", "consumption", "production")
-        text = sinks.measure_tuple_lines(totals, "date_time", "consumption", "production")
-        sinks.write_text_folder(text, out_folder, run_id, replace_unfinished=resume)
+        if result_due:
+            text = sinks.measure_tuple_lines(totals, "date_time", "consumption", "production")
+            sinks.write_text_folder(text, out_folder, run_id, replace_unfinished=resume)
         if quarantine_folder:
             rejects = keyed.where(~F.col("_ok")).select("line_id", "file_name", "line_no", "reason")
-            rejects.write.mode("errorifexists").parquet(quarantine_folder)
+            sinks.write_parquet_folder(rejects, quarantine_folder, resume)
     return sinks.read_back_measure_folder(spark, out_folder, "date_time", "consumption", "production")
 
 
@@ -242,13 +247,14 @@ def trade_job(
     run_id = run_id or uuid.uuid4().hex
     folders = {name: f"{out_root.rstrip('/')}/{name}" for name in (PRODUCT_RESULT, PARTNER_RESULT, MONTHLY_RESULT)}
     if not resume:
-        existing = [f for f in folders.values() if storage.exists(spark, f)]
+        existing = [f for f in (*folders.values(), quarantine_folder) if f and storage.exists(spark, f)]
         if existing:
             raise FileExistsError(f"result folders exist: {existing}")
     published = sinks.latest_version(spark, kv_root)
     done_publish = published is not None and published[1].endswith(f"-{run_id}")
     todo = {n: f for n, f in folders.items() if not _finished_by_run(spark, f, run_id, resume)}
-    if todo or not done_publish:
+    quarantine_due = bool(quarantine_folder) and not storage.is_finished(spark, quarantine_folder)
+    if todo or not done_publish or quarantine_due:
         storage.checkpoint_root(spark)
         keyed = trade_keyed(lines).checkpoint()
         results = trade_results(keyed)
@@ -259,8 +265,8 @@ def trade_job(
                 key = "product_code" if name == PRODUCT_RESULT else "month_key"
                 text = sinks.measure_tuple_lines(results[name], key, "quantity", "value")
             sinks.write_text_folder(text, folder, run_id, replace_unfinished=resume)
-        if quarantine_folder and not storage.exists(spark, quarantine_folder):
-            trade_rejects(keyed).write.parquet(quarantine_folder)
+        if quarantine_folder:
+            sinks.write_parquet_folder(trade_rejects(keyed), quarantine_folder, resume)
         if not done_publish:
             new_kv = sinks.kv_upsert(previous_kv, kv_entries_of(results))
             sinks.write_version(new_kv, kv_root, "parquet", partition_by="namespace", tag=run_id)

@@ -41,6 +41,28 @@ def write_text_folder(
     storage.rename(spark, stage, folder)
 
 
+def write_parquet_folder(df: DataFrame, folder: str, resume: bool = False) -> None:
+    """Write a side table (such as a quarantine) as a Parquet folder, staged and renamed into place.
+
+    A finished folder (``_SUCCESS`` present) is kept when resuming and is an
+    error otherwise; an unfinished one left by a stopped attempt is moved
+    aside once the new folder is complete.
+    """
+    spark = df.sparkSession
+    existing = storage.exists(spark, folder)
+    if existing and storage.is_finished(spark, folder):
+        if resume:
+            return
+        raise FileExistsError(f"folder exists: {folder}")
+    if existing and not resume:
+        raise FileExistsError(f"folder exists: {folder}")
+    stage = storage.staging_name(folder)
+    df.write.mode("errorifexists").parquet(stage)
+    if existing:
+        storage.rename(spark, folder, f"{folder.rstrip('/')}.stopped-{stage.rsplit('-', 1)[1]}")
+    storage.rename(spark, stage, folder)
+
+
 def measure_tuple_lines(df: DataFrame, key: str, a: str, b: str) -> DataFrame:
     """'(key,(a,b))' lines."""
     return df.select(C.measure_tuple_line(key, a, b).alias("value"))
