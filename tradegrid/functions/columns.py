@@ -141,28 +141,24 @@ def strip_chars(c: Column | str, chars: str) -> Column:
     return F.translate(_col(c), chars, "")
 
 
-def parse_integer(c: Column | str) -> Column:
-    """Digits read as an INT; NULL for anything else."""
-    col = _col(c)
-    return F.when(col.rlike(r"^[0-9]{1,9}$"), col.try_cast("int"))
-
-
 def calendar_month(year: Column | str, month: Column | str) -> Column:
     """First day of the month named by integer texts, NULL when not a month.
 
-    '4' and '04' name the same month; a month outside 1-12 gives NULL.
+    '4' and '04' name the same month; a month outside 1-12, a part that is
+    not digits, or a year outside the calendar gives NULL. One pattern test
+    covers both parts.
     """
-    y, m = parse_integer(year), parse_integer(month)
-    return F.when(m.between(1, 12) & y.isNotNull(), F.make_date(y, m, F.lit(1)))
+    y, m = _col(year), _col(month)
+    digits = F.coalesce(F.concat(y, F.lit("-"), m).rlike(YEAR_MONTH_PATTERN), F.lit(False))
+    mi = m.try_cast("int")
+    first = F.try_make_timestamp_ntz(y.try_cast("int"), mi, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(digits & mi.between(1, 12), first.cast("date"))
 
 
 def parse_year_month(key: Column | str) -> Column:
     """A 'year-month' key as the first day of that month, or NULL."""
-    col = _col(key)
-    ok = col.rlike(YEAR_MONTH_PATTERN)
-    y = F.regexp_extract(col, YEAR_MONTH_PATTERN, 1)
-    m = F.regexp_extract(col, YEAR_MONTH_PATTERN, 2)
-    return F.when(ok, calendar_month(y, m))
+    parts = F.split(_col(key), "-")
+    return F.when(F.size(parts) == 2, calendar_month(F.get(parts, 0), F.get(parts, 1)))
 
 
 def require_year_month(key: Column | str) -> Column:

@@ -22,26 +22,38 @@ def energy_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def energy_hour_totals(readings: DataFrame) -> DataFrame:
-    """Consumption, production and reading count per clock hour 'yyyy-MM-dd HH'."""
-    c = with_clock(readings)
-    return c.groupBy(C.hour_label(F.col("_year"), F.col("_month"), F.col("_day"), F.col("_hour")).alias("hour")).agg(
+def _dated(key: F.Column) -> F.Column:
+    """The key for readable timestamps, NULL for the others (their group is dropped later)."""
+    return F.when(F.col("_minute").isNotNull(), key)
+
+
+def _sums() -> tuple[F.Column, ...]:
+    return (
         F.sum("consumption").alias("consumption"),
         F.sum("production").alias("production"),
         F.count(F.lit(1)).alias("readings"),
     )
 
 
+def energy_hour_totals(readings: DataFrame) -> DataFrame:
+    """Consumption, production and reading count per clock hour 'yyyy-MM-dd HH'."""
+    c = with_clock(readings, keep_unreadable=True)
+    label = C.hour_label(F.col("_year"), F.col("_month"), F.col("_day"), F.col("_hour"))
+    return (
+        c.groupBy(_dated(label).alias("hour"))
+        .agg(*_sums(), F.count("_minute").alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
+    )
+
+
 def energy_day_balance(readings: DataFrame) -> DataFrame:
     """Daily consumption, production, net balance (production - consumption) and readings."""
-    c = with_clock(readings)
+    c = with_clock(readings, keep_unreadable=True)
     return (
-        c.groupBy(F.make_date("_year", "_month", "_day").alias("day"))
-        .agg(
-            F.sum("consumption").alias("consumption"),
-            F.sum("production").alias("production"),
-            F.count(F.lit(1)).alias("readings"),
-        )
+        c.groupBy(_dated(F.make_date("_year", "_month", "_day")).alias("day"))
+        .agg(*_sums(), F.count("_minute").alias("_n"))
+        .where(F.col("_n") > 0)
         .select("day", "consumption", "production", (F.col("production") - F.col("consumption")).alias("net"), "readings")
     )
 
@@ -52,14 +64,11 @@ def energy_zone_day_totals(readings: DataFrame) -> DataFrame:
     The zone is field 4 exactly as written; readings without a zone or with
     an unreadable timestamp are left out.
     """
-    c = with_clock(readings.where(F.col("zone").isNotNull()))
+    c = with_clock(readings.where(F.col("zone").isNotNull()), keep_unreadable=True)
     return (
-        c.groupBy("zone", F.make_date("_year", "_month", "_day").alias("day"))
-        .agg(
-            F.sum("consumption").alias("consumption"),
-            F.sum("production").alias("production"),
-            F.count(F.lit(1)).alias("readings"),
-        )
+        c.groupBy("zone", _dated(F.make_date("_year", "_month", "_day")).alias("day"))
+        .agg(*_sums(), F.count("_minute").alias("_n"))
+        .where(F.col("_n") > 0)
         .select(
             "zone", "day", "consumption", "production",
             (F.col("production") - F.col("consumption")).alias("net"), "readings",

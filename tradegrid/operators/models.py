@@ -52,7 +52,8 @@ def product_value_trend(records: DataFrame, min_months: int = MIN_TREND_MONTHS)
     monthly = (
         with_calendar_month(records)
         .groupBy("product_code", "period")
-        .agg(F.sum("value").alias("y"))
+        .agg(F.sum("value").alias("y"), F.count("period").alias("_dated"))
+        .where(F.col("_dated") > 0)
         .withColumn("x", ((F.year("period") - 2000) * 12 + F.month("period") - 1).cast("double"))
     )
     return (
@@ -85,10 +86,14 @@ def meter_consumption_forecast(readings: DataFrame) -> DataFrame:
     Windows are partitioned by meter: a meter's points are bounded by the
     hours in the data, not by the number of meters.
     """
-    c = with_clock(readings.where(F.col("meter").isNotNull()))
-    pts = c.groupBy(
-        "meter", F.make_timestamp_ntz("_year", "_month", "_day", "_hour", F.lit(0), F.lit(0)).alias("ts")
-    ).agg(F.avg("consumption").alias("actual"))
+    c = with_clock(readings.where(F.col("meter").isNotNull()), keep_unreadable=True)
+    hour = F.when(F.col("_minute").isNotNull(), F.make_timestamp_ntz("_year", "_month", "_day", "_hour", F.lit(0), F.lit(0)))
+    pts = (
+        c.groupBy("meter", hour.alias("ts"))
+        .agg(F.avg("consumption").alias("actual"), F.count("_minute").alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
+    )
     by_meter = Window.partitionBy("meter")
     latest = Window.partitionBy("meter").orderBy(F.desc("ts"))
     ranked = pts.withColumn("_rank", F.row_number().over(latest)).withColumn("_n", F.count(F.lit(1)).over(by_meter))

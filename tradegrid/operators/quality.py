@@ -47,8 +47,12 @@ def product_code_collisions(records: DataFrame) -> DataFrame:
 
 def month_key_collisions(records: DataFrame) -> DataFrame:
     """Month keys written several ways ('2023-4', '2023-04') that name one calendar month."""
-    keyed = records.select("month_key", C.calendar_month("year", "month").alias("_p")).where(F.col("_p").isNotNull())
-    exact = keyed.groupBy("month_key", "_p").agg(F.count(F.lit(1)).alias("n"))
+    keyed = records.select("month_key", C.calendar_month("year", "month").alias("_p"))
+    exact = (
+        keyed.groupBy("month_key", "_p")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("_p").alias("_dated"))
+        .where(F.col("_dated") > 0)
+    )
     return (
         exact.groupBy(C.month_label("_p").alias("period"))
         .agg(F.sort_array(F.collect_list("month_key")).alias("keys"), F.sum("n").alias("lines"))

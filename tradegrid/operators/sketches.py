@@ -50,10 +50,14 @@ def approx_value_quantiles(records: DataFrame) -> DataFrame:
 
 def approx_energy_hour_quantiles(readings: DataFrame) -> DataFrame:
     """Exact reading count and approximate median and 95th percentile of consumption per hour of day."""
-    c = with_clock(readings)
+    c = with_clock(readings, keep_unreadable=True)
     q = F.percentile_approx("consumption", [0.5, 0.95], QUANTILE_ACCURACY)
-    return c.groupBy(F.col("_hour").alias("hour_of_day")).agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")).select(
-        "hour_of_day", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
+    hour = F.when(F.col("_minute").isNotNull(), F.col("_hour")).alias("hour_of_day")
+    return (
+        c.groupBy(hour)
+        .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"), F.count("_minute").alias("_n"))
+        .where(F.col("_n") > 0)
+        .select("hour_of_day", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
     )
 
 

@@ -116,8 +116,13 @@ def product_top_partners(records: DataFrame, top: int = 3) -> DataFrame:
 
 
 def with_calendar_month(records: DataFrame) -> DataFrame:
-    """Add ``period`` (first day of the month); lines without a real month are dropped."""
-    return records.withColumn("period", C.calendar_month("year", "month")).where(F.col("period").isNotNull())
+    """Add ``period``, the first day of the line's calendar month, NULL when there is none.
+
+    Aggregates over ``period`` group the NULL month too and drop it
+    afterwards on ``count(period) > 0``: a filter on a grouping key would be
+    pushed below the aggregate and evaluate the month twice per line.
+    """
+    return records.withColumn("period", C.calendar_month("year", "month"))
 
 
 def monthly_period_totals(records: DataFrame) -> DataFrame:
@@ -125,29 +130,52 @@ def monthly_period_totals(records: DataFrame) -> DataFrame:
     return (
         with_calendar_month(records)
         .groupBy("period")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("value").alias("value"), F.count(F.lit(1)).alias("lines"))
+        .agg(
+            F.sum("quantity").alias("quantity"),
+            F.sum("value").alias("value"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count("period").alias("_dated"),
+        )
+        .where(F.col("_dated") > 0)
+        .drop("_dated")
     )
 
 
 def monthly_change(records: DataFrame) -> DataFrame:
     """Calendar-month totals with the change from the previous calendar month.
 
-    The previous month is found by an equi-join on the shifted month rather
-    than by a window over all months, so no step gathers the series in one
-    task. A gap gives NULL changes.
+    The lines are aggregated once per month; each monthly row is then
+    emitted twice — as itself and as the "previous" row of the next month —
+    and grouped again, so no join or window over all months is needed and
+    the lines are scanned once. A gap (no previous month) gives NULL changes.
     """
-    cur = monthly_period_totals(records).select("period", "quantity", "value")
-    prev = cur.select(
-        F.add_months("period", 1).alias("period"),
-        F.col("quantity").alias("prev_quantity"),
-        F.col("value").alias("prev_value"),
-    )
-    return cur.join(prev, "period", "left").select(
-        "period",
-        "quantity",
-        "value",
-        (F.col("quantity") - F.col("prev_quantity")).alias("quantity_change"),
-        (F.col("value") - F.col("prev_value")).alias("value_change"),
+    monthly = monthly_period_totals(records)
+    both = monthly.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("period").alias("p"), F.lit(True).alias("cur"), "quantity", "value"),
+                F.struct(F.add_months("period", 1).alias("p"), F.lit(False).alias("cur"), "quantity", "value"),
+            )
+        ).alias("r")
+    ).select("r.*")
+    cur, prev = F.col("cur"), ~F.col("cur")
+    return (
+        both.groupBy(F.col("p").alias("period"))
+        .agg(
+            F.max(F.when(cur, F.col("quantity"))).alias("quantity"),
+            F.max(F.when(cur, F.col("value"))).alias("value"),
+            F.max(F.when(prev, F.col("quantity"))).alias("_pq"),
+            F.max(F.when(prev, F.col("value"))).alias("_pv"),
+            F.count(F.when(cur, 1)).alias("_has"),
+        )
+        .where(F.col("_has") > 0)
+        .select(
+            "period",
+            "quantity",
+            "value",
+            (F.col("quantity") - F.col("_pq")).alias("quantity_change"),
+            (F.col("value") - F.col("_pv")).alias("value_change"),
+        )
     )
 
 

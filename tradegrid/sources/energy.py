@@ -66,23 +66,28 @@ def energy_readings(lines: DataFrame) -> DataFrame:
     return energy_records(lines).select("line_id", "date_time", "consumption", "production")
 
 
-def with_clock(readings: DataFrame, column: str = "date_time") -> DataFrame:
-    """Add the clock parts of a 'y-M-d H:m[:s]' text; rows that do not read are dropped."""
+def with_clock(readings: DataFrame, column: str = "date_time", keep_unreadable: bool = False) -> DataFrame:
+    """Add the clock parts of a 'y-M-d H:m[:s]' text.
+
+    Rows that do not read are dropped, or kept with a NULL ``_minute`` when
+    ``keep_unreadable`` is set. Aggregates over many lines keep them and
+    drop their group afterwards on ``count(_minute) > 0``: a filter before
+    the aggregate would parse each timestamp twice, once to filter and once
+    to group.
+    """
     p = C.minute_parts(column)
-    return (
-        readings.withColumns(
-            {
-                "_minute": p["minute"],
-                "_seconds": p["seconds"],
-                "_year": p["year"],
-                "_month": p["month"],
-                "_day": p["day"],
-                "_hour": p["hour"],
-                "_min": p["minute_of_hour"],
-            }
-        )
-        .where(F.col("_minute").isNotNull())
+    parts = readings.withColumns(
+        {
+            "_minute": p["minute"],
+            "_seconds": p["seconds"],
+            "_year": p["year"],
+            "_month": p["month"],
+            "_day": p["day"],
+            "_hour": p["hour"],
+            "_min": p["minute_of_hour"],
+        }
     )
+    return parts if keep_unreadable else parts.where(F.col("_minute").isNotNull())
 
 
 def energy_line_quarantine(lines: DataFrame) -> DataFrame:
