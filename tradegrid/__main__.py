@@ -51,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tradegrid {args.command}").getOrCreate()
     if args.command == "query":
-        fn = getattr(queries, args.name, None)
+        aliases = {"trade_records": "trade_record_rows", "energy_readings": "energy_reading_rows"}
+        fn = getattr(queries, aliases.get(args.name, args.name), None)
         if fn is None or args.name.startswith("_"):
             parser.error(f"unknown query: {args.name}")
         fn(spark, args.tables_dir).write.mode("errorifexists").parquet(args.out)
