@@ -11,6 +11,10 @@ FileSystem of the session (so HDFS, object stores and local paths all work):
 
 Work folders for intermediate tables live under the cluster's shared
 ``spark.checkpoint.dir``; a machine-local temporary folder is never used.
+
+PySpark has no file-system API of its own, so these steps call the Hadoop
+FileSystem of the session's JVM, the same one Spark's writers use; nothing
+here deletes a path.
 """
 
 from __future__ import annotations
