@@ -174,7 +174,9 @@ def test_kv_upsert_replaces_adds_and_keeps(spark):
     twice = sinks.kv_upsert(once, new)
     want = {("h", "a", "1"), ("h", "b", "3"), ("h", "c", "4"), ("other", "a", "9")}
     assert {tuple(r) for r in once.collect()} == want
-    assert {tuple(r) for r in twice.collect()} == want
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(want)
+    copied = kv.unionByName(kv)
+    assert sorted(tuple(r) for r in sinks.kv_upsert(copied, new).collect()) == sorted(want)
 
 
 def test_append_documents_twice_doubles(spark, tmp_path):

@@ -99,11 +99,15 @@ def read_back_measure_folder(
 def kv_upsert(kv: DataFrame, entries: DataFrame) -> DataFrame:
     """Set fields of named hashes: matching fields replaced, new ones added, all others kept.
 
-    ``entries`` must be unique on (namespace, field). An anti-join plus a
-    union, so applying the same entries twice gives the same table.
+    ``entries`` must be unique on (namespace, field). A hash holds a field
+    once, so copied rows of the old table collapse to one (the greatest
+    value if copies ever differ); that grouping shares the anti-join's hash
+    partitioning on (namespace, field). An anti-join plus a union, so
+    applying the same entries twice gives the same table.
     """
     new = entries.select("namespace", "field", "value")
-    return kv.select("namespace", "field", "value").join(new, ["namespace", "field"], "left_anti").unionByName(new)
+    old = kv.groupBy("namespace", "field").agg(F.max("value").alias("value"))
+    return old.join(new, ["namespace", "field"], "left_anti").unionByName(new)
 
 
 # ---------------------------------------------------------------- versions
