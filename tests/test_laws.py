@@ -124,6 +124,7 @@ def test_forecast_is_scored_on_held_out_hours(spark, sf001):
     assert per_meter and all(r["count"] == 48 for r in per_meter)
     mape = M.forecast_error(fc).first().mape
     assert mape <= 0.20
+    assert fc.where("predicted IS NULL").count() == 0
 
 
 def test_power_fit_needs_spread(spark):

@@ -81,7 +81,8 @@ def meter_consumption_forecast(readings: DataFrame) -> DataFrame:
     training hours: the meter's mean at the same hour of day over its last
     ``PROFILE_WEEKS`` weeks of training data, scaled by the ratio of its
     last training week to that whole window (level), with the meter's
-    overall hour-of-day mean as fallback.
+    hour-of-day mean over all training hours, then its overall mean, as
+    fallbacks, so every held-out point gets a prediction.
 
     Windows are partitioned by meter: a meter's points are bounded by the
     hours in the data, not by the number of meters.
@@ -107,6 +108,7 @@ def meter_consumption_forecast(readings: DataFrame) -> DataFrame:
     )
     profile = recent.groupBy("meter", "hod").agg(F.avg("actual").alias("_profile"))
     fallback = train.groupBy("meter", "hod").agg(F.avg("actual").alias("_fallback"))
+    overall = train.groupBy("meter").agg(F.avg("actual").alias("_overall"))
     level = recent.groupBy("meter").agg(
         (
             F.avg(F.when(F.col("ts") > F.col("_last") - F.expr("INTERVAL 7 DAYS"), F.col("actual")))
@@ -117,8 +119,10 @@ def meter_consumption_forecast(readings: DataFrame) -> DataFrame:
         test.join(profile, ["meter", "hod"], "left")
         .join(fallback, ["meter", "hod"], "left")
         .join(level, "meter", "left")
+        .join(overall, "meter", "left")
     )
-    predicted = F.coalesce(F.col("_profile"), F.col("_fallback")) * F.coalesce(F.col("_level"), F.lit(1.0))
+    base = F.coalesce(F.col("_profile"), F.col("_fallback"), F.col("_overall"))
+    predicted = base * F.coalesce(F.col("_level"), F.lit(1.0))
     return scored.select(
         "meter",
         C.hour_label(F.year("ts"), F.month("ts"), F.dayofmonth("ts"), F.hour("ts")).alias("hour"),
