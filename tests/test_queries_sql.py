@@ -60,6 +60,7 @@ CASES = [
     (QY.dedupe_documents, Q.DEDUPE_DOCUMENTS_SQL),
     (QY.energy_zone_day_totals, EN.ENERGY_ZONE_DAY_TOTALS_SQL),
     (QY.late_trade_lines, Q.LATE_TRADE_LINES_SQL),
+    (QY.partner_month_shares, TT.PARTNER_MONTH_SHARES_SQL),
 ]
 
 

@@ -141,6 +141,26 @@ def monthly_period_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def partner_month_shares(records: DataFrame) -> DataFrame:
+    """Each partner's value, lines and share of its calendar month's total value.
+
+    Partners are exact strings; lines without a calendar month are left
+    out. The month total is a window over the month's partner rows, which
+    are already aggregated, so a window holds one row per partner.
+    ``share`` is NULL when the month's total value is zero.
+    """
+    per = (
+        with_calendar_month(records)
+        .groupBy("period", F.col("country").alias("partner"))
+        .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("lines"), F.count("period").alias("_dated"))
+        .where(F.col("_dated") > 0)
+    )
+    total = F.sum("value").over(Window.partitionBy("period"))
+    return per.select(
+        "period", "partner", "value", "lines", F.when(total != 0, F.col("value") / total).alias("share")
+    )
+
+
 def monthly_change(records: DataFrame) -> DataFrame:
     """Calendar-month totals with the change from the previous calendar month.
 
@@ -328,3 +348,10 @@ TRADE_TOTALS_RECONCILIATION_SQL = (
     "SELECT header_lines, data_lines, valid_lines, data_lines - valid_lines AS rejected_lines, quantity, "
     '"value", products, month_keys, valid_lines AS partner_entries, partners FROM c, v'
 )
+
+PARTNER_MONTH_SHARES_SQL = (
+    "WITH " + VALID_TRADE_LINES_SQL + _CALENDAR
+    + ', pm AS (SELECT period, country AS partner, sum("value") AS "value", count(*) AS lines FROM cal GROUP BY 1, 2) '
+    'SELECT period, partner, "value", lines, CASE WHEN sum("value") OVER (PARTITION BY period) <> 0 '
+    'THEN "value" / sum("value") OVER (PARTITION BY period) END AS share FROM pm'
+)

@@ -131,6 +131,10 @@ def distinct_partners_per_product(spark: SparkSession, tables_dir: str) -> DataF
     return TT.distinct_partners_per_product(records(spark, tables_dir))
 
 
+def partner_month_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TT.partner_month_shares(records(spark, tables_dir))
+
+
 def monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.monthly_change(records(spark, tables_dir))
 
