@@ -17,6 +17,11 @@ and the changelog skips a batch it already wrote.
   the rule itself inside ``foreachBatch`` with a prefix maximum over
   line_id ranges and a carried maximum from the previous batch.
 
+With ``available_now=True`` (the default) a job processes every file that
+has arrived and stops, which suits a scheduled run; with ``False`` its
+queries keep running every 30 seconds and are listed in
+``spark.streams.active`` under names starting with ``tradegrid:``.
+
 For large key counts, set ``spark.sql.streaming.stateStore.providerClass``
 to the RocksDB provider in the cluster configuration. A maintenance job can
 fold a long changelog with ``changelog.compact`` (latest rows for the
@@ -50,7 +55,9 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def _run(query_builder, checkpoint: str, available_now: bool) -> None:
-    writer = query_builder.option("checkpointLocation", checkpoint)
+    """Start a query on its checkpoint; with ``available_now`` wait until the arrived files are done."""
+    name = "tradegrid:" + checkpoint.rstrip("/").split("/_checkpoints/")[-1] + ":" + checkpoint
+    writer = query_builder.option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     q = writer.start()
     if available_now:
