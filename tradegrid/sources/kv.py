@@ -53,16 +53,17 @@ def kv_scan(kv: DataFrame, namespace: str) -> DataFrame:
     return kv.where(F.col("namespace") == namespace).select("field", "value")
 
 
-def unpack_measures(kv: DataFrame, namespace: str) -> DataFrame:
-    """Entries of a 'q,v' hash with their unpack result.
+def unpack_measures(kv: DataFrame, namespace: str | tuple[str, ...]) -> DataFrame:
+    """Entries of one or more 'q,v' hashes with their unpack result.
 
-    Columns: field, value, quantity, value_d, reason. ``reason`` is NULL for
-    entries that unpack, else 'short' (fewer than 2 tokens) or 'bad_number'.
-    Tokens after the second are ignored.
+    Columns: namespace, field, value, quantity, value_d, reason. ``reason``
+    is NULL for entries that unpack, else 'short' (fewer than 2 tokens) or
+    'bad_number'. Tokens after the second are ignored.
     """
+    names = (namespace,) if isinstance(namespace, str) else tuple(namespace)
     t = C.split_fields("value", ",")
     return (
-        kv.where(F.col("namespace") == namespace)
+        kv.where(F.col("namespace").isin(*names))
         .select("namespace", "field", "value", t.alias("_t"))
         .select(
             "namespace",
@@ -87,9 +88,8 @@ def kv_entry_quarantine(kv: DataFrame) -> DataFrame:
 
     Partner lists always unpack; other namespaces are not read.
     """
-    parts = [unpack_measures(kv, ns) for ns in (PRODUCT_TOTALS, MONTHLY_TOTALS)]
     return (
-        parts[0].unionByName(parts[1])
+        unpack_measures(kv, (PRODUCT_TOTALS, MONTHLY_TOTALS))
         .where(F.col("reason").isNotNull())
         .select("namespace", "field", "value", "reason")
     )
