@@ -145,14 +145,13 @@ def calendar_month(year: Column | str, month: Column | str) -> Column:
     """First day of the month named by integer texts, NULL when not a month.
 
     '4' and '04' name the same month; a month outside 1-12, a part that is
-    not digits, or a year outside the calendar gives NULL. One pattern test
+    not digits, or a year outside 1-9999 gives NULL. One pattern test
     covers both parts.
     """
     y, m = _col(year), _col(month)
     digits = F.coalesce(F.concat(y, F.lit("-"), m).rlike(YEAR_MONTH_PATTERN), F.lit(False))
-    mi = m.try_cast("int")
-    first = F.try_make_timestamp_ntz(y.try_cast("int"), mi, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(digits & mi.between(1, 12), first.cast("date"))
+    yi, mi = y.try_cast("int"), m.try_cast("int")
+    return F.when(digits & mi.between(1, 12) & yi.between(1, 9999), F.make_date(yi, mi, F.lit(1)))
 
 
 def parse_year_month(key: Column | str) -> Column:
@@ -173,16 +172,17 @@ def minute_parts(c: Column | str) -> dict[str, Column]:
     """Read 'y-M-d H:m[:s]' into its parts.
 
     Returns the columns ``minute`` (TIMESTAMP_NTZ at the start of the minute,
-    NULL when the text is not a real date and time), ``seconds`` (0 when the
-    text has none) and ``year``, ``month``, ``day``, ``hour``, ``minute_of_hour``.
-    No time zone is involved at any step.
+    NULL when the text is not a real date and time or its year is outside
+    1-9999), ``seconds`` (0 when the text has none) and ``year``, ``month``,
+    ``day``, ``hour``, ``minute_of_hour``. No time zone is involved at any step.
     """
     col = _col(c)
     matched = F.coalesce(col.rlike(MINUTE_PATTERN), F.lit(False))
     # Once the pattern matched, the parts are the digit runs between '-', ' ' and ':'.
     parts = F.split(col, "[-: ]")
     part = [F.get(parts, i).try_cast("int") for i in range(5)]
-    ts = F.when(matched, F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], F.lit(0)))
+    in_calendar = matched & part[0].between(1, 9999)
+    ts = F.when(in_calendar, F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], F.lit(0)))
     secs = F.coalesce(F.get(parts, 5).try_cast("int"), F.lit(0))
     return {
         "minute": ts,

@@ -178,7 +178,7 @@ MONTH_KEY_COLLISIONS_SQL = (
     "WITH " + VALID_TRADE_LINES_SQL
     + ", c AS (SELECT month_key, make_date(CAST(\"year\" AS INT), CAST(\"month\" AS INT), 1) AS p FROM valid_trade "
     "WHERE regexp_full_match(\"year\", '[0-9]{1,9}') AND regexp_full_match(\"month\", '[0-9]{1,9}') "
-    "AND CAST(\"month\" AS INT) BETWEEN 1 AND 12), "
+    "AND CAST(\"month\" AS INT) BETWEEN 1 AND 12 AND CAST(\"year\" AS INT) BETWEEN 1 AND 9999), "
     "e AS (SELECT month_key, p, count(*) AS n FROM c GROUP BY 1, 2), "
     "g AS (SELECT strftime(p, '%Y-%m') AS period, list(month_key ORDER BY month_key COLLATE \"binary\") AS keys, "
     "sum(n) AS lines FROM e GROUP BY 1) "
@@ -200,7 +200,7 @@ LATE_TRADE_LINES_SQL = (
     "WITH " + VALID_TRADE_LINES_SQL
     + ", m AS (SELECT file_name, \"value\", "
     "CASE WHEN regexp_full_match(\"year\", '[0-9]{1,9}') AND regexp_full_match(\"month\", '[0-9]{1,9}') "
-    "AND CAST(\"month\" AS INT) BETWEEN 1 AND 12 THEN make_date(CAST(\"year\" AS INT), CAST(\"month\" AS INT), 1) END AS lm, "
+    "AND CAST(\"month\" AS INT) BETWEEN 1 AND 12 AND CAST(\"year\" AS INT) BETWEEN 1 AND 9999 THEN make_date(CAST(\"year\" AS INT), CAST(\"month\" AS INT), 1) END AS lm, "
     "CASE WHEN regexp_matches(file_name, '(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$') "
     "AND CAST(regexp_extract(file_name, '(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$', 2) AS INT) BETWEEN 1 AND 12 "
     "THEN make_date(CAST(regexp_extract(file_name, '(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$', 1) AS INT), "

@@ -316,7 +316,7 @@ PRODUCT_TOP_PARTNERS_SQL = (
 _CALENDAR = (
     ', cal AS (SELECT *, make_date(CAST("year" AS INT), CAST("month" AS INT), 1) AS period FROM valid_trade '
     "WHERE regexp_full_match(\"year\", '[0-9]{1,9}') AND regexp_full_match(\"month\", '[0-9]{1,9}') "
-    'AND CAST("month" AS INT) BETWEEN 1 AND 12) '
+    'AND CAST("month" AS INT) BETWEEN 1 AND 12 AND CAST("year" AS INT) BETWEEN 1 AND 9999) '
 )
 
 MONTHLY_PERIOD_TOTALS_SQL = (

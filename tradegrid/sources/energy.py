@@ -137,6 +137,7 @@ clocked AS (
         FROM valid_energy) q,
        LATERAL (SELECT [mm.y, mm.mo, mm.d, mm.h, mm.mi, mm.x, mm.s] AS m)
   WHERE mm.y <> ''
+    AND TRY_CAST(mm.y AS INT) BETWEEN 1 AND 9999
     AND TRY_CAST(mm.mo AS INT) BETWEEN 1 AND 12
     AND TRY_CAST(mm.h AS INT) BETWEEN 0 AND 23
     AND TRY_CAST(mm.mi AS INT) BETWEEN 0 AND 59
