@@ -76,7 +76,10 @@ def product_partners(records: DataFrame) -> DataFrame:
 
     Lines are first counted per (product, partner); the list is then rebuilt
     from (partner, count) pairs. Only the counts cross the shuffle, so a hot
-    product costs a few rows per task instead of one row per line.
+    product costs a few rows per task instead of one row per line. The list
+    itself has one element per line, so a product with billions of lines
+    makes one very large row; ``product_partner_totals`` carries the same
+    information as (partner, lines) rows and is the form to use there.
     """
     pairs = records.groupBy("product_code", "country").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy("product_code").agg(
