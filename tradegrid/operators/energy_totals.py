@@ -82,12 +82,17 @@ def energy_minute_series(readings: DataFrame) -> DataFrame:
     Within a minute the total whose text has the largest seconds wins (none
     counts as 0), and among equal seconds the greatest text by code point.
     ``max_by`` keeps this a combinable aggregate, so it is reduced map-side.
+    Timestamps are read once per distinct text, after the first aggregate.
     """
-    totals = with_clock(energy_totals(readings))
+    totals = with_clock(energy_totals(readings), keep_unreadable=True)
     period = C.minute_label(F.col("_year"), F.col("_month"), F.col("_day"), F.col("_hour"), F.col("_min"))
     return (
-        totals.groupBy(period.alias("period"))
-        .agg(F.max_by(F.struct("consumption", "production"), F.struct("_seconds", "date_time")).alias("p"))
+        totals.groupBy(_dated(period).alias("period"))
+        .agg(
+            F.max_by(F.struct("consumption", "production"), F.struct("_seconds", "date_time")).alias("p"),
+            F.count("_minute").alias("_n"),
+        )
+        .where(F.col("_n") > 0)
         .select("period", F.col("p.consumption").alias("consumption"), F.col("p.production").alias("production"))
     )
 
