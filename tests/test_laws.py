@@ -173,3 +173,13 @@ def test_frequent_partners_scan_the_lines_once(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # The total comes from a scalar subquery that reuses the per-partner shuffle.
     assert "ReusedExchange" in plan
+
+
+def test_trade_job_pass_scans_once_and_shuffles_once(spark, sf001):
+    from tradegrid.plans import jobs as J
+
+    spark.catalog.clearCache()
+    plan = J.trade_keyed(QY.trade_lines(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Expand" in plan and "partial_sum" in plan
