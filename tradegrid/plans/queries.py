@@ -77,6 +77,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ trade lines
 
 def trade_record_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed record per valid trade line: line_id, month key, product, partner, quantity, value."""
     return T.trade_record_view(trade_lines(spark, tables_dir))
 
 
@@ -88,114 +89,142 @@ def trade_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, headers, valid and rejected lines, measure totals, arrival time."""
     return T.trade_file_audit(trade_lines(spark, tables_dir))
 
 
 def product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity and value per product code."""
     return TT.product_totals(records(spark, tables_dir))
 
 
 def product_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the partner of every line, repeats kept, sorted."""
     return TT.product_partners(records(spark, tables_dir))
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity and value per month key as written."""
     return TT.monthly_totals(records(spark, tables_dir))
 
 
 def partner_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners by number of lines, positions 1..n, ties by name."""
     return TT.partner_ranking(records(spark, tables_dir))
 
 
 def monthly_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, value and lines per calendar month ('4' and '04' merged)."""
     return TT.monthly_period_totals(records(spark, tables_dir))
 
 
 def product_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals and line counts per product and month key, per product and partner."""
     return TT.product_month_totals(records(spark, tables_dir))
 
 
 def product_partner_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals and line counts per product and month key, per product and partner."""
     return TT.product_partner_totals(records(spark, tables_dir))
 
 
 def partner_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, value, lines and distinct products per partner."""
     return TT.partner_totals(records(spark, tables_dir))
 
 
 def product_top_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three partners of each product with the highest value."""
     return TT.product_top_partners(records(spark, tables_dir))
 
 
 def distinct_partners_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct partner count and line count per product."""
     return TT.distinct_partners_per_product(records(spark, tables_dir))
 
 
 def partner_month_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each partner's value, lines and share of its calendar month's total value."""
     return TT.partner_month_shares(records(spark, tables_dir))
 
 
 def monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar-month totals with the change from the previous month (NULL after a gap)."""
     return TT.monthly_change(records(spark, tables_dir))
 
 
 def product_scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, volume and value with base-10 logarithms."""
     return TT.product_scatter_points(records(spark, tables_dir))
 
 
 def trade_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One control row: header, data, valid and rejected lines, totals, distinct keys."""
     return TT.trade_totals_reconciliation(trade_lines(spark, tables_dir))
 
 
 def partner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys written several ways (leading zeros, unpadded months, case and spaces)."""
     return Q.partner_name_variants(records(spark, tables_dir))
 
 
 def product_code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys written several ways (leading zeros, unpadded months, case and spaces)."""
     return Q.product_code_collisions(records(spark, tables_dir))
 
 
 def month_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys written several ways (leading zeros, unpadded months, case and spaces)."""
     return Q.month_key_collisions(records(spark, tables_dir))
 
 
 def repeated_trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid line texts seen more than once, with copies, files and first line_id."""
     return Q.repeated_trade_lines(records(spark, tables_dir))
 
 
 def late_trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, valid lines declaring a month older than the file's delivery month."""
     return Q.late_trade_lines(records(spark, tables_dir))
 
 
 def quantity_value_swap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and overall, evidence on whether fields 7 and 8 hold money and mass."""
     return Q.quantity_value_swap_check(records(spark, tables_dir))
 
 
 def approx_distinct_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct counts from HLL sketches."""
     return S.approx_distinct_partners(records(spark, tables_dir))
 
 
 def approx_distinct_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct counts from HLL sketches."""
     return S.approx_distinct_products_per_month(records(spark, tables_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and upper quantiles per month key / hour of day."""
     return S.approx_value_quantiles(records(spark, tables_dir))
 
 
 def approx_frequent_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners named on at least 5% of lines."""
     return S.approx_frequent_partners(records(spark, tables_dir))
 
 
 def volume_value_power_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power-law fit of value against volume over products (slope, intercept, r2)."""
     return M.volume_value_power_fit(records(spark, tables_dir))
 
 
 def product_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product with 3+ months, the linear monthly trend of value."""
     return M.product_value_trend(records(spark, tables_dir))
 
 
 def monthly_publish_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product totals left in the store after one trade run per file, in arrival order."""
     return J.monthly_publish_replay(trade_lines(spark, tables_dir))
 
 
@@ -232,6 +261,7 @@ def trade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------- energy lines
 
 def energy_reading_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed reading per valid meter line: line_id, timestamp text, consumption, production."""
     return E.energy_readings(energy_lines(spark, tables_dir))
 
 
@@ -243,30 +273,37 @@ def energy_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def energy_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, headers, valid and rejected lines, measure totals, arrival time."""
     return E.energy_file_audit(energy_lines(spark, tables_dir))
 
 
 def energy_hour_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption and production per clock hour, per day (with net balance), per zone and day."""
     return EN.energy_hour_totals(readings(spark, tables_dir))
 
 
 def energy_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption and production per clock hour, per day (with net balance), per zone and day."""
     return EN.energy_day_balance(readings(spark, tables_dir))
 
 
 def energy_zone_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption and production per clock hour, per day (with net balance), per zone and day."""
     return EN.energy_zone_day_totals(readings(spark, tables_dir))
 
 
 def energy_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One point per minute, the latest timestamp of the minute winning."""
     return EN.energy_minute_series(readings(spark, tables_dir))
 
 
 def approx_energy_hour_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and upper quantiles per month key / hour of day."""
     return S.approx_energy_hour_quantiles(readings(spark, tables_dir))
 
 
 def meter_consumption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's last 48 hours forecast from its earlier hours, with the actual values."""
     return M.meter_consumption_forecast(readings(spark, tables_dir))
 
 
@@ -281,44 +318,54 @@ def energy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- saved text results
 
 def scan_part_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of one saved result folder, in order, numbered."""
     return SV.scan_part_files(saved_lines(spark, tables_dir, SAVED_MONTHLY))
 
 
 def read_measure_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A saved ``(k,(a,b))`` or ``(k,[A, B])`` folder as typed rows."""
     return SV.read_measure_tuples(saved_lines(spark, tables_dir, SAVED_PRODUCTS), skip_short=True)
 
 
 def read_partner_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A saved ``(k,(a,b))`` or ``(k,[A, B])`` folder as typed rows."""
     return SV.read_partner_tuples(saved_lines(spark, tables_dir, SAVED_PARTNERS))
 
 
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One point per calendar month from a saved monthly folder, later lines winning."""
     return R.monthly_series(saved_lines(spark, tables_dir, SAVED_MONTHLY))
 
 
 def partner_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data behind the four charts, from saved folders."""
     return R.partner_ranking_report(saved_lines(spark, tables_dir, SAVED_PARTNERS))
 
 
 def monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data behind the four charts, from saved folders."""
     return R.monthly_trend_report(saved_lines(spark, tables_dir, SAVED_MONTHLY))
 
 
 def energy_minute_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data behind the four charts, from saved folders."""
     return R.energy_minute_report(saved_lines(spark, tables_dir, SAVED_ENERGY))
 
 
 def volume_value_scatter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data behind the four charts, from saved folders."""
     return R.volume_value_scatter_report(saved_lines(spark, tables_dir, SAVED_PRODUCTS))
 
 
 # ------------------------------------------------- key-value and documents
 
 def kv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and value of one named hash."""
     return K.kv_scan(kv_table(spark, tables_dir), K.PRODUCT_PARTNERS)
 
 
 def kv_entry_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packed entries the migration cannot unpack."""
     return K.kv_entry_quarantine(kv_table(spark, tables_dir))
 
 
@@ -338,18 +385,22 @@ def _migrate_one(spark: SparkSession, tables_dir: str, collection: str, columns:
 
 
 def migrate_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents made from the key-value table and appended to the collections."""
     return _migrate_one(spark, tables_dir, K.PRODUCT_TOTALS, ["productCode", "quantity", "value"])
 
 
 def migrate_product_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents made from the key-value table and appended to the collections."""
     return _migrate_one(spark, tables_dir, K.PRODUCT_PARTNERS, ["productCode", "partners"])
 
 
 def migrate_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents made from the key-value table and appended to the collections."""
     return _migrate_one(spark, tables_dir, K.MONTHLY_TOTALS, ["date", "quantity", "value"])
 
 
 def migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents made from the key-value table and appended to the collections."""
     store = storage.work_folder(spark, "migration")
     return J.migration_job(spark, kv_table(spark, tables_dir), documents(spark, tables_dir), store, uuid.uuid4().hex)
 
