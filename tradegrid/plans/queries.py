@@ -82,14 +82,14 @@ def trade_record_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected trade lines, written as their own table and read back."""
+    """Rejected trade lines with their first reason, written as their own table and read back."""
     out = storage.work_folder(spark, "trade_line_quarantine")
     T.trade_line_quarantine(trade_lines(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def trade_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivered file: lines, headers, valid and rejected lines, measure totals, arrival time."""
+    """Per delivered trade file: lines, headers, valid and rejected lines, totals and arrival time."""
     return T.trade_file_audit(trade_lines(spark, tables_dir))
 
 
@@ -119,12 +119,12 @@ def monthly_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals and line counts per product and month key, per product and partner."""
+    """Quantity, value and lines per product and month key."""
     return TT.product_month_totals(records(spark, tables_dir))
 
 
 def product_partner_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals and line counts per product and month key, per product and partner."""
+    """Quantity, value and lines per product and partner."""
     return TT.product_partner_totals(records(spark, tables_dir))
 
 
@@ -164,17 +164,17 @@ def trade_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def partner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys written several ways (leading zeros, unpadded months, case and spaces)."""
+    """Partner names that differ only by ASCII case or outer spaces."""
     return Q.partner_name_variants(records(spark, tables_dir))
 
 
 def product_code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys written several ways (leading zeros, unpadded months, case and spaces)."""
+    """Product codes written several ways that differ only by leading zeros."""
     return Q.product_code_collisions(records(spark, tables_dir))
 
 
 def month_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys written several ways (leading zeros, unpadded months, case and spaces)."""
+    """Month keys written several ways that name one calendar month."""
     return Q.month_key_collisions(records(spark, tables_dir))
 
 
@@ -194,17 +194,17 @@ def quantity_value_swap_check(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct counts from HLL sketches."""
+    """Estimated distinct partners per product, from HLL sketches."""
     return S.approx_distinct_partners(records(spark, tables_dir))
 
 
 def approx_distinct_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct counts from HLL sketches."""
+    """Estimated distinct products per month key, from HLL sketches."""
     return S.approx_distinct_products_per_month(records(spark, tables_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median and upper quantiles per month key / hour of day."""
+    """Lines and approximate median and 90th percentile of line value per month key."""
     return S.approx_value_quantiles(records(spark, tables_dir))
 
 
@@ -266,29 +266,29 @@ def energy_reading_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def energy_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected meter lines, written as their own table and read back."""
+    """Rejected meter lines with their first reason, written as their own table and read back."""
     out = storage.work_folder(spark, "energy_line_quarantine")
     E.energy_line_quarantine(energy_lines(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def energy_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivered file: lines, headers, valid and rejected lines, measure totals, arrival time."""
+    """Per delivered meter file: lines, headers, valid and rejected lines, totals and arrival time."""
     return E.energy_file_audit(energy_lines(spark, tables_dir))
 
 
 def energy_hour_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consumption and production per clock hour, per day (with net balance), per zone and day."""
+    """Consumption, production and readings per clock hour."""
     return EN.energy_hour_totals(readings(spark, tables_dir))
 
 
 def energy_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consumption and production per clock hour, per day (with net balance), per zone and day."""
+    """Consumption, production, net balance and readings per day."""
     return EN.energy_day_balance(readings(spark, tables_dir))
 
 
 def energy_zone_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consumption and production per clock hour, per day (with net balance), per zone and day."""
+    """Consumption, production, net balance and readings per grid zone and day."""
     return EN.energy_zone_day_totals(readings(spark, tables_dir))
 
 
@@ -298,7 +298,7 @@ def energy_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_energy_hour_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median and upper quantiles per month key / hour of day."""
+    """Readings and approximate median and 95th percentile of consumption per hour of day."""
     return S.approx_energy_hour_quantiles(readings(spark, tables_dir))
 
 
@@ -323,12 +323,12 @@ def scan_part_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_measure_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A saved ``(k,(a,b))`` or ``(k,[A, B])`` folder as typed rows."""
+    """The saved product totals folder as typed (key, a, b) rows; short lines skipped."""
     return SV.read_measure_tuples(saved_lines(spark, tables_dir, SAVED_PRODUCTS), skip_short=True)
 
 
 def read_partner_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A saved ``(k,(a,b))`` or ``(k,[A, B])`` folder as typed rows."""
+    """The saved partner folder as product rows with partner arrays."""
     return SV.read_partner_tuples(saved_lines(spark, tables_dir, SAVED_PARTNERS))
 
 
@@ -338,22 +338,22 @@ def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partner_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The data behind the four charts, from saved folders."""
+    """Partners of the saved partner folder ranked by occurrences, the bar chart's data."""
     return R.partner_ranking_report(saved_lines(spark, tables_dir, SAVED_PARTNERS))
 
 
 def monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The data behind the four charts, from saved folders."""
+    """The saved monthly folder as two chronological series, the trend chart's data."""
     return R.monthly_trend_report(saved_lines(spark, tables_dir, SAVED_MONTHLY))
 
 
 def energy_minute_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The data behind the four charts, from saved folders."""
+    """The saved energy folder as two per-minute series, the consumption and production chart's data."""
     return R.energy_minute_report(saved_lines(spark, tables_dir, SAVED_ENERGY))
 
 
 def volume_value_scatter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The data behind the four charts, from saved folders."""
+    """The saved product folder as volume-value points on log axes, the scatter chart's data."""
     return R.volume_value_scatter_report(saved_lines(spark, tables_dir, SAVED_PRODUCTS))
 
 
@@ -385,17 +385,17 @@ def _migrate_one(spark: SparkSession, tables_dir: str, collection: str, columns:
 
 
 def migrate_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents made from the key-value table and appended to the collections."""
+    """Product total documents made from the key-value table and appended to their collection."""
     return _migrate_one(spark, tables_dir, K.PRODUCT_TOTALS, ["productCode", "quantity", "value"])
 
 
 def migrate_product_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents made from the key-value table and appended to the collections."""
+    """Partner list documents made from the key-value table and appended to their collection."""
     return _migrate_one(spark, tables_dir, K.PRODUCT_PARTNERS, ["productCode", "partners"])
 
 
 def migrate_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents made from the key-value table and appended to the collections."""
+    """Monthly total documents made from the key-value table and appended to their collection."""
     return _migrate_one(spark, tables_dir, K.MONTHLY_TOTALS, ["date", "quantity", "value"])
 
 
