@@ -333,20 +333,37 @@ def kv_restore_monthly(kv: DataFrame, saved_monthly_lines: DataFrame) -> DataFra
 MIGRATION_ORDER = (PRODUCT_RESULT, PARTNER_RESULT, MONTHLY_RESULT)
 
 
-def migration_documents(kv: DataFrame, collection: str, run_id: str) -> DataFrame:
-    """The new documents of one collection, each with a doc_id fixed by (run, collection, field).
-
-    The id is the first 24 hex digits of a SHA-256, so a restart of the
-    same run computes the same ids and can skip documents already appended.
+def migration_rows(kv: DataFrame, run_id: str) -> DataFrame:
+    """Every entry of the three trade hashes, unpacked once: a document or a reject.
+
+    Columns: the document layout (``doc_id``, ``collection``, ``productCode``,
+    ``date``, ``quantity``, ``value``, ``partners``) and ``field``,
+    ``raw_value`` and ``reason`` (NULL for entries that make a document).
+    The doc_id is the first 24 hex digits of a SHA-256 of (run, collection,
+    field), so a restart of the same run computes the same ids and can skip
+    documents already appended. Partner lists always unpack.
     """
-    if collection == PRODUCT_RESULT:
-        docs, key = K.product_total_documents(kv), "productCode"
-    elif collection == PARTNER_RESULT:
-        docs, key = K.product_partner_documents(kv), "productCode"
-    else:
-        docs, key = K.monthly_total_documents(kv), "date"
-    doc_id = F.substring(F.sha2(F.concat_ws("\u0001", F.lit(run_id), F.lit(collection), F.col(key)), 256), 1, 24)
-    return K.as_documents(docs, collection).withColumn("doc_id", doc_id)
+    ns, t = F.col("namespace"), F.col("_t")
+    measures = ns != PARTNER_RESULT
+    numbers = C.is_decimal(F.get(t, 0)) & C.is_decimal(F.get(t, 1))
+    reason = F.when(measures & (F.size(t) < 2), F.lit("short")).when(measures & ~numbers, F.lit("bad_number"))
+    doc_id = F.substring(F.sha2(F.concat_ws("\u0001", F.lit(run_id), ns, F.col("field")), 256), 1, 24)
+    return (
+        kv.where(ns.isin(*MIGRATION_ORDER))
+        .select("namespace", "field", F.col("value").alias("raw_value"), K.unpack_partners("value").alias("_t"))
+        .select(
+            doc_id.alias("doc_id"),
+            ns.alias("collection"),
+            F.when(ns != MONTHLY_RESULT, F.col("field")).alias("productCode"),
+            F.when(ns == MONTHLY_RESULT, F.col("field")).alias("date"),
+            F.when(measures, C.parse_measure(F.get(t, 0))).alias("quantity"),
+            F.when(measures, C.parse_measure(F.get(t, 1))).alias("value"),
+            F.when(~measures, t).alias("partners"),
+            "field",
+            "raw_value",
+            reason.alias("reason"),
+        )
+    )
 
 
 def read_appended(spark: SparkSession, store: str, collection: str, run_id: str | None = None) -> DataFrame:
@@ -381,17 +398,23 @@ def migration_job(
     themselves: a restart with the same ``run_id`` reads only its own run's
     folder and appends the ids not yet there, so a stop after any number of
     documents leaves no duplicate and a second restart adds nothing, and
-    the check does not grow with the collection. Returns every document
-    after the run.
+    the check does not grow with the collection. The key-value table is
+    read once: its three hashes are unpacked into documents and rejects,
+    checkpointed, and each collection appended from that table in order.
+    Returns every document after the run.
     """
+    storage.checkpoint_root(spark)
+    rows = migration_rows(kv, run_id).checkpoint()
+    docs = rows.where(F.col("reason").isNull()).select(*[f.name for f in K.DOC_SCHEMA.fields])
     for collection in collections:
-        new = migration_documents(kv, collection, run_id)
+        new = docs.where(F.col("collection") == collection)
         present = read_appended(spark, store, collection, run_id).select("doc_id")
-        missing = new.join(present, "doc_id", "left_anti").select(*[f.name for f in K.DOC_SCHEMA.fields])
+        missing = new.join(present, "doc_id", "left_anti")
         sinks.append_documents(missing, f"{store.rstrip('/')}/{collection}/run_id={run_id}")
-    quarantine = f"{store.rstrip('/')}/_quarantine/{run_id}"
-    if not storage.exists(spark, quarantine):
-        K.kv_entry_quarantine(kv).write.parquet(quarantine)
+    rejects = rows.where(F.col("reason").isNotNull()).select(
+        F.col("collection").alias("namespace"), "field", F.col("raw_value").alias("value"), "reason"
+    )
+    sinks.write_parquet_folder(rejects, f"{store.rstrip('/')}/_quarantine/{run_id}", resume=True)
     appended = [read_appended(spark, store, c) for c in MIGRATION_ORDER]
     out = existing_docs.select(*[f.name for f in K.DOC_SCHEMA.fields])
     for a in appended:
