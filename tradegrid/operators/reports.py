@@ -16,6 +16,7 @@ from tradegrid.functions import columns as C
 from tradegrid.operators.trade_totals import rank_by_frequency
 from tradegrid.sources.saved import read_keyed_pairs, read_measure_tuples, read_partner_tuples
 
+# Series names of the monthly trend chart and of the energy chart.
 QUANTITY_SERIES = ("Total Quantity", "Total Value")
 ENERGY_SERIES = ("Total Consumption", "Total Production")
 

@@ -28,6 +28,7 @@ from tradegrid.sources import energy as E
 from tradegrid.sources import kv as K
 from tradegrid.sources import trade as T
 
+# Name of the energy result folder; the trade results are named in sources.kv.
 ENERGY_RESULT = "totalConsumptionAndProduction"
 PRODUCT_RESULT = K.PRODUCT_TOTALS
 PARTNER_RESULT = K.PRODUCT_PARTNERS

@@ -32,6 +32,7 @@ from tradegrid.sources import saved as SV
 from tradegrid.sources import trade as T
 from tradegrid.sources.lines import read_line_table
 
+# Folders of the saved text results in the saved-lines table.
 SAVED_PRODUCTS = "output/totalTradeVolumeAndValue"
 SAVED_PARTNERS = "output/mainTradePartners"
 SAVED_MONTHLY = "output/monthlyTradeTrends"

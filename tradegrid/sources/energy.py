@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tradegrid.functions import columns as C
 from tradegrid.sources.trade import file_audit, reject_reason
 
+# Layout of a delivered meter line: header prefix, separator, minimum
+# field count and the 0-based positions of the fields that are read.
 HEADER_PREFIX = "DateTime"
 SEPARATOR = ","
 MIN_FIELDS = 3

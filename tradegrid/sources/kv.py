@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tradegrid.functions import columns as C
 
+# Names of the three trade results: hash names, collection names and result folder names.
 PRODUCT_TOTALS = "totalTradeVolumeAndValue"
 PRODUCT_PARTNERS = "mainTradePartners"
 MONTHLY_TOTALS = "monthlyTradeTrends"

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
 
+# Layout of a delivered trade line: header prefix, separator, minimum
+# field count and the 0-based positions of the two measures.
 HEADER_PREFIX = "column_1"
 SEPARATOR = ";"
 MIN_FIELDS = 9
