@@ -102,25 +102,20 @@ def meter_consumption_forecast(readings: DataFrame) -> DataFrame:
     train = ranked.where(F.col("_rank") > HOLD_OUT_HOURS)
     test = ranked.where(F.col("_rank") <= HOLD_OUT_HOURS)
 
-    cut = train.groupBy("meter").agg(F.max("ts").alias("_last"))
-    recent = train.join(cut, "meter").where(
-        F.col("ts") > F.col("_last") - F.expr(f"INTERVAL {PROFILE_WEEKS * 7} DAYS")
+    # The last training hour per meter, over rows already partitioned by meter.
+    last = F.max("ts").over(by_meter)
+    train = train.withColumn("_last", last)
+    recent = F.col("ts") > F.col("_last") - F.expr(f"INTERVAL {PROFILE_WEEKS * 7} DAYS")
+    last_week = F.col("ts") > F.col("_last") - F.expr("INTERVAL 7 DAYS")
+    by_hod = train.groupBy("meter", "hod").agg(
+        F.avg(F.when(recent, F.col("actual"))).alias("_profile"),
+        F.avg("actual").alias("_fallback"),
     )
-    profile = recent.groupBy("meter", "hod").agg(F.avg("actual").alias("_profile"))
-    fallback = train.groupBy("meter", "hod").agg(F.avg("actual").alias("_fallback"))
-    overall = train.groupBy("meter").agg(F.avg("actual").alias("_overall"))
-    level = recent.groupBy("meter").agg(
-        (
-            F.avg(F.when(F.col("ts") > F.col("_last") - F.expr("INTERVAL 7 DAYS"), F.col("actual")))
-            / F.avg("actual")
-        ).alias("_level")
-    )
-    scored = (
-        test.join(profile, ["meter", "hod"], "left")
-        .join(fallback, ["meter", "hod"], "left")
-        .join(level, "meter", "left")
-        .join(overall, "meter", "left")
+    per_meter = train.groupBy("meter").agg(
+        (F.avg(F.when(last_week, F.col("actual"))) / F.avg(F.when(recent, F.col("actual")))).alias("_level"),
+        F.avg("actual").alias("_overall"),
     )
+    scored = test.join(by_hod, ["meter", "hod"], "left").join(per_meter, "meter", "left")
     base = F.coalesce(F.col("_profile"), F.col("_fallback"), F.col("_overall"))
     predicted = base * F.coalesce(F.col("_level"), F.lit(1.0))
     return scored.select(
