@@ -49,12 +49,14 @@ def main(argv: list[str] | None = None) -> int:
     t.add_argument("--resume", action="store_true")
 
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tradegrid {args.command}").getOrCreate()
+    fn = None
     if args.command == "query":
         aliases = {"trade_records": "trade_record_rows", "energy_readings": "energy_reading_rows"}
         fn = getattr(queries, aliases.get(args.name, args.name), None)
-        if fn is None or args.name.startswith("_"):
+        if fn is None or args.name.startswith("_") or not callable(fn):
             parser.error(f"unknown query: {args.name}")
+    spark = SparkSession.builder.appName(f"tradegrid {args.command}").getOrCreate()
+    if fn is not None:
         fn(spark, args.tables_dir).write.mode("errorifexists").parquet(args.out)
     elif args.command == "energy-job":
         jobs.energy_job(spark, read_text_lines(spark, args.input), args.out, args.quarantine, args.run_id, args.resume)
