@@ -319,3 +319,10 @@ def test_small_building_blocks(spark):
     assert [(r.period, r.series) for r in ordered] == [
         ("2023-03", "Total Quantity"), ("2023-03", "Total Value"), ("2023-04", "Total Quantity"), ("2023-04", "Total Value")
     ]
+
+
+def test_kv_scan_unknown_or_differently_cased_namespace_is_empty(spark):
+    kv = spark.createDataFrame([("mainTradePartners", "a", "DE")], "namespace string, field string, value string")
+    assert [tuple(r) for r in K.kv_scan(kv, "mainTradePartners").collect()] == [("a", "DE")]
+    assert K.kv_scan(kv, "maintradepartners").count() == 0
+    assert K.kv_scan(kv, "noSuchHash").count() == 0
