@@ -246,3 +246,18 @@ def test_migration_job_is_old_documents_plus_new(spark, sf001):
         for r in QY.migration_job(spark, sf001).collect()
     ]
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_job_quarantines_equal_the_quarantine_statements(spark, sf001, tmp_path):
+    from tests.conftest import rows_of, sql_rows
+    from tradegrid.plans import jobs as J
+    from tradegrid.sources import energy as E
+    from tradegrid.sources import trade as T
+
+    J.trade_job(spark, QY.trade_lines(spark, sf001), QY.kv_table(spark, sf001), str(tmp_path / "out"),
+                str(tmp_path / "kv"), quarantine_folder=str(tmp_path / "tq"))
+    got = spark.read.parquet(str(tmp_path / "tq"))
+    assert rows_of(got) == sql_rows(sf001, T.TRADE_LINE_QUARANTINE_SQL, got.columns)
+    J.energy_job(spark, QY.energy_lines(spark, sf001), str(tmp_path / "e" / "totals"), quarantine_folder=str(tmp_path / "eq"))
+    got = spark.read.parquet(str(tmp_path / "eq"))
+    assert rows_of(got) == sql_rows(sf001, E.ENERGY_LINE_QUARANTINE_SQL, got.columns)
