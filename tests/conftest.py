@@ -11,6 +11,10 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Python workers import the library from the same folder as the tests.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(x for x in (ROOT, os.environ.get("PYTHONPATH")) if x)
+
 TABLES = ("trade_lines", "energy_lines", "kv_entries", "saved_results", "result_docs")
 
 

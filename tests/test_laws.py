@@ -48,11 +48,12 @@ def test_positions_have_no_gaps(recs):
     assert sorted(pos) == list(range(1, len(pos) + 1))
 
 
-def test_range_positions_match_a_single_window(spark):
+def test_positions_match_a_single_window(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 50), f"k{i:05d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "freq long, name string").repartition(7)
-    ranged = with_positions(df, [-F.col("freq"), F.col("name")], single_task_limit=100, rows_per_range=250)
+    ranged = with_positions(df, [-F.col("freq"), F.col("name")])
+    assert dict(ranged.dtypes)["position"] == "bigint"
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     got = [(r.freq, r.name) for r in ranged.orderBy("position").collect()]
     assert got == want
@@ -61,7 +62,8 @@ def test_range_positions_match_a_single_window(spark):
 
 def test_prefix_max_matches_brute_force(spark):
     rnd = random.Random(5)
-    ids = rnd.sample(range(100000), 2000)
+    # Sparse ids beyond 2**53, which doubles can't tell apart.
+    ids = [rnd.randrange(1 << 62) for _ in range(1500)] + list(range(1 << 61, (1 << 61) + 500))
     rows = [(i, rnd.randint(0, 1000)) for i in ids]
     df = spark.createDataFrame(rows, "id long, v long").repartition(5)
     got = {r.id: r._before for r in prefix_max_before(df, "id", "v", carry=17, rows_per_range=150).collect()}

@@ -1,21 +1,8 @@
-"""Global row positions in a total order, computed in parallel.
+"""Global row positions and running maxima in a total order, computed in parallel.
 
-``row_number()`` over a window with no partition key moves every row into a
-single task. That is fine for a few hundred thousand rows and wrong for an
-unbounded result. ``with_positions`` keeps the simple window below a size
-bound and otherwise cuts the key space into ranges:
-
-1. sample the order key and pick range boundaries (the sample is bounded by
-   the number of ranges, not by the data);
-2. give each row the index of its range, a pure function of the row, so a
-   recomputed partition lands in the same range;
-3. count rows per range (one small aggregate) and turn the counts into
-   starting offsets;
-4. number rows inside each range with a window partitioned by the range.
-
-Ranges hold about ``rows_per_range`` rows; a single key value can still be
-a hot range, but the order key given here is always unique, so a range can
-be split at any key.
+A window without a partition key moves every row into one task. Both functions
+here cut the rows into ranges of the order instead, carry one small total per
+range, and finish inside each range.
 """
 
 from __future__ import annotations
@@ -25,51 +12,43 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SINGLE_TASK_LIMIT = 2_000_000
+from tradegrid.plans.storage import checkpoint_root
+
 DEFAULT_ROWS_PER_RANGE = 1_000_000
 
 
-def with_positions(
-    df: DataFrame,
-    order: list[Column],
-    name: str = "position",
-    single_task_limit: int = DEFAULT_SINGLE_TASK_LIMIT,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` (ascending columns forming a unique key).
+def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add the BIGINT ``name`` = 1..n following ``order`` (ascending columns forming a unique key).
 
     Descending order is expressed by the caller, for example by negating a
-    number. The input is first checkpointed into the shared checkpoint
-    folder, so the count, the sample and the numbering all read it once
-    computed instead of recomputing its lineage.
+    number. Rows are range-partitioned and sorted by the key and then
+    checkpointed, which fixes each row's partition and its place in it. The
+    place plus the rows of all earlier partitions is the position. Only one
+    count per partition is brought together for that.
     """
-    from tradegrid.plans.storage import checkpoint_root
-
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    n = df.count()
-    if n <= single_task_limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-
-    ranges = max(2, math.ceil(n / rows_per_range))
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    fraction = min(1.0, 50.0 * ranges / n)
-    sample = [r[0] for r in df.select(key.alias("k")).sample(False, fraction, seed=7).collect()]
-    sample.sort(key=lambda r: tuple((v is not None, v) for v in r))
-    step = max(1, len(sample) // ranges)
-    bounds = sample[step::step][: ranges - 1]
-    bound_col = F.array(*[F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)]) for b in bounds])
-    keyed = df.withColumn("_key", key).withColumn(
-        "_range", F.size(F.filter(bound_col, lambda b: b <= F.col("_key")))
+    keys = [c.alias(f"_k{i}") for i, c in enumerate(order)]
+    names = [f"_k{i}" for i in range(len(order))]
+    placed = (
+        df.select("*", *keys)
+        .repartitionByRange(*names)
+        .sortWithinPartitions(*names)
+        .drop(*names)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    # monotonically_increasing_id holds the partition in its upper bits and the row's place in the lower 33.
+    part = F.shiftright("_place", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("_part", F.coalesce(earlier, F.lit(0)).alias("_start"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        placed.withColumn("_part", part)
+        .join(starts, "_part")
+        .withColumn(name, F.col("_start") + place + 1)
+        .drop("_part", "_place", "_start")
     )
-    counts = dict(keyed.groupBy("_range").count().collect())
-    offsets, total = [], 0
-    for r in range(len(bounds) + 1):
-        offsets.append(total)
-        total += counts.get(r, 0)
-    offset_col = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
-    within = F.row_number().over(Window.partitionBy("_range").orderBy("_key"))
-    return keyed.withColumn(name, (offset_col + within).cast("int")).drop("_key", "_range")
 
 
 def prefix_max_before(
@@ -87,7 +66,8 @@ def prefix_max_before(
         return df.withColumn("_before", F.lit(carry).cast(df.schema[value].dataType))
     ranges = max(1, math.ceil(stats["n"] / rows_per_range))
     width = (stats["hi"] - stats["lo"]) // ranges + 1
-    keyed = df.withColumn("_range", ((F.col(order) - F.lit(stats["lo"])) / F.lit(width)).cast("long"))
+    # Whole-number division: doubles would misplace ids beyond 2**53.
+    keyed = df.withColumn("_range", F.expr(f"(CAST({order} AS BIGINT) - {stats['lo']}L) DIV {width}L"))
     maxima = dict(keyed.groupBy("_range").agg(F.max(value).alias("m")).collect())
     starts, running = [], carry
     for r in range(ranges):

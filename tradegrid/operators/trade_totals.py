@@ -99,7 +99,9 @@ def partner_frequency(records: DataFrame) -> DataFrame:
 
 def rank_by_frequency(freq: DataFrame) -> DataFrame:
     """Positions 1..n by frequency, highest first, ties by partner code point."""
-    return with_positions(freq, [-F.col("frequency"), F.col("partner")]).select("partner", "frequency", "position")
+    return with_positions(freq, [-F.col("frequency"), F.col("partner")]).select(
+        "partner", "frequency", F.col("position").cast("int").alias("position")
+    )
 
 
 def partner_ranking(records: DataFrame) -> DataFrame:
