@@ -36,6 +36,8 @@ BATCH_BYTES = 8 << 20
 SLOT_WORDS = 500_000
 #: Baum-Welch sees texts in pieces of so many tokens.
 PIECE = 64
+#: Pieces handled at once, which bounds a task's memory.
+PIECES = 8192
 SMOOTHING = 0.1
 
 
@@ -99,6 +101,11 @@ def pieces_for_training(row: dict) -> np.ndarray:
 
 def expected_counts(pieces: np.ndarray, model: Parameters) -> Parameters:
     """Baum-Welch sums over pieces: how often states start, follow each other and emit each class."""
+    parts = [_expected_counts(pieces[i : i + PIECES], model) for i in range(0, max(1, len(pieces)), PIECES)]
+    return Parameters(*map(sum, zip(*parts)))
+
+
+def _expected_counts(pieces: np.ndarray, model: Parameters) -> Parameters:
     start, step, emit = (x.astype(np.float32) for x in model)
     states = len(start)
     # Places after the end of a piece emit the same in every state.

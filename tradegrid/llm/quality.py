@@ -34,8 +34,11 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed.astype(np.int64), np.concatenate((words.texts, words.texts[1:][pair]))
 
 
-def learn(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 2, rate: float = 0.3, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
-    """Weights (the last one is the intercept) from (columns, values) of each text, by FTRL-proximal updates."""
+def learn(texts: list[bytes], labels: np.ndarray, epochs: int = 2, rate: float = 0.3, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
+    """Weights (the last one is the intercept) by FTRL-proximal updates.
+
+    Each text is packed as its columns and then their counts, both 32-bit.
+    """
     z, n = np.zeros(COLUMNS + 1), np.zeros(COLUMNS + 1)
 
     def weights(at):
@@ -43,7 +46,9 @@ def learn(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs
         return np.where(np.abs(own) <= l1, 0.0, (np.sign(own) * l1 - own) / ((1.0 + np.sqrt(n[at])) / rate + l2))
 
     for _ in range(epochs):
-        for (at, values), label in zip(texts, labels):
+        for packed, label in zip(texts, labels):
+            at, counts = np.frombuffer(packed, np.int32).reshape(2, -1)
+            at, values = np.append(at, COLUMNS), np.append(counts / np.sqrt(max(1, counts.sum())), 1.0)
             own = weights(at)
             error = 1.0 / (1.0 + np.exp(-np.clip(own @ values, -35, 35))) - label
             gradient = error * values
@@ -80,10 +85,7 @@ def train_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.nda
         texts, labels = [], []
         for batch in batches:
             labels += batch.column("label").to_pylist()
-            for packed in batch.column("features").to_pylist():
-                at, counts = np.frombuffer(packed, np.int32).reshape(2, -1)
-                values = np.append(counts / np.sqrt(max(1, counts.sum())), 1.0)
-                texts.append((np.append(at, COLUMNS), values))
+            texts += batch.column("features").to_pylist()
         weights = learn(texts, np.array(labels)).astype(np.float32)
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(weights[used])], ["at", "weight"])
