@@ -50,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     fn = None
+    if getattr(args, "resume", False) and not args.run_id:
+        parser.error("--resume needs the --run-id of the stopped run")
     if args.command == "query":
         aliases = {"trade_records": "trade_record_rows", "energy_readings": "energy_reading_rows"}
         fn = getattr(queries, aliases.get(args.name, args.name), None)

@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number as the delivered files write it: optional sign, digits
-# with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# with an optional fraction (or a bare fraction), optional exponent. '$' would
+# also match before a final line break, so the end is '\z'.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Outer white space as the JVM's String.trim sees it: U+0000 to U+0020.
 EDGE_WHITESPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -39,7 +40,7 @@ def line_pattern(header: str, sep: str, min_fields: int, number_fields: tuple[in
     """
     s = re.escape(sep)
     field = f"[^{s}]*"
-    number = DECIMAL_PATTERN[1:-1]
+    number = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
     out = f"^(?!{re.escape(header)})"
     at = None
     for idx in sorted(set(number_fields)):

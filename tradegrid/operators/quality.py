@@ -118,14 +118,15 @@ def dedupe_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def quantity_value_swap_check(records: DataFrame) -> DataFrame:
+def quantity_value_swap_check(records: DataFrame, times: int = 10, least_lines: int = 20) -> DataFrame:
     """Evidence on whether fields 7 and 8 hold money and mass rather than quantity and value.
 
     Money is almost never zero on a customs line while a mass or count
     often is (goods declared in other units). Per product and overall
     ('*'): lines, zero lines in each field, totals and the ratio of field 7
-    to field 8. ``verdict`` is 'swapped' when field 8 is zero on some lines
-    and field 7 on none, 'as_labelled' for the opposite, else 'unclear'.
+    to field 8. ``verdict`` is 'swapped' when field 8 is zero at least
+    ``times`` as often as field 7, 'as_labelled' for the opposite, and
+    'unclear' otherwise or with fewer than ``least_lines`` lines.
     """
     per_product = records.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -143,6 +144,7 @@ def quantity_value_swap_check(records: DataFrame) -> DataFrame:
         F.sum("field8_total").alias("field8_total"),
     )
     both = per_product.unionByName(overall)
+    enough, zero7, zero8 = F.col("lines") >= least_lines, F.col("zero_field7_lines"), F.col("zero_field8_lines")
     return both.select(
         "product_code",
         "lines",
@@ -151,8 +153,8 @@ def quantity_value_swap_check(records: DataFrame) -> DataFrame:
         "field7_total",
         "field8_total",
         F.when(F.col("field8_total") != 0, F.col("field7_total") / F.col("field8_total")).alias("field7_per_field8"),
-        F.when((F.col("zero_field8_lines") > 0) & (F.col("zero_field7_lines") == 0), F.lit("swapped"))
-        .when((F.col("zero_field7_lines") > 0) & (F.col("zero_field8_lines") == 0), F.lit("as_labelled"))
+        F.when(enough & (zero8 > 0) & (zero8 >= times * zero7), F.lit("swapped"))
+        .when(enough & (zero7 > 0) & (zero7 >= times * zero8), F.lit("as_labelled"))
         .otherwise(F.lit("unclear"))
         .alias("verdict"),
     )

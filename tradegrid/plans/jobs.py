@@ -239,8 +239,8 @@ def trade_job(
     Writes ``<out_root>/totalTradeVolumeAndValue`` ('(code,(q,v))'),
     ``<out_root>/mainTradePartners`` ('(code,[A, B, A])') and
     ``<out_root>/monthlyTradeTrends`` ('(yyyy-M,(q,v))'), then publishes the
-    three namespaces over ``previous_kv`` in one committed version under
-    ``kv_root``. A fresh run writes nothing if any result folder exists. A
+    three namespaces in one committed version under ``kv_root``, over its
+    latest version or, in an empty store, over ``previous_kv``. A fresh run writes nothing if any result folder exists. A
     resumed run (same ``run_id``) keeps what the stopped attempt finished,
     replaces partial folders and publishes only if this run has not.
     Returns the published key-value table.
@@ -251,8 +251,7 @@ def trade_job(
         existing = [f for f in (*folders.values(), quarantine_folder) if f and storage.exists(spark, f)]
         if existing:
             raise FileExistsError(f"result folders exist: {existing}")
-    published = sinks.latest_version(spark, kv_root)
-    done_publish = published is not None and published[1].endswith(f"-{run_id}")
+    done_publish = run_id in sinks.version_tags(spark, kv_root)
     todo = {n: f for n, f in folders.items() if not _finished_by_run(spark, f, run_id, resume)}
     quarantine_due = bool(quarantine_folder) and not storage.is_finished(spark, quarantine_folder)
     if todo or not done_publish or quarantine_due:
@@ -269,8 +268,7 @@ def trade_job(
         if quarantine_folder:
             sinks.write_parquet_folder(trade_rejects(keyed), quarantine_folder, resume)
         if not done_publish:
-            new_kv = sinks.kv_upsert(previous_kv, kv_entries_of(results))
-            sinks.write_version(new_kv, kv_root, "parquet", partition_by="namespace", tag=run_id)
+            sinks.publish_entries(kv_entries_of(results), previous_kv, kv_root, run_id)
     return sinks.read_kv_version(spark, kv_root)
 
 
