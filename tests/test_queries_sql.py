@@ -61,6 +61,10 @@ CASES = [
     (QY.energy_zone_day_totals, EN.ENERGY_ZONE_DAY_TOTALS_SQL),
     (QY.late_trade_lines, Q.LATE_TRADE_LINES_SQL),
     (QY.partner_month_shares, TT.PARTNER_MONTH_SHARES_SQL),
+    (QY.partner_trade_balance, TT.PARTNER_TRADE_BALANCE_SQL),
+    (QY.trade_resend_correction, TT.TRADE_RESEND_CORRECTION_SQL),
+    (QY.energy_meter_gaps, EN.ENERGY_METER_GAPS_SQL),
+    (QY.energy_late_readings, EN.ENERGY_LATE_READINGS_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ ones. No time zone is applied anywhere: labels are built from the parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
@@ -76,6 +76,59 @@ def energy_zone_day_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def energy_meter_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of clock hours without a reading between a meter's first and last one.
+
+    Readings without a real date and time are left out, so an hour that has
+    only such readings is missing. Every day has 24 hours. A meter's window
+    holds one row per hour, however many readings it sent.
+    """
+    real = F.col("_minute").isNotNull() & (F.col("_seconds") < 60)
+    number = F.when(real, F.unix_date(F.make_date("_year", "_month", "_day")) * 24 + F.col("_hour"))
+    hours = (
+        with_clock(readings, keep_unreadable=True)
+        .select("meter", number.alias("hour"))
+        .groupBy("meter", "hour")
+        .agg(F.count("hour").alias("_n"))
+        .where(F.col("_n") > 0)
+    )
+    before = F.lag("hour").over(Window.partitionBy("meter").orderBy("hour"))
+
+    def label(hour: F.Column) -> F.Column:
+        day = F.date_from_unix_date(F.floor(hour / 24).cast("int"))
+        return C.hour_label(F.year(day), F.month(day), F.day(day), F.pmod(hour, F.lit(24)))
+
+    return hours.withColumn("before", before).where(F.col("hour") - F.col("before") > 1).select(
+        "meter",
+        label(F.col("before") + 1).alias("first_hour"),
+        label(F.col("hour") - 1).alias("last_hour"),
+        (F.col("hour") - F.col("before") - 1).cast("long").alias("hours"),
+    )
+
+
+def _with_delivery(readings: DataFrame) -> DataFrame:
+    """Readings with a real date and time, their ``day`` and their file's ``delivery_day`` (its second folder, yyyyMMdd)."""
+    delivery = F.try_to_date(F.regexp_extract("file_name", "^[^/]*/([0-9]{8})/", 1), "yyyyMMdd")
+    return (
+        with_clock(readings)
+        .where(F.col("_seconds") < 60)
+        .withColumns({"day": F.make_date("_year", "_month", "_day"), "delivery_day": delivery})
+    )
+
+
+def overdue_readings(readings: DataFrame) -> DataFrame:
+    """Every reading that is older than the day its file was delivered."""
+    late = _with_delivery(readings).where(F.col("day") < F.col("delivery_day"))
+    return late.select("line_id", "file_name", "date_time", "consumption")
+
+
+def overdue_readings_by_file(overdue: DataFrame) -> DataFrame:
+    """Per delivered file, the number, consumption and oldest day of its ``overdue_readings``."""
+    return _with_delivery(overdue).groupBy("file_name", "delivery_day").agg(
+        F.count(F.lit(1)).alias("late_readings"), F.sum("consumption").alias("consumption"), F.min("day").alias("oldest_day")
+    )
+
+
 def energy_minute_series(readings: DataFrame) -> DataFrame:
     """One point per minute from the per-timestamp totals; totals replace, never add.
 
@@ -129,3 +182,23 @@ ENERGY_ZONE_DAY_TOTALS_SQL = (
     + "SELECT zone, make_date(y, mo, d) AS day, sum(consumption) AS consumption, sum(production) AS production, "
     "sum(production) - sum(consumption) AS net, count(*) AS readings FROM clocked WHERE zone IS NOT NULL GROUP BY 1, 2"
 )
+
+ENERGY_METER_GAPS_SQL = (
+    "WITH "
+    + VALID_ENERGY_LINES_SQL.replace("f[4] AS meter,", "CASE WHEN regexp_matches(line, '^([^,]*,){3},*[^,]') THEN f[4] END AS meter,")
+    + "," + CLOCKED_ENERGY_SQL
+    + ", hours AS (SELECT DISTINCT meter, make_timestamp(y, mo, d, h, 0, 0) AS t FROM clocked WHERE meter IS NOT NULL AND s < 60), "
+    "g AS (SELECT meter, t, lag(t) OVER (PARTITION BY meter ORDER BY t) AS b FROM hours) "
+    "SELECT meter, strftime(b + INTERVAL 1 HOUR, '%Y-%m-%d %H') AS first_hour, "
+    "strftime(t - INTERVAL 1 HOUR, '%Y-%m-%d %H') AS last_hour, date_diff('hour', b, t) - 1 AS hours "
+    "FROM g WHERE date_diff('hour', b, t) > 1"
+)
+
+ENERGY_LATE_READINGS_SQL = (
+    "WITH " + VALID_ENERGY_LINES_SQL + "," + CLOCKED_ENERGY_SQL
+    + ", r AS (SELECT file_name, consumption, make_date(y, mo, d) AS day, "
+    "CAST(try_strptime(regexp_extract(file_name, '^[^/]*/([0-9]{8})/', 1), '%Y%m%d') AS DATE) AS delivery_day "
+    "FROM clocked WHERE s < 60) "
+    "SELECT file_name, delivery_day, count(*) AS late_readings, sum(consumption) AS consumption, min(day) AS oldest_day "
+    "FROM r WHERE day < delivery_day GROUP BY 1, 2"
+)

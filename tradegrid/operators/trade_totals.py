@@ -146,6 +146,42 @@ def monthly_period_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def partner_trade_balance(records: DataFrame) -> DataFrame:
+    """Imports, exports and balance (exports - imports) per calendar month and partner.
+
+    Only lines whose flow is exactly 'IMP' or 'EXP' and whose month is real
+    count; partners are kept as written.
+    """
+
+    def total(flow: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("flow") == flow, F.col("value"))), F.lit(0.0))
+
+    dated = records.where(F.col("flow").isin("IMP", "EXP")).select(
+        C.calendar_month("year", "month").alias("period"), F.col("country").alias("partner"), "flow", "value"
+    )
+    # The undated groups are dropped after the aggregate, so months are parsed once.
+    return (
+        dated.groupBy("period", "partner")
+        .agg(total("IMP").alias("imports"), total("EXP").alias("exports"), F.count("period").alias("_n"))
+        .where(F.col("_n") > 0)
+        .select("period", "partner", "imports", "exports", (F.col("exports") - F.col("imports")).alias("balance"))
+    )
+
+
+def corrected_product_totals(records: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Totals per product without the lines of ``superseded`` files, whose number is given.
+
+    ``superseded`` has distinct ``file_name`` values. A product that only
+    superseded files hold stays, with totals of 0.
+    """
+    marked = records.join(superseded.select("file_name", F.lit(True).alias("superseded")), "file_name", "left")
+
+    def total(measure: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("superseded").isNull(), F.col(measure))), F.lit(0.0)).alias(measure)
+
+    return marked.groupBy("product_code").agg(total("quantity"), total("value"), F.count("superseded").alias("superseded_lines"))
+
+
 def partner_month_shares(records: DataFrame) -> DataFrame:
     """Each partner's value, lines and share of its calendar month's total value.
 
@@ -354,6 +390,22 @@ TRADE_TOTALS_RECONCILIATION_SQL = (
     '"value", products, month_keys, valid_lines AS partner_entries, partners FROM c, v'
 )
 
+PARTNER_TRADE_BALANCE_SQL = (
+    "WITH " + VALID_TRADE_LINES_SQL + _CALENDAR
+    + """, b AS (SELECT period, country AS partner, coalesce(sum("value") FILTER (WHERE flow = 'IMP'), 0.0) AS imports, """
+    """coalesce(sum("value") FILTER (WHERE flow = 'EXP'), 0.0) AS exports FROM cal WHERE flow IN ('IMP', 'EXP') GROUP BY 1, 2) """
+    "SELECT *, exports - imports AS balance FROM b"
+)
+
+TRADE_RESEND_CORRECTION_SQL = (
+    "WITH " + VALID_TRADE_LINES_SQL
+    + ", s AS (SELECT product_code, quantity, \"value\", file_name LIKE '%.csv' AND left(file_name, -4) || '_resend.csv' "
+    "IN (SELECT file_name FROM trade_lines) AS old FROM valid_trade) "
+    "SELECT product_code, coalesce(sum(quantity) FILTER (WHERE NOT old), 0.0) AS quantity, "
+    "coalesce(sum(\"value\") FILTER (WHERE NOT old), 0.0) AS \"value\", "
+    "count(*) FILTER (WHERE old) AS superseded_lines FROM s GROUP BY 1"
+)
+
 PARTNER_MONTH_SHARES_SQL = (
     "WITH " + VALID_TRADE_LINES_SQL + _CALENDAR
     + ', pm AS (SELECT period, country AS partner, sum("value") AS "value", count(*) AS lines FROM cal GROUP BY 1, 2) '

@@ -149,6 +149,21 @@ def partner_month_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.partner_month_shares(records(spark, tables_dir))
 
 
+def partner_trade_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imports, exports and trade balance with each partner per calendar month."""
+    return TT.partner_trade_balance(records(spark, tables_dir))
+
+
+def trade_resend_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product totals in which a file delivered again replaces its earlier delivery.
+
+    The names of the replaced files are written as their own table.
+    """
+    out = storage.work_folder(spark, "superseded_files")
+    T.superseded_files(trade_lines(spark, tables_dir)).write.parquet(out)
+    return TT.corrected_product_totals(records(spark, tables_dir), spark.read.parquet(out))
+
+
 def monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-month totals with the change from the previous month (NULL after a gap)."""
     return TT.monthly_change(records(spark, tables_dir))
@@ -293,6 +308,18 @@ def energy_zone_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EN.energy_zone_day_totals(readings(spark, tables_dir))
 
 
+def energy_meter_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours without a reading between each meter's first and last one, to request them again."""
+    return EN.energy_meter_gaps(E.energy_records(energy_lines(spark, tables_dir).where(E.names_meter())))
+
+
+def energy_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered meter file, the readings older than its delivery day, each also written to its own table."""
+    out = storage.work_folder(spark, "energy_late_readings")
+    EN.overdue_readings(readings(spark, tables_dir)).write.parquet(out)
+    return EN.overdue_readings_by_file(spark.read.parquet(out))
+
+
 def energy_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One point per minute, the latest timestamp of the minute winning."""
     return EN.energy_minute_series(readings(spark, tables_dir))

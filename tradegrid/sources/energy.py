@@ -63,6 +63,11 @@ def energy_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def names_meter() -> F.Column:
+    """True when a line has a field 3, trailing empty fields not counted."""
+    return F.col("line").rlike("^([^,]*,){3},*[^,]")
+
+
 def energy_readings(lines: DataFrame) -> DataFrame:
     """The public reading columns: line_id, date_time, consumption, production."""
     return energy_records(lines).select("line_id", "date_time", "consumption", "production")

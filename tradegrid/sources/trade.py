@@ -3,8 +3,8 @@
 A delivered trade line is semicolon-separated without quoting. Every file
 starts with a header that begins with ``column_1``, and a header may repeat
 anywhere, so every line with that prefix is dropped (case-sensitive).
-Fields, 0-based: 1 month, 2 year, 5 product code, 6 partner country,
-7 quantity, 8 value. Fields 0, 3, 4 and 9 on are carried but never read.
+Fields, 0-based: 0 flow (``IMP`` or ``EXP``), 1 month, 2 year, 5 product code,
+6 partner country, 7 quantity, 8 value. The others are carried but never read.
 
 A line is valid when it has at least 9 fields (trailing empty fields not
 counted) and fields 7 and 8, outer spaces removed, are decimal numbers.
@@ -59,7 +59,7 @@ def trade_records(
 ) -> DataFrame:
     """One typed record per valid data line, repeats included.
 
-    Columns: line_id, file_name, line_no, line, month_key, year, month,
+    Columns: line_id, file_name, line_no, line, flow, month_key, year, month,
     product_code, country, quantity, value.
     """
     f = _fields()
@@ -71,6 +71,7 @@ def trade_records(
             "file_name",
             "line_no",
             "line",
+            F.get(F.col("f"), 0).alias("flow"),
             C.month_key(F.get(F.col("f"), 2), F.get(F.col("f"), 1)).alias("month_key"),
             F.get(F.col("f"), 2).alias("year"),
             F.get(F.col("f"), 1).alias("month"),
@@ -82,6 +83,19 @@ def trade_records(
     )
 
 
+# Inserted before the final '.csv' of a file that is delivered again.
+RESEND_MARK = "_resend"
+
+
+def superseded_files(lines: DataFrame) -> DataFrame:
+    """Names of the files that were delivered again: 'a.csv' when there is an 'a_resend.csv'."""
+    files = lines.select("file_name").distinct()
+    ending = f"{RESEND_MARK}.csv"
+    stem = F.col("file_name").substr(F.lit(1), F.length("file_name") - len(ending))
+    earlier = files.where(F.col("file_name").endswith(ending)).select(F.concat(stem, F.lit(".csv")).alias("file_name"))
+    return files.join(earlier, "file_name", "left_semi")
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every line with its fields read and a ``valid`` flag; nothing filtered.
 
@@ -165,7 +179,7 @@ def trade_file_audit(lines: DataFrame) -> DataFrame:
 # tests as an independent statement of the same rules.
 VALID_TRADE_LINES_SQL = r"""
 valid_trade AS (
-  SELECT line_id, file_name, line_no, line,
+  SELECT line_id, file_name, line_no, line, f[1] AS flow,
          f[3] || '-' || f[2] AS month_key, f[3] AS "year", f[2] AS "month",
          f[6] AS product_code, f[7] AS country,
          TRY_CAST(trim(f[8]) AS DOUBLE) AS quantity,
