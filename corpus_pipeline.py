@@ -3,6 +3,9 @@
 Each stage takes all documents that the one before it kept, as
 ``(spark, docs, tables_dir)``. Its result is written as Parquet and read again
 for the next stage, so a lost executor never sends the job back to the start.
+
+Rows are told apart by ``doc_id``: rows with the same id stay or go together,
+and a row without an id doesn't pass the first stage.
 """
 
 from __future__ import annotations
@@ -45,7 +48,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the training mix takes them."""
-    copies = mix_sources(docs, MIX_WEIGHTS).where("copies > 0").select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    taken = mix_sources(docs, MIX_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    copies = taken.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
     return docs.join(copies.select("doc_id").hint("shuffle_hash"), "doc_id").select(docs.columns)
 
 

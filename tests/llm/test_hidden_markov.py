@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tradegrid.llm import hidden_markov as H
 
 
-def test_base_scores_and_held_out_gain(make_docs, letters):
+@pytest.mark.parametrize("slot_words", [H.SLOT_WORDS, 20])
+def test_base_scores_and_held_out_gain(make_docs, letters, monkeypatch, slot_words):
+    monkeypatch.setattr(H, "SLOT_WORDS", slot_words)
     # Two made-up languages with words of their own.
     rows = [(i, " ".join(letters(30 + i % 50, 1 + i % 2, 150)[i % 17 :]), "s") for i in range(240)]
     rows += [(300, None, "s"), (301, "", "s"), (302, "UNSEEN-word Ka", "s"), (303, "UNSEEN-word Ka", "s")]

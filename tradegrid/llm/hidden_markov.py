@@ -166,8 +166,12 @@ def log_chances(classes: np.ndarray, lengths: np.ndarray, model: Parameters) ->
     return out
 
 
-def _slots(words: np.ndarray, slots: int) -> np.ndarray:
-    return ((words >> np.uint64(20)) % np.uint64(slots)).astype(np.int64)
+def _by_slot(words: np.ndarray, slots: int) -> dict[int, np.ndarray]:
+    """The places of a batch's words in each slot that has any, so that work grows with the words alone."""
+    slot = ((words >> np.uint64(20)) % np.uint64(slots)).astype(np.int64)
+    order = np.argsort(slot, kind="stable")
+    found, first = np.unique(slot[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(order, first[1:])))
 
 
 def _sums(cells: DataFrame, *columns: str) -> np.ndarray:
@@ -204,8 +208,8 @@ def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text
         for batch in batches:
             for row in batch.to_pylist():
                 words, counts, classes = (np.frombuffer(row[x], k) for x, k in (("words", np.uint64), ("counts", np.int32), ("classes", np.int16)))
-                slot = _slots(words, slots)
-                out = [{"slot": s, "batch": row["batch"], "words": words[slot == s].tobytes(), "counts": counts[slot == s].tobytes(), "classes": classes[slot == s].tobytes()} for s in range(slots)]
+                parts = _by_slot(words, slots)
+                out = [{"slot": s, "batch": row["batch"], "words": words[own].tobytes(), "counts": counts[own].tobytes(), "classes": classes[own].tobytes()} for s, own in parts.items()]
                 yield pa.RecordBatch.from_pylist(out, pa.schema([("slot", pa.int64()), ("batch", pa.int64()), ("words", pa.binary()), ("counts", pa.binary()), ("classes", pa.binary())]))
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -254,9 +258,9 @@ def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text
         for row in packed.to_pylist():
             words, lengths = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["lengths"], np.int32).astype(np.int64)
             tokens, classes = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["classes"], np.int16).astype(np.int32)
-            slot, known = _slots(words, slots), np.zeros(len(words), np.int64)
+            places, known = _by_slot(words, slots), np.zeros(len(words), np.int64)
             for s, answer in zip(totals["slot"].to_pylist(), totals["totals"].to_pylist()):
-                known[slot == s] = np.frombuffer(answer, np.int64)
+                known[places[s]] = np.frombuffer(answer, np.int64)
             text = np.repeat(np.arange(len(lengths)), lengths)
             base = np.log10((known + 0.1) / (all_tokens + 0.1 * (all_words + 1)))
             in_class = np.log10((known + 0.1) / (class_tokens[classes] + 0.1 * (class_words[classes] + 1)))
