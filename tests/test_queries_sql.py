@@ -64,6 +64,7 @@ CASES = [
     (QY.partner_trade_balance, TT.PARTNER_TRADE_BALANCE_SQL),
     (QY.trade_resend_correction, TT.TRADE_RESEND_CORRECTION_SQL),
     (QY.energy_meter_gaps, EN.ENERGY_METER_GAPS_SQL),
+    (QY.unit_value_outliers, Q.UNIT_VALUE_OUTLIERS_SQL),
     (QY.energy_late_readings, EN.ENERGY_LATE_READINGS_SQL),
 ]
 

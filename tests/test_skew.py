@@ -11,6 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tradegrid.operators import quality as Q
 from tradegrid.operators import trade_totals as TT
 from tradegrid.plans import jobs as J
 from tradegrid.sources import trade as T
@@ -61,6 +62,14 @@ def test_hot_product_shuffles_partial_rows(spark):
                 assert "Aggregate" in below or ("WindowGroupLimit" in below and "Partial" in below), (step, below)
 
 
+def test_only_repeated_lines_shuffle_their_text(spark):
+    recs = T.trade_records(skewed_lines(spark)[0])
+    plan = Q.repeated_trade_lines(recs)._jdf.queryExecution().executedPlan().toString()
+    steps = [x.strip() for x in plan.splitlines()]
+    first = max(i for i, x in enumerate(steps) if "Exchange hashpartitioning" in x)
+    assert any("BroadcastHashJoin" in x for x in steps[first:])
+
+
 def test_trade_job_cube_is_whole_under_skew(spark):
     lines, rows = skewed_lines(spark)
     keyed = J.trade_keyed(lines)

@@ -106,10 +106,10 @@ def test_saved_text_forms(spark, tmp_path):
     text = {r.value for r in spark.read.text(out).collect()}
     assert text == {"(01010001,(7.0,3.0))", "(1010001,(175.0,15.0))", "(20200002,(1.2E7,0.0))"}
     partners = str(tmp_path / "partners")
-    sinks.write_text_folder(sinks.partner_tuple_lines(TT.product_partners(recs)), partners)
+    sinks.write_text_folder(sinks.partner_tuple_lines(TT.product_partner_counts(recs)), partners)
     assert "(1010001,[BE, DE, DE])" in {r.value for r in spark.read.text(partners).collect()}
     with pytest.raises(FileExistsError):
-        sinks.write_text_folder(sinks.partner_tuple_lines(TT.product_partners(recs)), partners)
+        sinks.write_text_folder(sinks.partner_tuple_lines(TT.product_partner_counts(recs)), partners)
 
 
 def test_round_trip_text_results(spark, tmp_path):
@@ -121,7 +121,7 @@ def test_round_trip_text_results(spark, tmp_path):
     assert as_dict(back, "key", "a", "b") == as_dict(totals, "product_code", "quantity", "value")
     lists = TT.product_partners(recs)
     out2 = str(tmp_path / "l")
-    sinks.write_text_folder(sinks.partner_tuple_lines(lists), out2)
+    sinks.write_text_folder(sinks.partner_tuple_lines(TT.product_partner_counts(recs)), out2)
     back2 = SV.read_partner_tuples(SV.read_part_files(spark, out2))
     assert as_dict(back2, "product_code", "partners") == as_dict(lists, "product_code", "partners")
 
@@ -141,9 +141,9 @@ def test_split_fields_matches_string_split(spark):
 
 
 def test_pack_and_unpack_partners(spark):
-    df = spark.createDataFrame([(["", "FR", "", "DE", ""],)], "p array<string>")
-    packed = df.select(C.pack_partners("p").alias("v")).first().v
-    assert packed == "FR,DE"
+    df = spark.createDataFrame([("k", [("", 3), ("DE", 1), ("FR", 2)]), ("k", [("", 1)])], "k string, p array<struct<country string, n long>>")
+    assert [r.v for r in df.select(C.pack_partners("p").alias("v")).collect()] == ["DE,FR,FR", ""]
+    assert [r.v for r in df.select(C.partner_tuple_line("k", "p").alias("v")).collect()] == ["(k,[, , , DE, FR, FR])", "(k,[])"]
     df2 = spark.createDataFrame([("FR,,DE,",)], "v string")
     assert df2.select(K.unpack_partners("v")).first()[0] == ["FR", "", "DE"]
 
@@ -232,7 +232,7 @@ def test_energy_job_refuses_existing_folder_and_resumes_partial(spark, tmp_path)
     first = {tuple(r) for r in J.energy_job(spark, lines, out).collect()}
     with pytest.raises(FileExistsError):
         J.energy_job(spark, lines, out)
-    # A stopped attempt left a partial folder: one part file and no _SUCCESS.
+    # A stopped attempt left a partial folder: one part file and no run marker.
     partial = tmp_path / "out2" / J.ENERGY_RESULT
     partial.mkdir(parents=True)
     (partial / "part-00000").write_text("(2021-10-31 02:00:00,(1.0,1.0))\n")
@@ -243,6 +243,26 @@ def test_energy_job_refuses_existing_folder_and_resumes_partial(spark, tmp_path)
         J.energy_job(spark, lines, str(partial), run_id="other", resume=True)
 
 
+def test_resumed_jobs_never_take_another_runs_quarantine_for_their_own(spark, tmp_path):
+    lines = lines_df(spark, ["bad line", *ENERGY])
+    q = str(tmp_path / "q")
+    J.energy_job(spark, lines, str(tmp_path / "a"), q, run_id="first")
+    with pytest.raises(FileExistsError):
+        J.energy_job(spark, lines, str(tmp_path / "b"), q, run_id="second", resume=True)
+    assert not (tmp_path / "b").exists()
+
+
+def test_a_folder_copied_in_part_is_written_again(spark, tmp_path):
+    lines = lines_df(spark, ENERGY)
+    want = {tuple(r) for r in J.energy_job(spark, lines, str(tmp_path / "whole")).collect()}
+    # A rename that copies file by file stopped after _SUCCESS, before the part files.
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    (partial / "_SUCCESS").write_text("")
+    got = J.energy_job(spark, lines, str(partial), run_id="r", resume=True)
+    assert {tuple(r) for r in got.collect()} == want and want
+
+
 def test_text_scan_reads_delivered_files(spark, tmp_path):
     src = tmp_path / "energy"
     src.mkdir()

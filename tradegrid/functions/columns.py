@@ -122,9 +122,19 @@ def pack_measures(a: Column | str, b: Column | str) -> Column:
     return F.concat(format_double(a), F.lit(","), format_double(b))
 
 
-def pack_partners(partners: Column | str) -> Column:
-    """A partner list packed as 'A,B,A' with empty names left out."""
-    return F.array_join(F.filter(_col(partners), lambda x: x != F.lit("")), ",")
+def pack_partners(counts: Column | str) -> Column:
+    """(country, n) pairs packed as 'A,A,B' with empty names left out."""
+    return repeated_partners(F.filter(_col(counts), lambda x: x["country"] != F.lit("")), ",")
+
+
+def repeated_partners(counts: Column | str, separator: str) -> Column:
+    """Names of (country, n) pairs as text, each n times: as many array elements as names, not as lines."""
+
+    def names(pair: Column) -> Column:
+        again = F.repeat(F.concat(F.lit(separator), pair["country"]), (pair["n"] - 1).cast("int"))
+        return F.concat(pair["country"], again)
+
+    return F.array_join(F.transform(_col(counts), names), separator)
 
 
 def measure_tuple_line(key: Column | str, a: Column | str, b: Column | str) -> Column:
@@ -132,9 +142,9 @@ def measure_tuple_line(key: Column | str, a: Column | str, b: Column | str) -> C
     return F.concat(F.lit("("), _col(key), F.lit(",("), format_double(a), F.lit(","), format_double(b), F.lit("))"))
 
 
-def partner_tuple_line(key: Column | str, partners: Column | str) -> Column:
-    """The saved text form '(key,[A, B, A])'."""
-    return F.concat(F.lit("("), _col(key), F.lit(",["), F.array_join(_col(partners), ", "), F.lit("])"))
+def partner_tuple_line(key: Column | str, counts: Column | str) -> Column:
+    """The saved text form '(key,[A, A, B])' of (country, n) pairs."""
+    return F.concat(F.lit("("), _col(key), F.lit(",["), repeated_partners(counts, ", "), F.lit("])"))
 
 
 def strip_chars(c: Column | str, chars: str) -> Column:

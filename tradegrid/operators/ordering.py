@@ -51,6 +51,19 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     )
 
 
+def group_medians(df: DataFrame, key: str, value: str, unique: str) -> DataFrame:
+    """The exact median of ``value`` per ``key``, as columns ``key`` and ``median``; nulls are left out.
+
+    The values of all keys are sorted together, so a key with a third of all
+    rows is spread over many tasks, and the one or two rows in the middle of
+    each key are picked by position. ``unique`` tells equal values apart.
+    """
+    placed = with_positions(df.where(F.col(value).isNotNull()).select(key, value, unique), [F.col(key), F.col(value), F.col(unique)])
+    spans = placed.groupBy(key).agg((F.min("position") + F.max("position")).alias("ends"))
+    middle = spans.select(F.explode(F.array_distinct(F.expr("array(ends DIV 2, (ends + 1) DIV 2)"))).alias("position"))
+    return placed.join(middle, "position", "left_semi").groupBy(key).agg(F.avg(value).alias("median"))
+
+
 def prefix_max_before(
     df: DataFrame, order: str, value: str, carry=None, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
+from tradegrid.operators.ordering import group_medians
+from tradegrid.plans.storage import work_folder
 from tradegrid.sources.trade import VALID_TRADE_LINES_SQL
 
 
@@ -63,10 +65,16 @@ def month_key_collisions(records: DataFrame) -> DataFrame:
 def repeated_trade_lines(records: DataFrame) -> DataFrame:
     """Valid lines whose exact text occurs more than once, with copies, files and the first line_id.
 
-    Distinct files are counted from per-(text, file) partial rows, so the
-    whole job is two combinable aggregates.
+    Almost no text repeats, so lines are first counted by a 64-bit hash. The
+    hashes seen twice are written as a table, whose size then tells Spark
+    whether it can be sent to every task. Only lines with such a hash are
+    grouped by their text, which also sorts out equal hashes of different lines.
     """
-    per_file = records.groupBy("line", "file_name").agg(
+    spark, line_hash = records.sparkSession, F.xxhash64("line")
+    folder = work_folder(spark, "repeated-line-hashes")
+    records.groupBy(line_hash.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash").write.parquet(folder)
+    likely = records.withColumn("hash", line_hash).join(spark.read.parquet(folder), "hash", "left_semi")
+    per_file = likely.groupBy("line", "file_name").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first")
     )
     return (
@@ -76,6 +84,25 @@ def repeated_trade_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def unit_value_outliers(records: DataFrame, factor: int = 10, spread: int = 5) -> DataFrame:
+    """Lines whose value per unit is far from what is usual for their product.
+
+    Usual is the median of log10(value / quantity). A line is far off when it
+    lies more than ``factor`` times above or below it and also beyond
+    ``spread`` times the median distance of the product's lines. Lines with a
+    zero or negative measure have no unit value and are left out.
+    """
+    unit_value = F.col("value") / F.col("quantity")
+    lines = records.where("quantity > 0 AND value > 0").select("line_id", "product_code", unit_value.alias("unit_value"), F.log10(unit_value).alias("u"))
+    usual = group_medians(lines, "product_code", "u", "line_id").withColumnRenamed("median", "usual")
+    apart = lines.join(usual, "product_code").withColumn("distance", F.abs(F.col("u") - F.col("usual")))
+    typical = group_medians(apart, "product_code", "distance", "line_id")
+    far = F.col("distance") > F.greatest(F.log10(F.lit(float(factor))), spread * F.col("median"))
+    return apart.join(typical, "product_code").where(far).select(
+        "line_id", "product_code", "unit_value", F.pow(F.lit(10.0), "usual").alias("usual_unit_value")
+    )
+
+
 # A delivery folder 'YYYY/MM/' in a file path, e.g. 'trade/2023/04/decl_07_0012.csv'.
 FILE_MONTH_PATTERN = r"(?:^|/)([0-9]{4})/([0-9]{2})/[^/]*$"
 
@@ -193,6 +220,15 @@ REPEATED_TRADE_LINES_SQL = (
     "FROM valid_trade GROUP BY 1 HAVING count(*) >= 2"
 )
 
+UNIT_VALUE_OUTLIERS_SQL = (
+    "WITH " + VALID_TRADE_LINES_SQL
+    + ', p AS (SELECT line_id, product_code, "value" / quantity AS unit_value, log10("value" / quantity) AS u '
+    'FROM valid_trade WHERE quantity > 0 AND "value" > 0), '
+    "m AS (SELECT *, median(u) OVER (PARTITION BY product_code) AS m FROM p), "
+    "d AS (SELECT *, median(abs(u - m)) OVER (PARTITION BY product_code) AS d FROM m) "
+    "SELECT line_id, product_code, unit_value, power(10, m) AS usual_unit_value FROM d WHERE abs(u - m) > greatest(1, 5 * d)"
+)
+
 DEDUPE_DOCUMENTS_SQL = r"""
 SELECT min(doc_id) AS doc_id, collection, productCode, "date", quantity, "value", partners, count(*) AS copies
 FROM result_docs GROUP BY collection, productCode, "date", quantity, "value", partners

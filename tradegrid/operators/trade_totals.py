@@ -71,6 +71,19 @@ def distinct_partners_per_product(records: DataFrame) -> DataFrame:
     )
 
 
+def partner_counts(pairs: DataFrame) -> DataFrame:
+    """Per product, ``partners`` as sorted (country, n) pairs, from rows of product_code, country and n.
+
+    The saved and the packed text of a partner list are made from these.
+    """
+    return pairs.groupBy("product_code").agg(F.sort_array(F.collect_list(F.struct("country", "n"))).alias("partners"))
+
+
+def product_partner_counts(records: DataFrame) -> DataFrame:
+    """How many lines name each partner, as one row of (country, n) pairs per product."""
+    return partner_counts(records.groupBy("product_code", "country").agg(F.count(F.lit(1)).alias("n")))
+
+
 def product_partners(records: DataFrame) -> DataFrame:
     """Per product, the partner of every line, repeats kept, sorted by code point.
 
@@ -81,15 +94,8 @@ def product_partners(records: DataFrame) -> DataFrame:
     makes one very large row; ``product_partner_totals`` carries the same
     information as (partner, lines) rows and is the form to use there.
     """
-    pairs = records.groupBy("product_code", "country").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("product_code").agg(
-        F.flatten(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("country", "n"))),
-                lambda p: F.array_repeat(p["country"], p["n"].cast("int")),
-            )
-        ).alias("partners")
-    )
+    lines = F.transform("partners", lambda p: F.array_repeat(p["country"], p["n"].cast("int")))
+    return product_partner_counts(records).select("product_code", F.flatten(lines).alias("partners"))
 
 
 def partner_frequency(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ executor does not send the job back to the raw files) and lets every
 output read it without recomputation.
 
 Result folders are written under a staging name and renamed into place,
-with a ``_run-<id>`` marker, so a restart can tell its own finished
+then get a ``_run-<id>`` marker, so a restart can tell its own finished
 folders, a stopped attempt's partial folder and another run's result apart.
 A partial folder is replaced only once the new result is complete: it is
 moved aside (never deleted) and the staged folder renamed in its place.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
+from tradegrid.operators.trade_totals import partner_counts
 from tradegrid.plans import sinks, storage
 from tradegrid.sources import energy as E
 from tradegrid.sources import kv as K
@@ -40,17 +41,16 @@ def _finished_by_run(spark: SparkSession, folder: str, run_id: str, resume: bool
 
     Returns True when the folder is already the finished result of this
     run (nothing to write) and False when it is absent or — when resuming —
-    the unfinished folder of a stopped attempt (no ``_SUCCESS``), which the
-    new write replaces. Raises when the folder is a finished result of
-    another run, or exists at all on a fresh run.
+    the unfinished folder of a stopped attempt (without any run's marker),
+    which the new write replaces. Raises when the folder is a finished result
+    of another run, or exists at all on a fresh run.
     """
     if not storage.exists(spark, folder):
         return False
     names = storage.list_names(spark, folder)
-    finished = storage.SUCCESS in names
-    if finished and f"_run-{run_id}" in names:
+    if storage.run_marker(run_id) in names:
         return True
-    if not resume or finished:
+    if not resume or any(n.startswith(storage.RUN_PREFIX) for n in names):
         raise FileExistsError(f"result folder exists: {folder}")
     return False
 
@@ -111,7 +111,7 @@ def energy_job(
         existing = [p for p in (out_folder, quarantine_folder) if p and storage.exists(spark, p)]
         if existing:
             raise FileExistsError(f"folders exist: {existing}")
-    quarantine_due = bool(quarantine_folder) and not storage.is_finished(spark, quarantine_folder)
+    quarantine_due = bool(quarantine_folder) and not _finished_by_run(spark, quarantine_folder, run_id, resume)
     result_due = not _finished_by_run(spark, out_folder, run_id, resume)
     if result_due or quarantine_due:
         storage.checkpoint_root(spark)
@@ -120,9 +120,9 @@ def energy_job(
         if result_due:
             text = sinks.measure_tuple_lines(totals, "date_time", "consumption", "production")
             sinks.write_text_folder(text, out_folder, run_id, replace_unfinished=resume)
-        if quarantine_folder:
+        if quarantine_due:
             rejects = keyed.where(~F.col("_ok")).select("line_id", "file_name", "line_no", "reason")
-            sinks.write_parquet_folder(rejects, quarantine_folder, resume)
+            sinks.write_folder(rejects, quarantine_folder, "parquet", run_id, replace_unfinished=resume)
     return sinks.read_back_measure_folder(spark, out_folder, "date_time", "consumption", "production")
 
 
@@ -156,10 +156,13 @@ def trade_keyed(lines: DataFrame) -> DataFrame:
     far fewer than the (product, month, partner) combinations.
     Column ``kind`` names the set of each row.
     """
-    f = C.split_raw("line", T.SEPARATOR, 10)
-    ok = T.valid_condition()
+    ok, f = F.col("ok"), F.col("f")
     reason = T.reject_reason(F.col("line"), T.SEPARATOR, T.MIN_FIELDS, (T.QUANTITY_FIELD, T.VALUE_FIELD))
-    parsed = lines.where(~F.col("line").startswith(T.HEADER_PREFIX)).select(
+    # Validity and fields in a step of their own: each line is matched and split once.
+    split = lines.where(~F.col("line").startswith(T.HEADER_PREFIX)).select(
+        "line_id", "file_name", "line_no", "line", T.valid_condition().alias("ok"), C.split_raw("line", T.SEPARATOR, 10).alias("f")
+    )
+    parsed = split.select(
         F.when(ok, F.get(f, 5)).alias("product_code"),
         F.when(ok, C.month_key(F.get(f, 2), F.get(f, 1))).alias("month_key"),
         F.when(ok, F.get(f, 6)).alias("country"),
@@ -187,19 +190,11 @@ def trade_keyed(lines: DataFrame) -> DataFrame:
 
 
 def trade_results(keyed: DataFrame) -> dict[str, DataFrame]:
-    """The three trade results from the grouped rows of ``trade_keyed``."""
+    """The three trade results from the grouped rows of ``trade_keyed``; partners as (country, n) pairs."""
     product = keyed.where(F.col("kind") == "product").select("product_code", "quantity", "value")
     monthly = keyed.where(F.col("kind") == "month").select("month_key", "quantity", "value")
     pairs = keyed.where(F.col("kind") == "product_partner").select("product_code", "country", F.col("lines").alias("n"))
-    partners = pairs.groupBy("product_code").agg(
-        F.flatten(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("country", "n"))),
-                lambda p: F.array_repeat(p["country"], p["n"].cast("int")),
-            )
-        ).alias("partners")
-    )
-    return {PRODUCT_RESULT: product, PARTNER_RESULT: partners, MONTHLY_RESULT: monthly}
+    return {PRODUCT_RESULT: product, PARTNER_RESULT: partner_counts(pairs), MONTHLY_RESULT: monthly}
 
 
 def trade_rejects(keyed: DataFrame) -> DataFrame:
@@ -253,7 +248,7 @@ def trade_job(
             raise FileExistsError(f"result folders exist: {existing}")
     done_publish = run_id in sinks.version_tags(spark, kv_root)
     todo = {n: f for n, f in folders.items() if not _finished_by_run(spark, f, run_id, resume)}
-    quarantine_due = bool(quarantine_folder) and not storage.is_finished(spark, quarantine_folder)
+    quarantine_due = bool(quarantine_folder) and not _finished_by_run(spark, quarantine_folder, run_id, resume)
     if todo or not done_publish or quarantine_due:
         storage.checkpoint_root(spark)
         keyed = trade_keyed(lines).checkpoint()
@@ -265,8 +260,8 @@ def trade_job(
                 key = "product_code" if name == PRODUCT_RESULT else "month_key"
                 text = sinks.measure_tuple_lines(results[name], key, "quantity", "value")
             sinks.write_text_folder(text, folder, run_id, replace_unfinished=resume)
-        if quarantine_folder:
-            sinks.write_parquet_folder(trade_rejects(keyed), quarantine_folder, resume)
+        if quarantine_due:
+            sinks.write_folder(trade_rejects(keyed), quarantine_folder, "parquet", run_id, replace_unfinished=resume)
         if not done_publish:
             sinks.publish_entries(kv_entries_of(results), previous_kv, kv_root, run_id)
     return sinks.read_kv_version(spark, kv_root)
@@ -413,7 +408,9 @@ def migration_job(
     rejects = rows.where(F.col("reason").isNotNull()).select(
         F.col("collection").alias("namespace"), "field", F.col("raw_value").alias("value"), "reason"
     )
-    sinks.write_parquet_folder(rejects, f"{store.rstrip('/')}/_quarantine/{run_id}", resume=True)
+    quarantine = f"{store.rstrip('/')}/_quarantine/{run_id}"
+    if not _finished_by_run(spark, quarantine, run_id, resume=True):
+        sinks.write_folder(rejects, quarantine, "parquet", run_id, replace_unfinished=True)
     appended = [read_appended(spark, store, c) for c in MIGRATION_ORDER]
     out = existing_docs.select(*[f.name for f in K.DOC_SCHEMA.fields])
     for a in appended:
@@ -421,6 +418,41 @@ def migration_job(
     return out
 
 
+def migration_audit(kv: DataFrame, docs: DataFrame) -> DataFrame:
+    """How the documents of each store entry compare with what a migration would make of it.
+
+    One row per collection and item (product code or month key) on either
+    side, with its ``documents``, those ``matching`` the entry and a status:
+    no_entry, unreadable, missing, stale, repeated or ok. Equal documents are
+    counted before they meet their entry, so reruns that left many copies
+    don't grow the join.
+    """
+    fields = ["quantity", "value", "partners"]
+    item = F.when(F.col("collection") == MONTHLY_RESULT, F.col("date")).otherwise(F.col("productCode")).alias("item")
+    made = migration_rows(kv.dropDuplicates(["namespace", "field"]), "").select(
+        "collection", F.col("field").alias("item"), F.struct(*fields).alias("made"), F.coalesce("reason", F.lit("")).alias("reason")
+    )
+    found = docs.where(F.col("collection").isin(*MIGRATION_ORDER)).select("collection", item, *fields)
+    found = found.groupBy("collection", "item", *fields).agg(F.count(F.lit(1)).alias("n"))
+    both = found.join(made, ["collection", "item"], "full_outer")
+    measures = (F.col("quantity") == F.col("made.quantity")) & (F.col("value") == F.col("made.value"))
+    equal = F.when(F.col("collection") == PARTNER_RESULT, F.col("partners") == F.col("made.partners")).otherwise(measures)
+    counted = both.groupBy("collection", "item").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("documents"),
+        F.coalesce(F.sum(F.when(equal & (F.col("reason") == ""), F.col("n"))), F.lit(0)).alias("matching"),
+        F.max("reason").alias("reason"),
+    )
+    status = (
+        F.when(F.col("reason").isNull(), "no_entry")
+        .when(F.col("reason") != "", "unreadable")
+        .when(F.col("documents") == 0, "missing")
+        .when(F.col("matching") < F.col("documents"), "stale")
+        .when(F.col("documents") > 1, "repeated")
+        .otherwise("ok")
+    )
+    return counted.select("collection", "item", "documents", "matching", status.alias("status"))
+
+
 # Final stored product totals after one run per file, in DuckDB SQL.
 MONTHLY_PUBLISH_REPLAY_SQL = (
     "WITH " + T.VALID_TRADE_LINES_SQL

@@ -199,6 +199,11 @@ def repeated_trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.repeated_trade_lines(records(spark, tables_dir))
 
 
+def unit_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade lines whose value per unit is far from what is usual for their product."""
+    return Q.unit_value_outliers(records(spark, tables_dir))
+
+
 def late_trade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, valid lines declaring a month older than the file's delivery month."""
     return Q.late_trade_lines(records(spark, tables_dir))
@@ -255,7 +260,7 @@ def product_totals_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partner_list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partner lists written as a '(code,[A, B, A])' folder; rows read back."""
     out = storage.work_folder(spark, "partner_list_lines")
-    lists = TT.product_partners(records(spark, tables_dir))
+    lists = TT.product_partner_counts(records(spark, tables_dir))
     sinks.write_text_folder(sinks.partner_tuple_lines(lists), out)
     raw = spark.read.option("pathGlobFilter", "part-*").text(out)
     return raw.select(F.regexp_extract("value", r"^\((.*?),\[", 1).alias("product_code"), F.col("value").alias("line"))
@@ -372,12 +377,12 @@ def partner_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved monthly folder as two chronological series, the trend chart's data."""
-    return R.monthly_trend_report(saved_lines(spark, tables_dir, SAVED_MONTHLY))
+    return R.series_chronological(R.monthly_trend_report(saved_lines(spark, tables_dir, SAVED_MONTHLY)))
 
 
 def energy_minute_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved energy folder as two per-minute series, the consumption and production chart's data."""
-    return R.energy_minute_report(saved_lines(spark, tables_dir, SAVED_ENERGY))
+    """The saved energy folder as two chronological per-minute series, the consumption and production chart's data."""
+    return R.series_chronological(R.energy_minute_report(saved_lines(spark, tables_dir, SAVED_ENERGY)))
 
 
 def volume_value_scatter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,6 +438,11 @@ def migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.migration_job(spark, kv_table(spark, tables_dir), documents(spark, tables_dir), store, uuid.uuid4().hex)
 
 
+def migration_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, stale, repeated and left-over documents, compared with the key-value table."""
+    return J.migration_audit(kv_table(spark, tables_dir), documents(spark, tables_dir))
+
+
 def dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-duplicated collections, written as a new version and read back."""
     root = storage.work_folder(spark, "dedupe_documents")

@@ -25,45 +25,31 @@ def write_text_folder(
 ) -> None:
     """Write a one-column DataFrame of text lines as a result folder.
 
-    The folder is written under a staging name and renamed into place once
-    complete, so the final name never holds a partial result. Fails if the
-    folder already exists, unless ``replace_unfinished`` is set: then the
-    existing (unfinished) folder is moved aside to ``<folder>.stopped-<id>``
-    only after the new result is complete, right before the rename.
+    See ``write_folder``.
     """
-    spark = lines.sparkSession
-    existing = storage.exists(spark, folder)
-    if existing and not replace_unfinished:
-        raise FileExistsError(f"result folder exists: {folder}")
-    stage = storage.staging_name(folder)
-    lines.write.mode("errorifexists").text(stage)
-    if run_id:
-        storage.touch(spark, f"{stage}/_run-{run_id}")
-    if existing:
-        storage.rename(spark, folder, f"{folder.rstrip('/')}.stopped-{stage.rsplit('-', 1)[1]}")
-    storage.rename(spark, stage, folder)
+    write_folder(lines, folder, "text", run_id, replace_unfinished)
 
 
-def write_parquet_folder(df: DataFrame, folder: str, resume: bool = False) -> None:
-    """Write a side table (such as a quarantine) as a Parquet folder, staged and renamed into place.
+def write_folder(df: DataFrame, folder: str, fmt: str, run_id: str | None = None, replace_unfinished: bool = False) -> None:
+    """Write a result folder under a staging name, rename it into place and mark it with its run.
 
-    A finished folder (``_SUCCESS`` present) is kept when resuming and is an
-    error otherwise; an unfinished one left by a stopped attempt is moved
-    aside once the new folder is complete.
+    The marker ``_run-<id>`` comes last and alone makes the folder a finished
+    result of that run: where a rename copies file by file, a stop part way
+    leaves a folder without it. Fails if the folder already exists, unless
+    ``replace_unfinished`` is set: then the existing (unfinished) folder is
+    moved aside to ``<folder>.stopped-<id>`` once the new result is complete.
     """
     spark = df.sparkSession
     existing = storage.exists(spark, folder)
-    if existing and storage.is_finished(spark, folder):
-        if resume:
-            return
-        raise FileExistsError(f"folder exists: {folder}")
-    if existing and not resume:
-        raise FileExistsError(f"folder exists: {folder}")
+    if existing and not replace_unfinished:
+        raise FileExistsError(f"result folder exists: {folder}")
     stage = storage.staging_name(folder)
-    df.write.mode("errorifexists").parquet(stage)
+    df.write.mode("errorifexists").format(fmt).save(stage)
     if existing:
         storage.rename(spark, folder, f"{folder.rstrip('/')}.stopped-{stage.rsplit('-', 1)[1]}")
     storage.rename(spark, stage, folder)
+    if run_id:
+        storage.touch(spark, f"{folder.rstrip('/')}/{storage.run_marker(run_id)}")
 
 
 def measure_tuple_lines(df: DataFrame, key: str, a: str, b: str) -> DataFrame:
@@ -72,7 +58,7 @@ def measure_tuple_lines(df: DataFrame, key: str, a: str, b: str) -> DataFrame:
 
 
 def partner_tuple_lines(df: DataFrame, key: str = "product_code", partners: str = "partners") -> DataFrame:
-    """'(key,[A, B, A])' lines."""
+    """'(key,[A, A, B])' lines from (country, n) pairs."""
     return df.select(C.partner_tuple_line(key, partners).alias("value"))
 
 

@@ -1,13 +1,11 @@
 """File-system steps the jobs need around Spark writes.
 
-Spark writes a folder through its output committer and marks it finished
-with ``_SUCCESS``. The jobs add two things on top, through the Hadoop
-FileSystem of the session (so HDFS, object stores and local paths all work):
+The jobs add two things to Spark's writers, through the Hadoop FileSystem of
+the session (so HDFS, object stores and local paths all work):
 
-* a folder is written under a staging name and renamed into place, so the
-  final name only ever holds a finished result;
-* a run marker ``_run-<id>`` inside the finished folder tells a restart of
-  the same run from a result of another run.
+* a folder is written under a staging name and renamed into place;
+* a run marker ``_run-<id>``, written last, makes the folder a finished result
+  and tells a restart of the same run from a result of another run.
 
 Work folders for intermediate tables live under the cluster's shared
 ``spark.checkpoint.dir``; a machine-local temporary folder is never used.
@@ -23,7 +21,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-SUCCESS = "_SUCCESS"
+RUN_PREFIX = "_run-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,9 +35,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """True when the folder exists and its writer committed (``_SUCCESS`` present)."""
-    return exists(spark, f"{folder.rstrip('/')}/{SUCCESS}")
+def run_marker(run_id: str) -> str:
+    """Name of the file that marks a folder as a finished result of a run."""
+    return f"{RUN_PREFIX}{run_id}"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
