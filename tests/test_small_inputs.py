@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -271,6 +272,21 @@ def test_text_scan_reads_delivered_files(spark, tmp_path):
     assert got["2021-10-31 03:00:00"] == (9700.0, 10150.0)
 
 
+def test_text_lines_are_numbered_by_arrival(spark, tmp_path):
+    def line(value):
+        return f"x;04;2023;x;x;1010001;DE;1;{value}"
+
+    # The older file has the later name and fewer lines.
+    for name, lines, time in (("b.csv", [line(1), line(2)], 1_700_000_000), ("a.csv", [line(10)] * 50, 1_700_000_100)):
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        os.utime(tmp_path / name, (time, time))
+    got = read_text_lines(spark, str(tmp_path))
+    ordered = [r.line for r in got.orderBy("line_id").collect()]
+    assert ordered == [line(1), line(2)] + [line(10)] * 50
+    assert got.select("line_id").distinct().count() == 52
+    assert [r["value"] for r in J.monthly_publish_replay(got).collect()] == [500.0]
+
+
 def test_kv_quarantine_and_documents(spark):
     kv = spark.createDataFrame(
         [

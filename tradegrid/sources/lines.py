@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradegrid.operators.ordering import with_positions
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -30,19 +32,28 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Delivered text files read as lines, with CRLF and byte-order marks handled.
 
-    ``line_id`` is unique and increases with the position in each file;
-    ``line_no`` is unknown for a plain text scan and left NULL.
+    ``line_id`` follows arrival: files by modification time, then path, and
+    lines by their place in the file (files may have up to 1 TB). ``line_no``
+    is unknown for a plain text scan and left NULL.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+    def reader(kind: str) -> DataFrame:
+        found = spark.read.format(kind).option("recursiveFileLookup", "true")
+        return (found.option("pathGlobFilter", glob) if glob else found).load(path)
+
+    # Only names and times are read here. Spark lists all files on the driver anyway, so they can be sent to every task.
+    files = reader("binaryFile").select(F.col("_metadata.file_path").alias("file_name"), F.col("modificationTime").alias("received_at"))
+    arrived = F.broadcast(with_positions(files, [F.col("received_at"), F.col("file_name")], "arrival"))
+    # A task reads one full block of a file, or several short ones, so its row numbers stay below the block's length.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    raw = reader("text").select(
+        F.col("_metadata.file_path").alias("file_name"), (F.col("_metadata.file_block_start") + row).alias("place"), F.col("value").alias("line")
+    )
+    return raw.join(arrived, "file_name").select(
+        (F.shiftleft("arrival", 40) + F.col("place")).alias("line_id"),
+        "file_name",
         F.lit(None).cast("int").alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("line"),
+        "received_at",
+        "line",
     )
 
 
