@@ -59,3 +59,14 @@ def test_every_merge_skipped_and_no_rows(make_docs, path):
     row = P.encode_pieces(make_docs([(1, "abc", "s")]), path, 1.0).first()
     assert len(row["pieces"]) == 4 and row["lossless"]
     assert P.encode_pieces(make_docs([]), path).count() == 0
+
+
+def test_every_occurrence_has_draws_of_its_own(path):
+    model = P.load_model(path)
+    for key in range(3):
+        pieces, _ = P.encode_texts(model, [" ".join(["a"] * 20_000)], np.array([key], np.uint64), 0.1)
+        # The word has one merge, and each skipped one leaves a piece more.
+        assert abs(len(pieces) / 20_000 - 1.1) < 0.01
+    texts = ["international"] * 2000
+    pieces, offsets = P.encode_texts(model, texts, np.arange(2000, dtype=np.uint64), 0.3)
+    assert len({tuple(x) for x in np.split(pieces, offsets[1:-1])}) > 30

@@ -3,12 +3,15 @@
 A byte-pair model joins neighbouring pieces of a word, always the pair with the
 best score first, until no pair forms a piece. Merge-dropout skips some of
 these merges, so that a model in training sees a word cut in several ways. Here
-a keyed hash decides on every candidate merge: the same seed gives the same
-pieces in every run, whatever the partitions. The pieces always decode to the
-exact text.
+a hash decides on every candidate merge, keyed by the seed, the text and the
+word's place in it: the same seed gives the same pieces in every run, whatever
+the partitions, and every occurrence of a word is cut by draws of its own. The
+pieces always decode to the exact text.
 
 NumPy runs the agenda of all words of a batch side by side: each round makes the
-best open merge of every word. Very long words have their own heap.
+best open merge of every word. Occurrences of a word share one agenda as long as
+their draws agree on all merges that it considers. Very long words have their
+own heap.
 """
 
 from __future__ import annotations
@@ -28,8 +31,6 @@ from tradegrid.llm.words import mix, pieces_of, text_bytes
 BATCH_BYTES = 4 << 20
 #: Words of up to so many characters are merged side by side.
 SIDE_BY_SIDE = 64
-#: Ways to cut one word; each occurrence in a text draws one of them.
-DRAWS = 8
 SPACE = "▁"
 NONE = np.int32(2**31 - 1)
 
@@ -137,11 +138,18 @@ def merge_long(model: Model, pieces: list[int], key: int, dropout: float) -> lis
     return [x for x in pieces if x >= 0]
 
 
-def _merge_side_by_side(model: Model, pieces: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+class Considered(NamedTuple):
+    """Candidate merges that agendas came upon, in parallel arrays sorted by row."""
+
+    rows: np.ndarray
+    spans: np.ndarray  # start, middle and end
+    skipped: np.ndarray
+
+
+def _merge_side_by_side(model: Model, pieces: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, Considered]:
     """The agendas of words of equal length, one a row; merged places become -1."""
     words, n = pieces.shape
-    if n < 2:
-        return pieces
+    pieces, considered = pieces.copy(), []
     after = np.tile(np.arange(1, n + 1, dtype=np.int16), (words, 1))
     before = np.tile(np.arange(-1, n - 1, dtype=np.int16), (words, 1))
     joined = np.full((words, n), -1, np.int32)
@@ -155,7 +163,9 @@ def _merge_side_by_side(model: Model, pieces: np.ndarray, keys: np.ndarray, drop
         new = _join(model, pieces[rows, i], pieces[rows, j])
         possible = np.flatnonzero(new >= 0)
         rows, i, j, new = rows[possible], i[possible], j[possible], new[possible]
-        kept = ~_skipped(keys[rows], i, j, after[rows, j], dropout)
+        end = after[rows, j]
+        kept = ~_skipped(keys[rows], i, j, end, dropout)
+        considered.append((rows, np.stack((i, j, end)).astype(np.int16), ~kept))
         joined[rows[kept], i[kept]], rank[rows[kept], i[kept]] = new[kept], model.order[new[kept]]
 
     for i in range(n - 1):
@@ -166,7 +176,7 @@ def _merge_side_by_side(model: Model, pieces: np.ndarray, keys: np.ndarray, drop
         live = rank[rows, best] != NONE
         rows, best = rows[live], best[live]
         if not len(rows):
-            return pieces
+            break
         gone = after[rows, best]
         pieces[rows, best] = joined[rows, best]
         pieces[rows, gone], rank[rows, gone] = -1, NONE
@@ -178,6 +188,42 @@ def _merge_side_by_side(model: Model, pieces: np.ndarray, keys: np.ndarray, drop
         previous = before[rows, best]
         has = previous >= 0
         offer(rows[has], previous[has])
+    found, spans, skipped = (np.concatenate(x, -1) for x in zip(*considered))
+    order = np.argsort(found, kind="stable")
+    return pieces, Considered(found[order], spans[:, order], skipped[order])
+
+
+def merge_words(model: Model, pieces: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+    """Words of equal length merged, one a row, each by the draws of its own key.
+
+    One word of a group of equal ones goes first. Those whose draws agree with
+    it on every merge that it considered would take the same steps, so they get
+    its pieces. The others form new groups by their draws, until none is left.
+    """
+    out, left = np.empty_like(pieces), np.arange(len(pieces))
+    groups = np.full(len(pieces), pieces.shape[1], np.uint64)
+    for column in pieces.T:
+        groups = mix(groups + column.astype(np.uint64))
+    chance = 0.0  # Most words have no merge skipped, so that agenda goes first.
+    while len(left):
+        _, first, group = np.unique(groups, return_index=True, return_inverse=True)
+        merged, considered = _merge_side_by_side(model, pieces[left[first]], keys[left[first]], chance)
+        if dropout <= 0:
+            return merged[group]
+        # The considered merges of each word's group, word by word.
+        counts = np.bincount(considered.rows, minlength=len(first))
+        own = counts[group]
+        ends = np.cumsum(own)
+        at = np.repeat((np.cumsum(counts) - counts)[group] - ends + own, own) + np.arange(own.sum())
+        word = np.repeat(np.arange(len(left)), own)
+        skipped = _skipped(keys[left[word]], *considered.spans[:, at], dropout)
+        differs = np.bincount(word[skipped != considered.skipped[at]], minlength=len(left)) > 0
+        out[left[~differs]] = merged[group[~differs]]
+        # Words of a group have the same list, so the places of the skipped merges in it tell their draws apart.
+        marks = np.zeros(len(left) + 1, np.uint64)
+        np.add.at(marks, word[skipped], mix(at[skipped].astype(np.uint64) + np.uint64(1)))
+        groups, left, chance = mix(groups + mix(marks[:-1] + np.uint64(1)))[differs], left[differs], dropout
+    return out
 
 
 def encode_texts(model: Model, texts: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
@@ -199,9 +245,9 @@ def encode_texts(model: Model, texts: list[str], keys: np.ndarray, dropout: floa
     begins[text_starts[text_starts < len(points)]] = True
     starts = np.flatnonzero(begins)
     lengths = np.diff(np.append(starts, len(points)))
-    # The draw depends on the text and the word's place in it, and the merges skipped on the word and the draw.
+    # The merges skipped depend on the text and the word's place in it.
     word_text = np.searchsorted(text_ends, starts, "right")
-    draws = mix(keys[word_text] + (starts - text_starts[word_text]).astype(np.uint64)) % np.uint64(DRAWS) if dropout > 0 else np.zeros(len(starts), np.uint64)
+    word_keys = mix(keys[word_text] + (starts - text_starts[word_text]).astype(np.uint64))
     out = own.astype(np.int32)
     for length in np.unique(lengths):
         if length < 2:
@@ -210,16 +256,11 @@ def encode_texts(model: Model, texts: list[str], keys: np.ndarray, dropout: floa
         if length > SIDE_BY_SIDE:
             for word in words:
                 at = slice(starts[word], starts[word] + length)
-                key = int(_word_keys(own[at][None, :], draws[word : word + 1])[0])
-                merged = merge_long(model, own[at].tolist(), key, dropout)
+                merged = merge_long(model, own[at].tolist(), int(word_keys[word]), dropout)
                 out[at] = merged + [-1] * (length - len(merged))
             continue
         places = starts[words][:, None] + np.arange(length)
-        rows = own[places].astype(np.int32)
-        word_keys = _word_keys(rows, draws[words])
-        # Each distinct word and draw is merged once.
-        _, first, where = np.unique(word_keys, return_index=True, return_inverse=True)
-        out[places] = _merge_side_by_side(model, rows[first], word_keys[first], dropout)[where]
+        out[places] = merge_words(model, own[places].astype(np.int32), word_keys[words], dropout)
     counts = (out >= 0).astype(np.int64)
     rare = np.flatnonzero(alone)
     in_bytes = [chr(x).encode() for x in points[rare].tolist()]
@@ -232,13 +273,6 @@ def encode_texts(model: Model, texts: list[str], keys: np.ndarray, dropout: floa
     return pieces, np.concatenate(([0], ends))[np.concatenate((text_starts, text_ends[-1:]))]
 
 
-def _word_keys(rows: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    keys = mix(draws + np.uint64(rows.shape[1] << 8))
-    for i in range(rows.shape[1]):
-        keys = mix(keys + rows[:, i].astype(np.uint64))
-    return keys
-
-
 def decode_pieces(model: Model, pieces: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     """UTF-8 of each list of pieces, without the leading space that encoding adds."""
     lengths = np.diff(model.offsets)[pieces]
