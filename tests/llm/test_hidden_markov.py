@@ -59,11 +59,23 @@ def test_training_never_lowers_the_likelihood(monkeypatch):
     pieces[3, 40:] = -1
     lengths = (pieces >= 0).sum(1)
     flat, last = pieces[pieces >= 0], -math.inf
-    model = H.first_guess(pieces, 0)
+    model = H.first_guess(np.bincount(flat, minlength=H.CLASSES + 1))
     for _ in range(6):
-        score = H.log_chances(flat, lengths, model).sum()
+        score, counts = H.log_chances(flat, lengths, model).sum(), H.expected_counts(pieces, model)
         assert score > last - 0.01
-        last, model = score, H.improved(H.expected_counts(pieces, model))
+        assert counts.likelihood == pytest.approx(score * math.log(10), rel=1e-5)
+        last, model = score, H.improved(counts)
+
+
+def test_states_come_from_all_training_texts(make_docs, letters, monkeypatch):
+    monkeypatch.setattr(H, "BATCH_BYTES", 500)
+    # Made-up prose in two languages; the first two rows are no training texts.
+    rows = [(i, " ".join(letters(150, 1 + i % 2, 60)[i:]), "s") for i in range(6)]
+
+    def scores(rows):
+        return {r["doc_id"]: r["score"] for r in H.text_chances(make_docs(rows).coalesce(1), F.col("doc_id") > 1).collect()}
+
+    assert scores(rows) == pytest.approx(scores(rows[::-1]), rel=1e-3)
 
 
 def test_no_rows_and_no_training_rows(make_docs):

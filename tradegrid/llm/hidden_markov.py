@@ -4,8 +4,9 @@ A text is a sequence of tokens: its words, with A-Z lower-cased, and an end.
 Each token belongs to a class given by its last letters. Hidden states follow
 each other and emit classes, and a class emits its words as often as the corpus
 has them. Baum-Welch learns the states: every task adds up expected counts over
-its texts, and their sums give the next parameters. Texts are scored by the
-scaled forward recursion, which gives their exact probability.
+its texts, and their sums give the next parameters, until the likelihood of all
+training texts, smoothing included, stops rising. Texts are scored by the scaled forward recursion,
+which gives their exact probability.
 
 States and classes are few, so parameters have a fixed size and can be sent to
 every task. Word counts grow with the corpus and are never brought together.
@@ -39,6 +40,8 @@ PIECE = 64
 #: Pieces handled at once, which bounds a task's memory.
 PIECES = 8192
 SMOOTHING = 0.1
+#: The likelihood has stopped rising when a pass adds less than this share of its logarithm.
+LEAST_RISE = 1e-6
 
 
 class Parameters(NamedTuple):
@@ -47,6 +50,15 @@ class Parameters(NamedTuple):
     emit: np.ndarray  # for each class a row with its chance in each state
 
 
+class Expected(NamedTuple):
+    """Expected counts in the shapes of the parameters, and the log-likelihood under the model that gave them."""
+
+    start: np.ndarray
+    step: np.ndarray
+    emit: np.ndarray
+    likelihood: np.ndarray
+
+
 def _classes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The class of each word, from its last three bytes."""
     code = np.zeros(len(starts), np.uint64)
@@ -99,13 +111,13 @@ def pieces_for_training(row: dict) -> np.ndarray:
     return out.reshape(-1, PIECE)
 
 
-def expected_counts(pieces: np.ndarray, model: Parameters) -> Parameters:
+def expected_counts(pieces: np.ndarray, model: Parameters) -> Expected:
     """Baum-Welch sums over pieces: how often states start, follow each other and emit each class."""
     parts = [_expected_counts(pieces[i : i + PIECES], model) for i in range(0, max(1, len(pieces)), PIECES)]
-    return Parameters(*map(sum, zip(*parts)))
+    return Expected(*map(sum, zip(*parts)))
 
 
-def _expected_counts(pieces: np.ndarray, model: Parameters) -> Parameters:
+def _expected_counts(pieces: np.ndarray, model: Parameters) -> Expected:
     start, step, emit = (x.astype(np.float32) for x in model)
     states = len(start)
     # Places after the end of a piece emit the same in every state.
@@ -128,10 +140,11 @@ def _expected_counts(pieces: np.ndarray, model: Parameters) -> Parameters:
     flat = pieces.T.ravel()
     flat = np.where(flat < 0, CLASSES + 1, flat)
     emitted = np.column_stack([np.bincount(flat, shares[:, :, k].ravel(), CLASSES + 2)[: CLASSES + 1] for k in range(states)])
-    return Parameters(shares[0].sum(0).astype(float), steps * model.step, emitted)
+    likelihood = np.log(scale[:, :, 0], dtype=float).sum(where=inside.T)
+    return Expected(shares[0].sum(0).astype(float), steps * model.step, emitted, likelihood)
 
 
-def improved(counts: Parameters) -> Parameters:
+def improved(counts: Parameters | Expected) -> Parameters:
     """Parameters from expected counts; everything keeps a small chance."""
 
     def shares(x: np.ndarray, axis: int) -> np.ndarray:
@@ -140,14 +153,10 @@ def improved(counts: Parameters) -> Parameters:
     return Parameters(shares(counts.start, 0), shares(counts.step, 1), shares(counts.emit, 0))
 
 
-def first_guess(pieces: np.ndarray, rounds: int = 25, states: int = STATES) -> Parameters:
-    """Parameters that Baum-Welch finds on a few pieces from a random start."""
-    drawn = np.random.default_rng(7)
-    share = np.bincount(pieces[pieces >= 0], minlength=CLASSES + 1)[:, None] * drawn.uniform(0.5, 1.5, (CLASSES + 1, states))
-    model = improved(Parameters(np.ones(states), np.eye(states) * 20 + 1, share))
-    for _ in range(rounds if len(pieces) else 0):
-        model = improved(expected_counts(pieces, model))
-    return model
+def first_guess(class_tokens: np.ndarray, states: int = STATES) -> Parameters:
+    """Random parameters around the frequencies of the classes, the same for the same counts."""
+    share = class_tokens[:, None] * np.random.default_rng(7).uniform(0.5, 1.5, (CLASSES + 1, states))
+    return improved(Parameters(np.ones(states), np.eye(states) * 20 + 1, share))
 
 
 def log_chances(classes: np.ndarray, lengths: np.ndarray, model: Parameters) -> np.ndarray:
@@ -180,7 +189,7 @@ def _sums(cells: DataFrame, *columns: str) -> np.ndarray:
     return np.stack([rows[c].to_numpy() for c in columns])
 
 
-def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text", passes: int = 2) -> DataFrame:
+def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """log10 probabilities of all texts under models of the rows where ``train`` is true.
 
     Returns ``id_column``, ``n_tokens``, ``n_known`` (tokens that occur in
@@ -228,28 +237,25 @@ def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text
     by_class = totals.where("batch IS NULL").select(F.posexplode(F.arrays_zip("class_tokens", "class_words")).alias("cell", "x")).select("cell", "x.*")
     class_tokens, class_words = _sums(by_class, "class_tokens", "class_words") if slots and not packed.isEmpty() else np.zeros((2, CLASSES + 1))
 
-    # States: a first guess from two batches, then passes over all training texts.
-    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [pieces_for_training(row) for batch in batches for row in batch.to_pylist()]
-        yield _cells(first_guess(np.concatenate([np.zeros((0, PIECE), np.int32), *pieces])))
-
+    # States: passes over all training texts.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for row in batch.to_pylist():
                 part = expected_counts(pieces_for_training(row), model)
-                total = Parameters(*map(np.add, total, part)) if total else part
+                total = Expected(*map(np.add, total, part)) if total else part
         if total:
             yield _cells(total)
 
-    sequences = packed.select("batch", "train", "lengths", "tokens", "classes")
-    cells = "cell int, value double"
-    few = sequences.join(F.broadcast(sequences.select("batch").orderBy("batch").limit(2)), "batch")
-    model = _parameters(_sums(few.repartition(1).sortWithinPartitions("batch").mapInArrow(guess, cells), "value")[0])
-    for _ in range(passes):
-        counts = _sums(sequences.mapInArrow(count, cells), "value")
-        if counts.size:
-            model = improved(_parameters(counts[0]))
+    sequences = packed.select("train", "lengths", "tokens", "classes")
+    model, likelihood, rising = first_guess(class_tokens), -np.inf, class_tokens.sum() > 0
+    while rising:
+        *counts, reached = _sums(sequences.mapInArrow(count, "cell int, value double"), "value")[0]
+        # With smoothing, this sum rises in every pass; the likelihood alone may fall on the way.
+        reached += SMOOTHING * sum(np.log(x).sum() for x in model)
+        rising = reached - likelihood > LEAST_RISE * abs(reached)
+        if rising:
+            model, likelihood = improved(_parameters(np.array(counts))), reached
 
     all_tokens, all_words = int(class_tokens.sum()), int(class_words.sum())
 
@@ -279,9 +285,9 @@ def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text
     return scored.select(F.col("id").cast(docs.schema[id_column].dataType).alias(id_column), "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _cells(model: Parameters) -> pa.RecordBatch:
-    """Parameters or counts as rows of cell and value."""
-    values = np.concatenate([x.ravel() for x in model]).astype(float)
+def _cells(counts: Expected) -> pa.RecordBatch:
+    """Expected counts as rows of cell and value, the likelihood last."""
+    values = np.concatenate([np.ravel(x) for x in counts]).astype(float)
     return pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["cell", "value"])
 
 
