@@ -4,15 +4,15 @@ Each stage takes all documents that the one before it kept, as
 ``(spark, docs, tables_dir)``. Its result is written as Parquet and read again
 for the next stage, so a lost executor never sends the job back to the start.
 
-Rows are told apart by ``doc_id``: rows with the same id stay or go together,
-and a row without an id doesn't pass the first stage.
+Every row is decided by itself, also one that shares its ``doc_id`` with others
+or has none.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradegrid.llm.exact_dedup import exact_duplicates
@@ -24,33 +24,51 @@ from tradegrid.llm.queries import MIX_WEIGHTS, QUALITY_BAR
 from tradegrid.llm.tables import saved
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; the side with the texts is not sorted."""
-    return docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``row_key``, written so that every later read finds the same."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` made from each row's content, which is the same in every run; equal rows are numbered."""
+    content = F.xxhash64(*docs.columns)
+    number = F.row_number().over(Window.partitionBy(content).orderBy(content))
+    return docs.withColumn("row_key", F.concat_ws(":", content.cast("string"), number.cast("string")))
+
+
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is in ``keys``, without it; the side with the texts is not sorted."""
+    return rows.join(keys.hint("shuffle_hash"), "row_key", "left_semi").drop("row_key")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier, trained on all labelled documents, doesn't reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
     weights = train_quality(docs.select(F.col("doc_id").alias("id"), "text").join(labels, "id"))
-    return _only(docs, quality_scores(docs, weights).where(F.col("score") >= QUALITY_BAR).select("doc_id"))
+    rows = _keyed(docs)
+    return _only(rows, quality_scores(rows, weights, "row_key").where(F.col("score") >= QUALITY_BAR).select("row_key"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("doc_id = keep_id").select("doc_id"))
+    rows = _keyed(docs)
+    found = exact_duplicates(rows.select(F.struct("doc_id", "row_key").alias("row"), "text"), "row")
+    return _only(rows, found.where("row.row_key = keep_id.row_key").select("row.row_key"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of similar texts."""
-    return _only(docs, similar_texts(docs).where("doc_id = component_id").select("doc_id"))
+    rows = _keyed(docs)
+    found = similar_texts(rows, "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    return _only(rows, found.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the training mix takes them."""
-    taken = mix_sources(docs, MIX_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    copies = taken.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return docs.join(copies.select("doc_id").hint("shuffle_hash"), "doc_id").select(docs.columns)
+    rows = _numbered(docs)
+    taken = mix_sources(rows, MIX_WEIGHTS, id_column="row_key").where("copies > 0")
+    copies = taken.select("row_key", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return rows.join(copies.select("row_key").hint("shuffle_hash"), "row_key").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
