@@ -18,6 +18,7 @@ from tradegrid.llm.mixing import mix_sources
 from tradegrid.llm.personal_data import BASE_KINDS, personal_data
 from tradegrid.llm.pieces import encode_pieces
 from tradegrid.llm.quality import quality_scores, train_quality
+from tradegrid.llm.secret_scan import CERTAIN, secrets
 from tradegrid.llm.token_counts import token_counts
 from tradegrid.llm.top_k import top_inner_products
 from tradegrid.llm.warc import read_archives, with_revisits, write_archives
@@ -129,3 +130,19 @@ def document_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """log10 probability of every document under a language model of nine tenths of them."""
     scores = text_chances(_table(spark, tables_dir, "documents"), _fold("doc_id", 10) != 0)
     return scores.select("doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the certain kinds, their checksum, all spans and how many look live."""
+    found = secrets(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda x: x["certain"])
+    live = F.size(F.filter("spans", lambda x: x["live"])).cast("long").alias("n_live")
+    counts = [number(x.kind) for x in CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), live)
