@@ -19,6 +19,7 @@ from tradegrid.llm.personal_data import BASE_KINDS, personal_data
 from tradegrid.llm.pieces import encode_pieces
 from tradegrid.llm.quality import quality_scores, train_quality
 from tradegrid.llm.secret_scan import CERTAIN, secrets
+from tradegrid.llm.spelling import spelling_variants
 from tradegrid.llm.token_counts import token_counts
 from tradegrid.llm.top_k import top_inner_products
 from tradegrid.llm.warc import read_archives, with_revisits, write_archives
@@ -146,3 +147,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = F.size(F.filter("spans", lambda x: x["live"])).cast("long").alias("n_live")
     counts = [number(x.kind) for x in CERTAIN]
     return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), live)
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with the more frequent word that each is a variant of."""
+    return spelling_variants(_table(spark, tables_dir, "documents"))

@@ -142,3 +142,12 @@ def pieces_of(batches, column: str, size: int):
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
             yield batch.slice(low, high - low)
             low = high
+
+
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given stretches of the texts as binary values, with A-Z lower-cased."""
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    found = data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    found = np.where((found >= ord("A")) & (found <= ord("Z")), found + 32, found).astype(np.uint8)
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(found)])
