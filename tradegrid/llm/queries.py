@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradegrid.llm.collocations import collocations
 from tradegrid.llm.exact_dedup import exact_duplicates
 from tradegrid.llm.hidden_markov import text_chances
 from tradegrid.llm.jaccard_join import similar_texts
@@ -152,3 +153,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of all documents with the more frequent word that each is a variant of."""
     return spelling_variants(_table(spark, tables_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, tables_dir, "documents"), 2000)
