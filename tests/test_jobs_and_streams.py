@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradegrid.operators import energy_totals as EN
 from tradegrid.plans import jobs as J
-from tradegrid.plans import sinks, storage
+from tradegrid.plans import storage, store
 from tradegrid.sources import energy as E
 from tradegrid.sources import kv as K
 from tradegrid.sources.lines import LINE_SCHEMA
@@ -90,7 +90,7 @@ def test_trade_job_restart_replaces_partial_and_is_idempotent(spark, tmp_path):
     assert first == second == EXPECTED_KV
     months = sorted(r.value for r in spark.read.text(f"{out}/monthlyTradeTrends").collect())
     assert months == ["(2023-03,(150.0,15.0))", "(2023-04,(1.2000025E7,0.0))", "(2023-4,(8.0,4.0))"]
-    assert len(sinks.latest_version(spark, kv_root)) == 2 and sinks.latest_version(spark, kv_root)[0] == 1
+    assert store.published_runs(spark, kv_root) == {"r"}
 
 
 def test_migration_restart_appends_each_document_once(spark, tmp_path):
@@ -227,7 +227,7 @@ def test_trade_job_from_delivered_text_files(spark, tmp_path):
     kv_df(spark).write.parquet(kv_path)
     out, kv_root = str(tmp_path / "out"), str(tmp_path / "kv")
     assert main(["trade-job", str(tmp_path / "landing"), kv_path, out, kv_root, "--quarantine", str(tmp_path / "q")]) == 0
-    assert kv_dict(sinks.read_kv_version(spark, kv_root)) == EXPECTED_KV
+    assert kv_dict(store.read_store(spark, kv_root)) == EXPECTED_KV
 
 
 def test_changelog_compaction_keeps_the_view(spark, tmp_path):

@@ -2,40 +2,73 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tradegrid.__main__ import main
 from tradegrid.functions import columns as C
 from tradegrid.operators.quality import quantity_value_swap_check
-from tradegrid.plans import sinks
-from tradegrid.plans.storage import work_folder
+from tradegrid.plans import store
+from tradegrid.plans.storage import list_names, mkdirs, try_rename, work_folder, write_text
 
 KV = "namespace string, field string, value string"
 
 
-def store(spark, root):
-    return {(r["field"], r["value"]) for r in sinks.read_kv_version(spark, root).collect()}
+def entries(spark, *rows):
+    return spark.createDataFrame(list(rows), KV)
+
+
+def found(spark, root):
+    return {tuple(r) for r in store.read_store(spark, root).collect()}
 
 
 def test_runs_keep_each_others_entries(spark):
-    root = work_folder(spark, "store")
-    first = spark.createDataFrame([("n", "old", "1")], KV)
-    sinks.publish_entries(spark.createDataFrame([("n", "a", "1")], KV), first, root, "2024-04")
-    assert "04" not in sinks.version_tags(spark, root) and "2024-04" in sinks.version_tags(spark, root)
-    sinks.publish_entries(spark.createDataFrame([("n", "b", "2")], KV), first, root, "04")
-    assert store(spark, root) == {("old", "1"), ("a", "1"), ("b", "2")}
-    assert sinks.version_tags(spark, root) == {"2024-04", "04"}
+    root, first = work_folder(spark, "store"), entries(spark, ("n", "old", "1"), ("other", "x", "1"))
+    store.publish(entries(spark, ("n", "a", "1")), first, root, "2024-04")
+    assert store.published_runs(spark, root) == {"2024-04"}
+    before = set(list_names(spark, root))
+    store.publish(entries(spark, ("n", "b", "2"), ("n", "a", "3")), first, root, "04")
+    assert found(spark, root) == {("n", "old", "1"), ("n", "a", "3"), ("n", "b", "2"), ("other", "x", "1")}
+    assert store.published_runs(spark, root) == {"2024-04", "04"}
+    # Only the hash that changed is written again.
+    (new,) = set(list_names(spark, root)) - before
+    assert [x for x in list_names(spark, f"{root}/{new}") if "=" in x] == ["namespace=n"]
+    store.publish(entries(spark, ("n", "b", "4")), first, root, "05")
+    assert found(spark, root) == {("n", "old", "1"), ("n", "a", "3"), ("n", "b", "4"), ("other", "x", "1")}
 
 
 def test_the_slower_of_two_publishers_starts_again(spark):
-    root = work_folder(spark, "store")
-    first, fast, slow = (spark.createDataFrame([("n", x, "1")], KV) for x in ("old", "fast", "slow"))
-    sinks.publish_entries(fast, first, root, "fast")
+    root, first = work_folder(spark, "store"), entries(spark, ("n", "old", "1"))
+    store.publish(entries(spark, ("n", "fast", "1")), first, root, "fast")
     # The slow one began before the fast one committed, so it aims at the same version.
-    with pytest.raises(sinks.VersionTaken):
-        sinks.write_version(sinks.kv_upsert(first, slow), root, "parquet", "namespace", "slow", after=0)
-    sinks.publish_entries(slow, first, root, "slow")
-    assert store(spark, root) == {("old", "1"), ("fast", "1"), ("slow", "1")}
+    with pytest.raises(store.VersionTaken):
+        store.commit(spark, root, 1, [], "slow")
+    store.publish(entries(spark, ("n", "slow", "1")), first, root, "slow")
+    assert found(spark, root) == {("n", x, "1") for x in ("old", "fast", "slow")}
+
+
+def test_two_publishers_after_a_stopped_one_both_keep_their_results(spark, monkeypatch):
+    monkeypatch.setattr(store, "CLAIM_SECONDS", 2)
+    root, first = work_folder(spark, "store"), entries(spark, ("n", "old", "1"))
+    # A publisher that stopped between its claim and its commit.
+    mkdirs(spark, f"{root}/_versions")
+    write_text(spark, f"{root}/_versions/claim-000001", "[]")
+    with ThreadPoolExecutor(2) as pool:
+        both = [pool.submit(store.publish, entries(spark, ("n", x, "1")), first, root, x) for x in "ab"]
+        assert [x.result(120) for x in both] == [None, None]
+    assert found(spark, root) == {("n", x, "1") for x in ("old", "a", "b")}
+    assert store.published_runs(spark, root) == {"a", "b"}
+
+
+def test_a_publisher_whose_claim_was_taken_over_cannot_commit(spark, monkeypatch):
+    monkeypatch.setattr(store, "CLAIM_SECONDS", 0)
+    root = work_folder(spark, "store")
+    mkdirs(spark, f"{root}/_versions")
+    claim = store._claim(spark, root, 1, "[]")
+    store.commit(spark, root, 1, [], "second")
+    assert not try_rename(spark, claim, f"{root}/_versions/v-000001-first")
+    assert store.published_runs(spark, root) == {"second"}
 
 
 def test_a_number_before_a_line_break_is_none(spark):

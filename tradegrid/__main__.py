@@ -3,12 +3,21 @@
     spark-submit --py-files tradegrid.zip tradegrid/__main__.py query product_totals /data/tables /data/out/pt
     python -m tradegrid energy-job /landing/energy /data/out/totalConsumptionAndProduction
     python -m tradegrid trade-job /landing/trade /data/kv/current /data/out /data/kv
+    python -m tradegrid migration-job /data/kv /data/documents --run-id 2024-04
+    python -m tradegrid trade-documents-job /landing/trade /data/kv/current /data/live --run-id 2024
+    python -m tradegrid chart-data-job /landing/energy /landing/trade /data/charts
 
-``query`` writes the named result as Parquet. The two jobs read delivered
-text files (every file under the input folder) and write their text result
-folders; ``trade-job`` also publishes a new version of the key-value table
-read from a Parquet path. ``--run-id`` with ``--resume`` restarts a stopped
+``query`` writes the named result as Parquet. The energy and trade jobs read
+delivered text files (every file under the input folder) and write their text
+result folders; ``trade-job`` also publishes into the key-value store, which
+starts from a Parquet table. ``--run-id`` with ``--resume`` restarts a stopped
 run of the same id.
+
+``migration-job`` appends documents made from a store to collections, and
+``trade-documents-job`` does both for each delivery folder of its input. Started
+again with the same ``--run-id``, they go on where they stopped.
+``chart-data-job`` writes result folders and, in ``points``, the data of all
+charts made from them.
 """
 
 from __future__ import annotations
@@ -19,7 +28,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from tradegrid.plans import jobs, queries
-from tradegrid.sources.kv import read_kv
+from tradegrid.plans.store import read_store
+from tradegrid.sources.kv import DOC_SCHEMA, read_kv
 from tradegrid.sources.lines import read_text_lines
 
 
@@ -48,6 +58,22 @@ def main(argv: list[str] | None = None) -> int:
     t.add_argument("--run-id")
     t.add_argument("--resume", action="store_true")
 
+    m = sub.add_parser("migration-job", help="documents from the entries of a key-value store")
+    m.add_argument("kv_root")
+    m.add_argument("documents")
+    m.add_argument("--run-id", required=True)
+
+    d = sub.add_parser("trade-documents-job", help="one trade run per delivery folder into a live store, then its migration")
+    d.add_argument("input")
+    d.add_argument("previous_kv")
+    d.add_argument("work_root")
+    d.add_argument("--run-id", required=True)
+
+    c = sub.add_parser("chart-data-job", help="the points of all charts from delivered meter and customs files")
+    c.add_argument("energy_input")
+    c.add_argument("trade_input")
+    c.add_argument("out_root")
+
     args = parser.parse_args(argv)
     fn = None
     if getattr(args, "resume", False) and not args.run_id:
@@ -62,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
         fn(spark, args.tables_dir).write.mode("errorifexists").parquet(args.out)
     elif args.command == "energy-job":
         jobs.energy_job(spark, read_text_lines(spark, args.input), args.out, args.quarantine, args.run_id, args.resume)
-    else:
+    elif args.command == "trade-job":
         jobs.trade_job(
             spark,
             read_text_lines(spark, args.input),
@@ -73,6 +99,16 @@ def main(argv: list[str] | None = None) -> int:
             args.run_id,
             args.resume,
         )
+    elif args.command == "chart-data-job":
+        lines = (read_text_lines(spark, x) for x in (args.energy_input, args.trade_input))
+        points = jobs.chart_data_job(spark, *lines, f"{args.out_root}/results", f"{args.out_root}/quarantine")
+        points.write.mode("errorifexists").parquet(f"{args.out_root}/points")
+    else:
+        none = spark.createDataFrame([], DOC_SCHEMA)
+        if args.command == "migration-job":
+            jobs.migration_job(spark, read_store(spark, args.kv_root), none, args.documents, args.run_id)
+        else:
+            jobs.trade_documents_job(spark, read_text_lines(spark, args.input), read_kv(spark, args.previous_kv), none, args.work_root, args.run_id)
     return 0
 
 

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
+from tradegrid.operators.ordering import with_positions
 from tradegrid.operators.trade_totals import rank_by_frequency
-from tradegrid.sources.saved import read_keyed_pairs, read_measure_tuples, read_partner_tuples
+from tradegrid.sources.saved import read_keyed_pairs, read_measure_tuples, read_partner_tuples, readable_pairs
 
 # Series names of the monthly trend chart and of the energy chart.
 QUANTITY_SERIES = ("Total Quantity", "Total Value")
 ENERGY_SERIES = ("Total Consumption", "Total Production")
+PARTNER_SERIES = "Trade Partners"
+SCATTER_SERIES = "Trade Data"
 
 
 def explode_partners(lists: DataFrame) -> DataFrame:
@@ -104,3 +107,37 @@ def volume_value_scatter_report(lines: DataFrame) -> DataFrame:
         C.log10_positive("a").alias("log_volume"),
         C.log10_positive("b").alias("log_value"),
     )
+
+
+def _chart_series(points: DataFrame, labels: tuple[str, str]) -> DataFrame:
+    """Two series of (period, a, b) points with positions in time order."""
+    placed = with_positions(points, [F.col("period")])
+    both = placed.select("position", F.col("period").alias("label"), F.col("a").alias(labels[0]), F.col("b").alias(labels[1]))
+    long = both.unpivot(["position", "label"], list(labels), "series", "y")
+    return long.select("series", "position", "label", F.lit(None).cast("double").alias("x"), "y")
+
+
+def chart_points(partners: DataFrame, months: DataFrame, energy: DataFrame, products: DataFrame) -> DataFrame:
+    """All points of the four charts, from the lines of four result folders: series, position, label, x, y.
+
+    The order of lines means nothing here. Of several keys of one month the
+    first by code point counts, and of several totals of one minute the one
+    with the latest second (then the last key). Unreadable lines are skipped.
+    The scatter chart has a point per product, without label or position.
+    """
+    ranked = partner_ranking_report(partners).select(
+        F.lit(PARTNER_SERIES).alias("series"), F.col("position").cast("long").alias("position"), F.col("partner").alias("label"),
+        F.lit(None).cast("double").alias("x"), F.col("frequency").cast("double").alias("y"),
+    )
+    month = F.col("month").isNotNull()
+    by_month = readable_pairs(months).withColumn("month", C.parse_year_month("key")).where(month)
+    by_month = by_month.groupBy(C.month_label("month").alias("period")).agg(F.min_by(F.struct("a", "b"), "key").alias("p")).select("period", "p.*")
+    p = C.minute_parts("key")
+    label = C.minute_label(p["year"], p["month"], p["day"], p["hour"], p["minute_of_hour"])
+    by_minute = readable_pairs(energy).where(p["minute"].isNotNull()).select(label.alias("period"), p["seconds"].alias("seconds"), "key", "a", "b")
+    by_minute = by_minute.groupBy("period").agg(F.max_by(F.struct("a", "b"), F.struct("seconds", "key")).alias("p")).select("period", "p.*")
+    scatter = readable_pairs(products, trim=True).select(
+        F.lit(SCATTER_SERIES).alias("series"), F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("label"),
+        F.col("a").alias("x"), F.col("b").alias("y"),
+    )
+    return ranked.unionByName(_chart_series(by_month, QUANTITY_SERIES)).unionByName(_chart_series(by_minute, ENERGY_SERIES)).unionByName(scatter)

@@ -17,16 +17,20 @@ moved aside (never deleted) and the staged folder renamed in its place.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions import columns as C
+from tradegrid.operators.reports import chart_points
 from tradegrid.operators.trade_totals import partner_counts
-from tradegrid.plans import sinks, storage
+from tradegrid.plans import sinks, storage, store
 from tradegrid.sources import energy as E
 from tradegrid.sources import kv as K
+from tradegrid.sources import saved as SV
 from tradegrid.sources import trade as T
 
 # Name of the energy result folder; the trade results are named in sources.kv.
@@ -143,7 +147,7 @@ def _grouping_id(members: tuple[str, ...]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(TRADE_GROUP_COLUMNS) if c not in members)
 
 
-def trade_keyed(lines: DataFrame) -> DataFrame:
+def trade_keyed(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """All three trade results and the rejected lines from one scan, as grouping sets.
 
     Every non-header line is counted in four grouping sets: per product, per
@@ -154,15 +158,17 @@ def trade_keyed(lines: DataFrame) -> DataFrame:
     shuffle carries about as many rows per task as there are distinct
     products, months and product-partner pairs in it, plus the rejects —
     far fewer than the (product, month, partner) combinations.
-    Column ``kind`` names the set of each row.
+    Column ``kind`` names the set of each row. With ``by``, everything is
+    computed for each combination of those columns of ``lines``.
     """
     ok, f = F.col("ok"), F.col("f")
     reason = T.reject_reason(F.col("line"), T.SEPARATOR, T.MIN_FIELDS, (T.QUANTITY_FIELD, T.VALUE_FIELD))
     # Validity and fields in a step of their own: each line is matched and split once.
     split = lines.where(~F.col("line").startswith(T.HEADER_PREFIX)).select(
-        "line_id", "file_name", "line_no", "line", T.valid_condition().alias("ok"), C.split_raw("line", T.SEPARATOR, 10).alias("f")
+        *by, "line_id", "file_name", "line_no", "line", T.valid_condition().alias("ok"), C.split_raw("line", T.SEPARATOR, 10).alias("f")
     )
     parsed = split.select(
+        *by,
         F.when(ok, F.get(f, 5)).alias("product_code"),
         F.when(ok, C.month_key(F.get(f, 2), F.get(f, 1))).alias("month_key"),
         F.when(ok, F.get(f, 6)).alias("country"),
@@ -173,7 +179,7 @@ def trade_keyed(lines: DataFrame) -> DataFrame:
         F.when(~ok, F.col("line_no")).alias("line_no"),
         F.when(~ok, reason).alias("reason"),
     )
-    grouped = parsed.groupingSets([list(m) for m in TRADE_SETS.values()], *TRADE_GROUP_COLUMNS).agg(
+    grouped = parsed.groupingSets([[*by, *m] for m in TRADE_SETS.values()], *by, *TRADE_GROUP_COLUMNS).agg(
         F.grouping_id().alias("_gid"),
         F.sum("quantity").alias("quantity"),
         F.sum("value").alias("value"),
@@ -219,6 +225,20 @@ def kv_entries_of(results: dict[str, DataFrame]) -> DataFrame:
     return product.unionByName(partners).unionByName(monthly)
 
 
+TRADE_RESULTS = (PRODUCT_RESULT, PARTNER_RESULT, MONTHLY_RESULT)
+
+
+def _write_trade_results(results: dict[str, DataFrame], folders: dict[str, str], run_id: str, resume: bool) -> None:
+    """Write the named trade results as text folders."""
+    for name, folder in folders.items():
+        if name == PARTNER_RESULT:
+            text = sinks.partner_tuple_lines(results[name])
+        else:
+            key = "product_code" if name == PRODUCT_RESULT else "month_key"
+            text = sinks.measure_tuple_lines(results[name], key, "quantity", "value")
+        sinks.write_text_folder(text, folder, run_id, replace_unfinished=resume)
+
+
 def trade_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -234,37 +254,104 @@ def trade_job(
     Writes ``<out_root>/totalTradeVolumeAndValue`` ('(code,(q,v))'),
     ``<out_root>/mainTradePartners`` ('(code,[A, B, A])') and
     ``<out_root>/monthlyTradeTrends`` ('(yyyy-M,(q,v))'), then publishes the
-    three namespaces in one committed version under ``kv_root``, over its
-    latest version or, in an empty store, over ``previous_kv``. A fresh run writes nothing if any result folder exists. A
-    resumed run (same ``run_id``) keeps what the stopped attempt finished,
-    replaces partial folders and publishes only if this run has not.
-    Returns the published key-value table.
+    three hashes in one version of the store under ``kv_root``, over its
+    latest version or, in an empty store, over ``previous_kv``. A fresh run
+    writes nothing if any result folder exists. A resumed run (same
+    ``run_id``) keeps what the stopped attempt finished, replaces partial
+    folders and publishes only if this run has not. Returns the store's entries.
     """
     run_id = run_id or uuid.uuid4().hex
-    folders = {name: f"{out_root.rstrip('/')}/{name}" for name in (PRODUCT_RESULT, PARTNER_RESULT, MONTHLY_RESULT)}
+    folders = {name: f"{out_root.rstrip('/')}/{name}" for name in TRADE_RESULTS}
     if not resume:
         existing = [f for f in (*folders.values(), quarantine_folder) if f and storage.exists(spark, f)]
         if existing:
             raise FileExistsError(f"result folders exist: {existing}")
-    done_publish = run_id in sinks.version_tags(spark, kv_root)
+    publish_due = run_id not in store.published_runs(spark, kv_root)
     todo = {n: f for n, f in folders.items() if not _finished_by_run(spark, f, run_id, resume)}
     quarantine_due = bool(quarantine_folder) and not _finished_by_run(spark, quarantine_folder, run_id, resume)
-    if todo or not done_publish or quarantine_due:
+    if todo or publish_due or quarantine_due:
         storage.checkpoint_root(spark)
         keyed = trade_keyed(lines).checkpoint()
         results = trade_results(keyed)
-        for name, folder in todo.items():
-            if name == PARTNER_RESULT:
-                text = sinks.partner_tuple_lines(results[name])
-            else:
-                key = "product_code" if name == PRODUCT_RESULT else "month_key"
-                text = sinks.measure_tuple_lines(results[name], key, "quantity", "value")
-            sinks.write_text_folder(text, folder, run_id, replace_unfinished=resume)
+        _write_trade_results(results, todo, run_id, resume)
         if quarantine_due:
             sinks.write_folder(trade_rejects(keyed), quarantine_folder, "parquet", run_id, replace_unfinished=resume)
-        if not done_publish:
-            sinks.publish_entries(kv_entries_of(results), previous_kv, kv_root, run_id)
-    return sinks.read_kv_version(spark, kv_root)
+        if publish_due:
+            store.publish(kv_entries_of(results), previous_kv, kv_root, run_id)
+    return store.read_store(spark, kv_root)
+
+
+def delivery_name(folder: str) -> str:
+    """A delivery folder's path, or address, as a name for files: readable, and different for different folders."""
+    return f"{re.sub('[^A-Za-z0-9]+', '-', folder).strip('-')}-{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
+
+
+def trade_documents_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    previous_kv: DataFrame,
+    existing_docs: DataFrame,
+    work_root: str,
+    run_id: str,
+) -> DataFrame:
+    """One trade run per delivery folder into one live store, then the store's migration into documents.
+
+    A delivery folder is ``file_name`` up to its last '/'. Its run writes three
+    text folders under ``<work_root>/output/<delivery_name>`` and publishes over what
+    the runs before it left in ``<work_root>/kv``. Folders follow each other in
+    code point order. Rejected lines go to ``<work_root>/quarantine``, documents
+    to ``<work_root>/documents``.
+
+    The lines are read once: results of all folders come from one aggregate,
+    written by folder. The store's versions record which runs have finished, so
+    a restart with the same ``run_id`` goes on with the first unfinished one, and
+    restarting a finished job changes nothing. Only the names of the delivery
+    folders are listed on the driver.
+    """
+    root = work_root.rstrip("/")
+    folder = F.regexp_extract("file_name", "^(.*)/[^/]*$", 1)
+    names = sorted(r[0] for r in lines.select(folder.alias("delivery")).distinct().collect())
+    runs = {name: f"{run_id}-{delivery_name(name)}" for name in names}
+    published = store.published_runs(spark, f"{root}/kv")
+    due = [name for name in names if runs[name] not in published]
+    quarantine_due = not _finished_by_run(spark, f"{root}/quarantine", run_id, resume=True)
+    if due or quarantine_due:
+        keyed_folder = storage.work_folder(spark, "delivery-results")
+        keyed = trade_keyed(lines.withColumn("delivery", folder), by=("delivery",)).withColumn("run", F.concat("delivery", F.lit("/")))
+        keyed.write.partitionBy("run").parquet(keyed_folder)
+        keyed = spark.read.schema(keyed.schema).parquet(keyed_folder)
+        if quarantine_due:
+            sinks.write_folder(trade_rejects(keyed), f"{root}/quarantine", "parquet", run_id, replace_unfinished=True)
+    for name in due:
+        results = trade_results(keyed.where(F.col("run") == f"{name}/"))
+        folders = {x: f"{root}/output/{delivery_name(name)}/{x}" for x in TRADE_RESULTS}
+        todo = {x: f for x, f in folders.items() if not _finished_by_run(spark, f, runs[name], resume=True)}
+        _write_trade_results(results, todo, runs[name], resume=True)
+        store.publish(kv_entries_of(results), previous_kv, f"{root}/kv", runs[name])
+    kv = store.read_store(spark, f"{root}/kv") if names else previous_kv
+    return migration_job(spark, kv, existing_docs, f"{root}/documents", run_id)
+
+
+def chart_data_job(spark: SparkSession, energy_lines: DataFrame, trade_lines: DataFrame, out_root: str, quarantine_root: str) -> DataFrame:
+    """The data behind all four charts, built from result folders that this job writes.
+
+    Writes the energy totals and the three trade results as text folders under
+    ``out_root`` and the rejected lines under ``quarantine_root``; nothing is
+    published. Fails without writing if one of these folders exists. The charts
+    then read the written folders only.
+    """
+    folders = {name: f"{out_root.rstrip('/')}/{name}" for name in (ENERGY_RESULT, *TRADE_RESULTS)}
+    quarantine = [f"{quarantine_root.rstrip('/')}/{name}" for name in ("energy", "trade")]
+    existing = [f for f in (*folders.values(), *quarantine) if storage.exists(spark, f)]
+    if existing:
+        raise FileExistsError(f"result folders exist: {existing}")
+    run_id = uuid.uuid4().hex
+    energy_job(spark, energy_lines, folders[ENERGY_RESULT], quarantine[0], run_id)
+    keyed = trade_keyed(trade_lines).checkpoint()
+    _write_trade_results(trade_results(keyed), {x: folders[x] for x in TRADE_RESULTS}, run_id, resume=False)
+    sinks.write_folder(trade_rejects(keyed), quarantine[1], "parquet", run_id)
+    read = {name: SV.read_part_files(spark, folder) for name, folder in folders.items()}
+    return chart_points(read[PARTNER_RESULT], read[MONTHLY_RESULT], read[ENERGY_RESULT], read[PRODUCT_RESULT])
 
 
 def monthly_publish_replay(lines: DataFrame) -> DataFrame:
@@ -387,7 +474,8 @@ def migration_job(
     """Migrate product totals, then partner lists, then monthly totals into the collections.
 
     New documents are appended under ``<store>/<collection>/run_id=<run_id>``;
-    entries that cannot be unpacked go to ``<store>/_quarantine/<run_id>``.
+    entries that cannot be unpacked go to ``<store>/_quarantine/<run_id>``. Only
+    the hashes of the wanted ``collections`` are read.
     Appending never replaces. Progress is the appended documents
     themselves: a restart with the same ``run_id`` reads only its own run's
     folder and appends the ids not yet there, so a stop after any number of
@@ -398,19 +486,20 @@ def migration_job(
     Returns every document after the run.
     """
     storage.checkpoint_root(spark)
-    rows = migration_rows(kv, run_id).checkpoint()
+    rows = migration_rows(kv.where(F.col("namespace").isin(*collections)), run_id).checkpoint()
     docs = rows.where(F.col("reason").isNull()).select(*[f.name for f in K.DOC_SCHEMA.fields])
+    rejects = rows.where(F.col("reason").isNotNull())
     for collection in collections:
         new = docs.where(F.col("collection") == collection)
         present = read_appended(spark, store, collection, run_id).select("doc_id")
         missing = new.join(present, "doc_id", "left_anti")
         sinks.append_documents(missing, f"{store.rstrip('/')}/{collection}/run_id={run_id}")
-    rejects = rows.where(F.col("reason").isNotNull()).select(
-        F.col("collection").alias("namespace"), "field", F.col("raw_value").alias("value"), "reason"
-    )
-    quarantine = f"{store.rstrip('/')}/_quarantine/{run_id}"
-    if not _finished_by_run(spark, quarantine, run_id, resume=True):
-        sinks.write_folder(rejects, quarantine, "parquet", run_id, replace_unfinished=True)
+        quarantine = f"{store.rstrip('/')}/_quarantine/{run_id}/collection={collection}"
+        # Partner lists always unpack.
+        if collection != PARTNER_RESULT and not _finished_by_run(spark, quarantine, run_id, resume=True):
+            own = rejects.where(F.col("collection") == collection)
+            own = own.select(F.col("collection").alias("namespace"), "field", F.col("raw_value").alias("value"), "reason")
+            sinks.write_folder(own, quarantine, "parquet", run_id, replace_unfinished=True)
     appended = [read_appended(spark, store, c) for c in MIGRATION_ORDER]
     out = existing_docs.select(*[f.name for f in K.DOC_SCHEMA.fields])
     for a in appended:

@@ -279,6 +279,20 @@ def trade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trade_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One trade run per delivery folder into a live store, migrated into the collections at the end."""
+    work = storage.work_folder(spark, "trade_documents_job")
+    return J.trade_documents_job(
+        spark, trade_lines(spark, tables_dir), kv_table(spark, tables_dir), documents(spark, tables_dir), work, uuid.uuid4().hex
+    )
+
+
+def chart_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points of all four charts, from result folders written by the energy and trade jobs."""
+    work = storage.work_folder(spark, "chart_data_job")
+    return J.chart_data_job(spark, energy_lines(spark, tables_dir), trade_lines(spark, tables_dir), f"{work}/output", f"{work}/quarantine")
+
+
 # ----------------------------------------------------------- energy lines
 
 def energy_reading_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,6 @@ state and never a half-written one.
 
 from __future__ import annotations
 
-import time
-
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,83 +113,25 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return number, f"{root.rstrip('/')}/{folder}"
 
 
-def version_tags(spark: SparkSession, root: str) -> set[str]:
-    """The tags (run ids) of all committed versions."""
-    folders = [n.split("-", 2)[2] for n in storage.list_names(spark, _versions_root(root)) if n.startswith("v-")]
-    return {f.split("-", 3)[3] for f in folders if f.count("-") >= 3}
-
-
-def publish_entries(entries: DataFrame, first: DataFrame, root: str, run_id: str) -> str:
-    """Set ``entries`` in the key-value table under ``root`` and commit the result as its next version.
-
-    The entries go over the latest version, so those of earlier runs stay;
-    ``first`` is the table to start from while there is no version. Of two
-    publishers that wrote the same version number one wins, and the other
-    starts again from the winner's version.
-    """
-    spark = entries.sparkSession
-    while True:
-        last = latest_version(spark, root)
-        base = first if last is None else spark.read.schema(KV_SCHEMA).parquet(last[1]).select("namespace", "field", "value")
-        try:
-            return write_version(kv_upsert(base, entries), root, "parquet", "namespace", run_id, after=last[0] if last else 0)
-        except VersionTaken:
-            continue
-
-
-class VersionTaken(Exception):
-    """Another writer committed the version number first."""
-
-
-#: Seconds after which a claimed version without a commit counts as given up.
-CLAIM_SECONDS = 30
-
-
-def _claim(spark: SparkSession, root: str, number: int) -> None:
-    """Reserve a version number; creating the claim file succeeds for one writer only."""
-    try:
-        storage.touch(spark, f"{_versions_root(root)}/claim-{number:06d}")
-        return
-    except Py4JJavaError:
-        pass
-    for _ in range(CLAIM_SECONDS):
-        last = latest_version(spark, root)
-        if last and last[0] >= number:
-            raise VersionTaken(number)
-        time.sleep(1)
-
-
-def write_version(
-    df: DataFrame,
-    root: str,
-    fmt: str = "parquet",
-    partition_by: str | None = None,
-    tag: str | None = None,
-    after: int | None = None,
-) -> str:
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: str | None = None) -> str:
     """Write ``df`` as the next complete version of a table and commit it.
 
     The data goes to a fresh folder; the commit is an empty marker file
-    ``_versions/v-<n>-<folder>`` created after the write finished; ``tag``
-    (a run id) ends the folder name so a restart can see its own publish. A
-    crash before the marker leaves an unreferenced folder and the previous
-    version current. With ``after``, the version made from that number, the
-    commit raises ``VersionTaken`` if another writer made the next one.
+    ``_versions/v-<n>-<folder>`` created after the write finished. A crash
+    before the marker leaves an unreferenced folder and the previous version
+    current. A table written this way has one writer; the store that several
+    jobs publish into is in ``plans.store``.
     """
     spark = df.sparkSession
     last = latest_version(spark, root)
-    number = after + 1 if after is not None else 1 if last is None else last[0] + 1
+    number = 1 if last is None else last[0] + 1
     folder = f"data-{number:06d}-{storage.staging_name('x').rsplit('-', 1)[1]}"
-    if tag:
-        folder = f"{folder}-{tag}"
     path = f"{root.rstrip('/')}/{folder}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.format(fmt).save(path)
     storage.mkdirs(spark, _versions_root(root))
-    if after is not None:
-        _claim(spark, root, number)
     storage.touch(spark, f"{_versions_root(root)}/v-{number:06d}-{folder}")
     return path
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 RUN_PREFIX = "_run-"
@@ -64,6 +65,46 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def try_rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a file that another process may rename at the same time; False if that one was first."""
+    fs, s = _fs(spark, src)
+    try:
+        return bool(fs.rename(s, _fs(spark, dst)[1]))
+    except Py4JJavaError:
+        if fs.exists(s):
+            raise
+        return False
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, or None if it is gone."""
+    fs, p = _fs(spark, path)
+    try:
+        return int(fs.getFileStatus(p).getModificationTime())
+    except Py4JJavaError:
+        return None
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

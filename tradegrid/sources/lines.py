@@ -40,9 +40,9 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
         found = spark.read.format(kind).option("recursiveFileLookup", "true")
         return (found.option("pathGlobFilter", glob) if glob else found).load(path)
 
-    # Only names and times are read here. Spark lists all files on the driver anyway, so they can be sent to every task.
+    # Only names and times are read here. Spark sends them to every task if they are few.
     files = reader("binaryFile").select(F.col("_metadata.file_path").alias("file_name"), F.col("modificationTime").alias("received_at"))
-    arrived = F.broadcast(with_positions(files, [F.col("received_at"), F.col("file_name")], "arrival"))
+    arrived = with_positions(files, [F.col("received_at"), F.col("file_name")], "arrival")
     # A task reads one full block of a file, or several short ones, so its row numbers stay below the block's length.
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     raw = reader("text").select(

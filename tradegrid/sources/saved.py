@@ -124,6 +124,16 @@ def read_keyed_pairs(lines: DataFrame, what: str) -> DataFrame:
     )
 
 
+def readable_pairs(lines: DataFrame, trim: bool = False) -> DataFrame:
+    """Rows (key, a, b) of a saved '(key,(a,b))' folder; short lines and those without two numbers are skipped.
+
+    ``trim`` removes white space around the whole tuple first.
+    """
+    t = _tokens(lines, "()", trim=trim).where(F.size("_t") >= 3)
+    a, b = (C.parse_measure(F.get(F.col("_t"), i)) for i in (1, 2))
+    return t.select(F.get(F.col("_t"), 0).alias("key"), a.alias("a"), b.alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+
+
 _PART_LINES_SQL = "SELECT file_name, line_no, line FROM saved_results WHERE dir_name = '{folder}' AND starts_with(file_name, 'part-')"
 
 SCAN_MONTHLY_PART_FILES_SQL = (
