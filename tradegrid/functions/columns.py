@@ -211,6 +211,12 @@ def hour_label(year: Column, month: Column, day: Column, hour: Column) -> Column
     return F.format_string("%04d-%02d-%02d %02d", year, month, day, hour)
 
 
+def hour_number_label(hour: Column) -> Column:
+    """'yyyy-MM-dd HH' of a number of hours since 1970-01-01 00, with 24 in every day."""
+    day = F.date_from_unix_date(F.floor(hour / 24).cast("int"))
+    return hour_label(F.year(day), F.month(day), F.day(day), F.pmod(hour, F.lit(24)))
+
+
 def minute_label(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
     """'yyyy-MM-dd HH:mm' from integer parts."""
     return F.format_string("%04d-%02d-%02d %02d:%02d", year, month, day, hour, minute)

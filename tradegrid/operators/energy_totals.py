@@ -94,14 +94,10 @@ def energy_meter_gaps(readings: DataFrame) -> DataFrame:
     )
     before = F.lag("hour").over(Window.partitionBy("meter").orderBy("hour"))
 
-    def label(hour: F.Column) -> F.Column:
-        day = F.date_from_unix_date(F.floor(hour / 24).cast("int"))
-        return C.hour_label(F.year(day), F.month(day), F.day(day), F.pmod(hour, F.lit(24)))
-
     return hours.withColumn("before", before).where(F.col("hour") - F.col("before") > 1).select(
         "meter",
-        label(F.col("before") + 1).alias("first_hour"),
-        label(F.col("hour") - 1).alias("last_hour"),
+        C.hour_number_label(F.col("before") + 1).alias("first_hour"),
+        C.hour_number_label(F.col("hour") - 1).alias("last_hour"),
         (F.col("hour") - F.col("before") - 1).cast("long").alias("hours"),
     )
 

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.operators import energy_totals as EN
+from tradegrid.operators import meters as ME
 from tradegrid.operators import models as M
 from tradegrid.operators import quality as Q
 from tradegrid.operators import reports as R
 from tradegrid.operators import sketches as S
 from tradegrid.operators import trade_totals as TT
+from tradegrid.operators import trade_trends as TR
 from tradegrid.plans import jobs as J
 from tradegrid.plans import sinks, storage
 from tradegrid.sources import energy as E
@@ -244,6 +246,21 @@ def product_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.product_value_trend(records(spark, tables_dir))
 
 
+def product_value_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a product's traded value moved to a new lasting level."""
+    return TR.product_value_breaks(records(spark, tables_dir))
+
+
+def monthly_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each calendar month's traded value grew with every delivery."""
+    return TR.monthly_revisions(records(spark, tables_dir))
+
+
+def trade_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-month price changes of imports and exports, apart from what was traded."""
+    return TR.trade_price_index(records(spark, tables_dir))
+
+
 def monthly_publish_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product totals left in the store after one trade run per file, in arrival order."""
     return J.monthly_publish_replay(trade_lines(spark, tables_dir))
@@ -339,6 +356,16 @@ def energy_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EN.overdue_readings_by_file(spark.read.parquet(out))
 
 
+def meter_load_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters grouped by the shape of their average day."""
+    return ME.meter_load_groups(ME.clocked_readings(energy_lines(spark, tables_dir)))
+
+
+def simultaneous_meter_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grid zone, when most of its meters were without readings at once."""
+    return ME.simultaneous_meter_outages(ME.clocked_readings(energy_lines(spark, tables_dir)))
+
+
 def energy_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One point per minute, the latest timestamp of the minute winning."""
     return EN.energy_minute_series(readings(spark, tables_dir))
