@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from tradegrid.llm.components import components
 from tradegrid.llm.jaccard_join import similar_texts
 
@@ -30,7 +32,8 @@ def expected(rows, words=5, percent=75):
     return sorted((rows[i][0], len(sets[i]), rows[find(i)][0]) for i in range(len(rows)))
 
 
-def test_near_copies_chains_and_odd_rows(make_docs, letters):
+@pytest.mark.parametrize("show_all", [False, True])
+def test_near_copies_chains_and_odd_rows(make_docs, letters, show_all):
     drawn, rows = random.Random(3), []
 
     def edited(words, n):
@@ -52,7 +55,7 @@ def test_near_copies_chains_and_odd_rows(make_docs, letters):
     rows += ["one", "ONE ", "one two", "one two three four five", "one two  three four five", None, "", " \n", "x", None, rows[5].upper()]
     drawn.shuffle(rows)
     rows = [(i * 3 + 1, text, None) for i, text in enumerate(rows)]
-    found = similar_texts(make_docs(rows))
+    found = similar_texts(make_docs(rows), show_all=show_all)
     assert sorted(map(tuple, found.collect())) == expected(rows)
 
 

@@ -61,5 +61,22 @@ def test_settling_keeps_sums_and_chances():
     assert all(abs(h / runs - fraction) < 0.04 for h in hits)
 
 
+def test_text_sizes_get_their_due():
+    drawn, taken = __import__("random").Random(9), {10: 0, 3: 0}
+    for _ in range(600):
+        rows = pd.DataFrame({"size": [10] * 5 + [3] * 20, "draw": [drawn.random() for _ in range(25)], "fraction": 0.3})
+        out = settle(rows, True)
+        assert abs((out["size"] * out["fraction"]).sum() - 33) <= 3
+        for size in taken:
+            taken[size] += out.loc[out["size"] == size, "fraction"].mean() / 600
+    assert all(abs(x - 0.3) < 0.025 for x in taken.values())
+
+
+def test_a_very_long_text_is_settled_first():
+    rows = pd.DataFrame({"size": [9000] + [30] * 400, "draw": [i / 401 for i in range(401)], "fraction": 0.62})
+    out = settle(rows, True)
+    assert abs((out["size"] * out["fraction"]).sum() - 0.62 * 21000) <= 30
+
+
 def test_no_rows(make_docs):
     assert mix_sources(make_docs([]), [1.0]).count() == 0

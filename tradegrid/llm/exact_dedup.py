@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrid.llm.tables import saved
+from tradegrid.llm.tables import saved, sent_if_few
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -56,9 +56,8 @@ def exact_duplicates(
     )
     grouped = prints.join(groups, "hash", "left")
 
-    members = grouped.where("size > 1").select(F.col("id").alias("member"), "hash")
-    texts = docs.join(members.hint("shuffle_hash"), docs["id"].eqNullSafe(members["member"]))
-    ends = texts.select("hash", norm.alias("norm")).groupBy("hash").agg(F.min("norm").alias("low"), F.max("norm").alias("high"))
+    texts = docs.select(F.unhex(content_hash(norm)).alias("hash"), norm.alias("norm")).join(sent_if_few(groups.select("hash")), "hash", "left_semi")
+    ends = texts.groupBy("hash").agg(F.min("norm").alias("low"), F.max("norm").alias("high"))
     collisions = saved(ends.where("low != high").select("hash"), "hash-collisions")
     if not collisions.isEmpty():
         apart = docs.select("id", "text", F.unhex(content_hash(norm)).alias("hash")).join(collisions, "hash", "left_semi")

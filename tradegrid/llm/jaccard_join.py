@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm.components import components
-from tradegrid.llm.tables import saved
+from tradegrid.llm.tables import saved, sent_if_few
 from tradegrid.llm.words import find_words, mix, pieces_of, shingles, text_bytes
 
 BATCH_BYTES = 4 << 20
@@ -55,7 +55,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)))
 
 
-def _below(hashes: np.ndarray, wanted: int) -> int:
+def _below(hashes: np.ndarray, wanted: float) -> int:
     """How many sorted hashes lie in the lower part of the range that holds ``wanted`` of them on average."""
     if len(hashes) <= wanted:
         return len(hashes)
@@ -73,7 +73,7 @@ def _similar(a: Column, b: Column, n_a: Column, n_b: Column, percent: int) -> Co
 
 
 def similar_texts(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 75
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 75, show_all: bool = False
 ) -> DataFrame:
     """Groups of texts that chains of similar pairs connect.
 
@@ -86,16 +86,20 @@ def similar_texts(
     that links reach, one row per row of ``docs``. Ids are numbers; rows with
     equal ids are one text to their partners. A null id gets a null component.
     Other columns are ignored.
+
+    With ``show_all``, texts ask for all of their shingles in the first step. That
+    moves whole sets, and finds the links of long texts with certainty too.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    most_shown, most_asked = (np.inf, np.inf) if show_all else (SHOWN, ASKED)
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, words):
             with np.errstate(over="ignore"):
                 marks = [int(mix(x).sum().view(np.int64)) if len(x) else 0 for x in sets]
             counts = pa.array([len(x) for x in sets], pa.int64())
-            shown = _lists([x[: _below(x, SHOWN)] for x in sets])
-            asked = pa.array([_below(x, ASKED) for x in sets], pa.int32())
+            shown = _lists([x[: _below(x, most_shown)] for x in sets])
+            asked = pa.array([_below(x, most_asked) for x in sets], pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column("id"), counts, pa.array(marks, pa.int64()), shown, asked], ["id", "n", "mark", "shown", "asked"])
 
     prints = saved(docs.mapInArrow(first_pass, "id long, n long, mark long, shown array<long>, asked int"), "shingle-marks")
@@ -117,7 +121,7 @@ def similar_texts(
         for batch, sets in _sets(batches, words):
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(x) for x in sets], pa.int64()), _lists(sets)], ["id", "n", "shingles"])
 
-    open_docs = docs.join(open_ids.hint("shuffle_hash"), "id", "left_semi")
+    open_docs = docs.join(sent_if_few(open_ids), "id", "left_semi")
     sets = saved(open_docs.mapInArrow(whole_sets, "id long, n long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
     rows = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     frequency = saved(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shingle-frequency")

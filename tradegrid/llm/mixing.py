@@ -5,15 +5,17 @@ ceiling for each source. ``mix_sources`` then takes whole rows so that each
 source's words come as near to its target as whole rows allow.
 
 Every row of a source starts with the same fractional number of copies. Pivotal
-rounding settles the fractions: two rows exchange words, at random but without
-changing their sum or any row's expected copies, until one of them is whole.
-Each bucket of rows leaves one unsettled row. These residuals meet in the next,
-smaller set of buckets, until one row a source is left, which is rounded.
-All random choices are keyed by seed and row id, so reruns agree.
+rounding settles the fractions, the largest texts first: a text exchanges words
+with the smaller ones, at random but without changing their sum or any row's
+expected copies, until it is whole. So each bucket of rows leaves one unsettled
+row, a small one. These residuals meet in the next, smaller set of buckets, until
+one row a source is left, which is rounded. All random choices are keyed by seed
+and row id, so reruns agree.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,30 +63,35 @@ def source_targets(
 
 
 def settle(rows: pd.DataFrame, last: bool) -> pd.DataFrame:
-    """Pivotal rounding of one bucket: all fractions become 0 or 1 but one row's, and with ``last`` all."""
+    """Pivotal rounding of one bucket: all fractions become 0 or 1 but one row's, and with ``last`` all.
+
+    Each text in turn exchanges words with the next open one if that is of similar
+    size, so that about as many texts of each size are taken as are due. If only
+    much smaller ones are left, it exchanges words with all of them together, by
+    how far each is from whole. Draws follow from the rows alone.
+    """
     rows = rows.sort_values(["size", "draw"], ascending=[False, True], kind="stable")
-    sizes, fractions, draws = rows["size"].tolist(), rows["fraction"].tolist(), rows["draw"].tolist()
-    held = None
-    for i, size in enumerate(sizes):
-        if not 0.0 < fractions[i] < 1.0:
-            continue
-        if held is None:
-            held = i
-            continue
-        own, other = fractions[held] * sizes[held], fractions[i] * size
-        up, down = min(sizes[held] - own, other), min(own, size - other)
-        if draws[i] * (up + down) < down:
-            own, other, whole = own + up, other - up, (1.0, 0.0)
-        else:
-            own, other, whole = own - down, other + down, (0.0, 1.0)
-        first_whole = own >= sizes[held] * (1 - 1e-12) if whole[0] else own <= sizes[held] * 1e-12
-        second_whole = other <= size * 1e-12 if whole[0] else other >= size * (1 - 1e-12)
-        fractions[held] = whole[0] if first_whole else own / sizes[held]
-        fractions[i] = whole[1] if second_whole else other / size
-        if first_whole:
-            held = None if second_whole else i
-    if held is not None and last:
-        fractions[held] = float(fractions[held] >= 0.5)
+    sizes, fractions = rows["size"].to_numpy(float), rows["fraction"].to_numpy(float).copy()
+    drawn = np.random.default_rng((rows["draw"].to_numpy() * (1 << 52)).astype(np.int64))
+    for i in range(len(rows)):
+        while 0.0 < fractions[i] < 1.0:
+            rest = i + 1 + np.flatnonzero((fractions[i + 1 :] > 0.0) & (fractions[i + 1 :] < 1.0))
+            if not len(rest):
+                if last:
+                    fractions[i] = float(drawn.random() < fractions[i])
+                break
+            if 2 * sizes[rest[0]] >= sizes[i]:
+                rest = rest[:1]
+            own, others = fractions[i], fractions[rest]
+            share = others * (1 - others)
+            words = share @ sizes[rest] / sizes[i]  # that the others give for one unit of share, as a fraction of this text
+            up = min(1 - own, words / (1 - others).max())
+            down = min(own, words / others.max())
+            change = up if drawn.random() * (up + down) < down else -down
+            moved = np.append(own + change, others - change / words * share)
+            moved[np.abs(moved) < 1e-9] = 0.0
+            moved[np.abs(moved - 1) < 1e-9] = 1.0
+            fractions[i], fractions[rest] = moved[0], moved[1:]
     return rows.assign(fraction=fractions)
 
 

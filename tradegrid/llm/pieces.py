@@ -283,7 +283,13 @@ def decode_pieces(model: Model, pieces: np.ndarray, offsets: np.ndarray) -> list
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 23, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model_path: str,
+    dropout: float = 0.1,
+    seed: int = 23,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    draw_column: str | None = None,
 ) -> DataFrame:
     """``id_column``, ``pieces`` (array of ids) and ``lossless`` for every row.
 
@@ -291,7 +297,8 @@ def encode_pieces(
     all executors can read. ``dropout`` is the chance that a candidate merge is
     skipped; 0 gives the library's own encoding. ``lossless`` tells that the
     pieces decode to the text. Null and empty texts have no pieces. Rows with
-    equal id and text get equal pieces; other columns are ignored.
+    equal text and equal ``draw_column`` (the id, if not given) get equal pieces;
+    other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,7 +311,7 @@ def encode_pieces(
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(pieces))
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(same, pa.bool_())], ["id", "pieces", "lossless"])
 
-    key = F.xxhash64(F.lit(seed), F.col(id_column).cast("string")).alias("key")
+    key = F.xxhash64(F.lit(seed), F.col(draw_column or id_column).cast("string")).alias("key")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), key)
     id_type = docs.schema[id_column].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {id_type}, pieces array<int>, lossless boolean").withColumnRenamed("id", id_column)

@@ -99,6 +99,13 @@ def train_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.nda
     return weights
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    hashed, own = features(texts)
+    sums = np.bincount(own, weights[hashed], len(texts))
+    sizes = np.maximum(1, np.bincount(own, minlength=len(texts)))
+    return 1.0 / (1.0 + np.exp(-np.clip(sums / np.sqrt(sizes) + weights[COLUMNS], -35, 35)))
+
+
 def quality_scores(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column`` and ``score`` of every row: the chance, from 0 to 1, that the text's label is 1.
 
@@ -108,14 +115,20 @@ def quality_scores(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared.value
         for batch in pieces_of(batches, "text", BATCH_BYTES):
-            hashed, texts = features(batch.column("text"))
-            sums = np.bincount(texts, weights[hashed], batch.num_rows)
-            sizes = np.maximum(1, np.bincount(texts, minlength=batch.num_rows))
-            scores = 1.0 / (1.0 + np.exp(-np.clip(sums / np.sqrt(sizes) + weights[COLUMNS], -35, 35)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(_scores(batch.column("text"), shared.value), pa.float64())], ["id", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = docs.schema[id_column].dataType.simpleString()
     return rows.mapInArrow(score, f"id {id_type}, score double").withColumnRenamed("id", id_column)
+
+
+def texts_of_quality(docs: DataFrame, weights: np.ndarray, least: float, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more (see ``quality_scores``)."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces_of(batches, text_column, BATCH_BYTES):
+            yield batch.filter(pa.array(_scores(batch.column(text_column), shared.value) >= least))
+
+    return docs.mapInArrow(select, docs.schema)
