@@ -51,22 +51,60 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert score == pytest.approx(math.log10(total))
 
 
+def packed(sequences):
+    """All pieces of some class sequences in one group."""
+    (_, found), *rest = H.side_by_side(np.concatenate(sequences).astype(np.int16), np.array([len(x) for x in sequences]))
+    assert not rest
+    return found
+
+
 def test_training_never_lowers_the_likelihood(monkeypatch):
     monkeypatch.setattr(H, "SMOOTHING", 1e-9)
+    monkeypatch.setattr(H, "FIRST_SHARE", 1)
     drawn = np.random.default_rng(2)
-    pieces = drawn.integers(0, 30, (60, H.PIECE)).astype(np.int32)
-    pieces[::2] += 30
-    pieces[3, 40:] = -1
-    lengths = (pieces >= 0).sum(1)
-    flat, last = pieces[pieces >= 0], -math.inf
+    sequences = [drawn.integers(0, 30, drawn.integers(1, 200)) + 30 * (i % 2) for i in range(60)]
+    flat, last = np.concatenate(sequences), -math.inf
     model = H.first_guess(np.bincount(flat, minlength=H.CLASSES + 1))
     for _ in range(6):
-        score, counts = H.log_chances(flat, lengths, model).sum(), H.expected_counts(pieces, model)
+        score = H.log_chances(flat, np.array([len(x) for x in sequences]), model).sum()
+        counts = H.expected_counts(packed(sequences), model)
         assert score > last - 0.01
         assert counts.likelihood == pytest.approx(score * math.log(10), rel=1e-5)
         last, model = score, H.improved(counts)
 
 
+def test_expected_counts_of_whole_texts(monkeypatch):
+    """Against forward and backward chances of every state in double precision, also for a text in several pieces."""
+    monkeypatch.setattr(H, "FIRST_SHARE", 1)
+    drawn = np.random.default_rng(4)
+    model = H.improved(H.Parameters(drawn.random(3), drawn.random((3, 3)) + 3 * np.eye(3), drawn.random((H.CLASSES + 1, 3)) ** 8))
+    sequences = [drawn.integers(0, 50, n) for n in (200, 3, 1, 64, 1100)]
+    start, step, emit = np.zeros(3), np.zeros((3, 3)), np.zeros((H.CLASSES + 1, 3))
+    for own in sequences:
+        for at in range(0, len(own), H.PIECE):
+            piece = own[at : at + H.PIECE]
+            now = H.long_run(model.step) if at else model.start
+            forward = []
+            for c in piece:
+                now = now * model.emit[c]
+                now = now / now.sum()
+                forward.append(now)
+                now = now @ model.step
+            back = np.ones(3)
+            for t in reversed(range(len(piece))):
+                share = forward[t] * back / (forward[t] @ back)
+                emit[piece[t]] += share
+                if t:
+                    both = forward[t - 1][:, None] * model.step * (model.emit[piece[t]] * back)
+                    step += both / both.sum()
+                    back = model.step @ (model.emit[piece[t]] * back)
+                    back /= back.sum()
+            start += 0 if at else share
+    found = H.expected_counts(packed(sequences), model)
+    for a, b in zip(found, (start, step, emit)):
+        assert np.allclose(a, b, rtol=1e-3, atol=1e-3)
+
+
 def test_states_come_from_all_training_texts(make_docs, letters, monkeypatch):
     monkeypatch.setattr(H, "BATCH_BYTES", 500)
     # Made-up prose in two languages; the first two rows are no training texts.

@@ -4,9 +4,11 @@ A text is a sequence of tokens: its words, with A-Z lower-cased, and an end.
 Each token belongs to a class given by its last letters. Hidden states follow
 each other and emit classes, and a class emits its words as often as the corpus
 has them. Baum-Welch learns the states: every task adds up expected counts over
-its texts, and their sums give the next parameters, until the likelihood of all
-training texts, smoothing included, stops rising. Texts are scored by the scaled forward recursion,
-which gives their exact probability.
+its texts, and their sums give the next parameters, until the likelihood of the
+texts, smoothing included, stops rising. That is done first for one sixteenth of
+the training texts, taken from all parts of the corpus, and then, from where it
+ended, for all of them. Texts are scored by the scaled forward recursion, which
+gives their exact probability.
 
 States and classes are few, so parameters have a fixed size and can be sent to
 every task. Word counts grow with the corpus and are never brought together.
@@ -35,10 +37,12 @@ END_HASH = np.uint64(1)
 BATCH_BYTES = 8 << 20
 #: Word counts that are added up together.
 SLOT_WORDS = 500_000
-#: Baum-Welch sees texts in pieces of so many tokens.
-PIECE = 64
-#: Pieces handled at once, which bounds a task's memory.
-PIECES = 8192
+#: Longer texts are trained in pieces of so many tokens. Later pieces start from the states' long-run shares.
+PIECE = 512
+#: Tokens handled at once, which bounds a task's memory.
+TOKENS = 500_000
+#: Training begins with one piece of so many.
+FIRST_SHARE = 16
 SMOOTHING = 0.1
 #: The likelihood has stopped rising when a pass adds less than this share of its logarithm.
 LEAST_RISE = 1e-6
@@ -98,50 +102,68 @@ def pack_texts(batch: pa.RecordBatch) -> dict:
     }
 
 
-def pieces_for_training(row: dict) -> np.ndarray:
-    """The class sequences of the row's training texts, cut and filled up (with -1) to equal length."""
-    lengths, train = np.frombuffer(row["lengths"], np.int32), np.frombuffer(row["train"], bool)
-    sequence = np.frombuffer(row["classes"], np.int16).astype(np.int32)[np.frombuffer(row["tokens"], np.int32)]
-    sequence, lengths = sequence[np.repeat(train, lengths)], lengths[train].astype(np.int64)
+class Sequences(NamedTuple):
+    """Training pieces side by side, the longest first: the classes of all first tokens, then of all second ones, and so on."""
+
+    classes: np.ndarray
+    active: np.ndarray  # how many pieces have a first token, a second one, ...
+    opening: np.ndarray  # for each piece, whether it begins a text
+
+
+def side_by_side(classes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[bool, Sequences]]:
+    """The texts' class sequences cut into pieces, in groups of bounded size; True for the group that training begins with."""
     parts = -(-lengths // PIECE)
-    # Where each token goes when every text starts a new piece.
-    shift = np.cumsum(parts * PIECE) - parts * PIECE - (np.cumsum(lengths) - lengths)
-    out = np.full(int(parts.sum()) * PIECE, -1, np.int32)
-    out[np.arange(len(sequence)) + np.repeat(shift, lengths)] = sequence
-    return out.reshape(-1, PIECE)
+    text, first = np.repeat(np.arange(len(lengths)), parts), np.cumsum(parts) - parts
+    place = (np.arange(len(text)) - first[text]) * PIECE
+    starts, sizes = (np.cumsum(lengths) - lengths)[text] + place, np.minimum(PIECE, lengths[text] - place)
+    early = np.arange(len(text)) % FIRST_SHARE == 0
+    for begins in (True, False):
+        own = np.flatnonzero(early == begins)
+        for group in np.split(own, np.flatnonzero(np.diff(np.cumsum(sizes[own]) // TOKENS)) + 1):
+            group = group[np.argsort(-sizes[group], kind="stable")]
+            if len(group):
+                active = np.searchsorted(-sizes[group], -np.arange(1, sizes[group[0]] + 1), "right")
+                step = np.repeat(np.arange(len(active)), active)
+                piece = np.arange(len(step)) - np.repeat(np.cumsum(active) - active, active)
+                yield begins, Sequences(classes[starts[group][piece] + step], active, place[group] == 0)
+
+
+def training_rows(row: dict) -> list[dict]:
+    """The row's training texts as packed ``Sequences``."""
+    lengths, train = np.frombuffer(row["lengths"], np.int32), np.frombuffer(row["train"], bool)
+    classes = np.frombuffer(row["classes"], np.int16)[np.frombuffer(row["tokens"], np.int32)]
+    groups = side_by_side(classes[np.repeat(train, lengths)], lengths[train].astype(np.int64))
+    return [{"early": early, "sequence": x.classes.tobytes(), "active": x.active.astype(np.int32).tobytes(), "opening": x.opening.tobytes()} for early, x in groups]
 
 
-def expected_counts(pieces: np.ndarray, model: Parameters) -> Expected:
-    """Baum-Welch sums over pieces: how often states start, follow each other and emit each class."""
-    parts = [_expected_counts(pieces[i : i + PIECES], model) for i in range(0, max(1, len(pieces)), PIECES)]
-    return Expected(*map(sum, zip(*parts)))
+def long_run(step: np.ndarray) -> np.ndarray:
+    """How often each state occurs in the long run."""
+    return np.linalg.matrix_power(step, 1 << 20)[0]
 
 
-def _expected_counts(pieces: np.ndarray, model: Parameters) -> Expected:
+def expected_counts(pieces: Sequences, model: Parameters) -> Expected:
+    """Baum-Welch sums: how often states start texts, follow each other and emit each class."""
     start, step, emit = (x.astype(np.float32) for x in model)
-    states = len(start)
-    # Places after the end of a piece emit the same in every state.
-    emit = np.vstack((emit, np.ones(states, np.float32)))
-    inside = pieces >= 0
-    forward = np.empty((PIECE, len(pieces), states), np.float32)
-    scale = np.empty((PIECE, len(pieces), 1), np.float32)
-    for t in range(PIECE):
-        now = (forward[t - 1] @ step if t else start) * emit[pieces[:, t]]
-        scale[t] = now.sum(1, keepdims=True)
-        forward[t] = now / scale[t]
-    steps, back = np.zeros((states, states)), np.ones((len(pieces), states), np.float32)
-    shares = np.empty_like(forward)
-    for t in reversed(range(PIECE)):
-        shares[t] = forward[t] * back
-        if t:
-            ahead = emit[pieces[:, t]] * back / scale[t]
-            steps += forward[t - 1].T @ (ahead * inside[:, t : t + 1])
-            back = ahead @ step.T
-    flat = pieces.T.ravel()
-    flat = np.where(flat < 0, CLASSES + 1, flat)
-    emitted = np.column_stack([np.bincount(flat, shares[:, :, k].ravel(), CLASSES + 2)[: CLASSES + 1] for k in range(states)])
-    likelihood = np.log(scale[:, :, 0], dtype=float).sum(where=inside.T)
-    return Expected(shares[0].sum(0).astype(float), steps * model.step, emitted, likelihood)
+    states, bounds = len(start), np.concatenate(([0], np.cumsum(pieces.active))).tolist()
+    chances = emit[pieces.classes]
+    forward, scale = np.empty_like(chances), np.empty((len(chances), 1), np.float32)
+    now, ones = np.where(pieces.opening[:, None], start, long_run(model.step).astype(np.float32)), np.ones((states, 1), np.float32)
+    for low, high in zip(bounds, bounds[1:]):
+        now = now[: high - low] * chances[low:high]
+        scale[low:high] = now @ ones
+        forward[low:high] = now / scale[low:high]
+        now = forward[low:high] @ step
+    chances /= scale
+    # Going back, the forward chances turn into each state's share of its place.
+    steps, back, shares = np.zeros((states, states)), np.ones((pieces.active[0], states), np.float32), forward
+    for t in range(len(bounds) - 2, 0, -1):
+        before, low, high = bounds[t - 1], bounds[t], bounds[t + 1]
+        ahead = chances[low:high] * back[: high - low]
+        steps += forward[before : before + high - low].T @ ahead
+        back[: high - low] = ahead @ step.T
+        shares[before : before + high - low] *= back[: high - low]
+    emitted = np.column_stack([np.bincount(pieces.classes, shares[:, k], CLASSES + 1) for k in range(states)])
+    return Expected(shares[: pieces.active[0]][pieces.opening].sum(0, dtype=float), steps * model.step, emitted, np.log(scale, dtype=float).sum())
 
 
 def improved(counts: Parameters | Expected) -> Parameters:
@@ -237,25 +259,34 @@ def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text
     by_class = totals.where("batch IS NULL").select(F.posexplode(F.arrays_zip("class_tokens", "class_words")).alias("cell", "x")).select("cell", "x.*")
     class_tokens, class_words = _sums(by_class, "class_tokens", "class_words") if slots and not packed.isEmpty() else np.zeros((2, CLASSES + 1))
 
-    # States: passes over all training texts.
+    # States: passes over the first share of the training texts, then over all of them.
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                for found in training_rows(row):
+                    yield pa.RecordBatch.from_pylist([found], pa.schema([("early", pa.bool_()), ("sequence", pa.binary()), ("active", pa.binary()), ("opening", pa.binary())]))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for row in batch.to_pylist():
-                part = expected_counts(pieces_for_training(row), model)
+                pieces = Sequences(*(np.frombuffer(row[x], k) for x, k in (("sequence", np.int16), ("active", np.int32), ("opening", bool))))
+                part = expected_counts(pieces, model)
                 total = Expected(*map(np.add, total, part)) if total else part
         if total:
             yield _cells(total)
 
-    sequences = packed.select("train", "lengths", "tokens", "classes")
-    model, likelihood, rising = first_guess(class_tokens), -np.inf, class_tokens.sum() > 0
-    while rising:
-        *counts, reached = _sums(sequences.mapInArrow(count, "cell int, value double"), "value")[0]
-        # With smoothing, this sum rises in every pass; the likelihood alone may fall on the way.
-        reached += SMOOTHING * sum(np.log(x).sum() for x in model)
-        rising = reached - likelihood > LEAST_RISE * abs(reached)
-        if rising:
-            model, likelihood = improved(_parameters(np.array(counts))), reached
+    laid_out = packed.select("train", "lengths", "tokens", "classes").mapInArrow(lay_out, "early boolean, sequence binary, active binary, opening binary")
+    sequences, model = saved(laid_out, "training-sequences"), first_guess(class_tokens)
+    for share in (sequences.where("early"), sequences):
+        likelihood, rising = -np.inf, class_tokens.sum() > 0
+        while rising:
+            *counts, reached = _sums(share.mapInArrow(count, "cell int, value double"), "value")[0]
+            # With smoothing, this sum rises in every pass; the likelihood alone may fall on the way.
+            reached += SMOOTHING * sum(np.log(x).sum() for x in model)
+            rising = reached - likelihood > LEAST_RISE * abs(reached)
+            if rising:
+                model, likelihood = improved(_parameters(np.array(counts))), reached
 
     all_tokens, all_words = int(class_tokens.sum()), int(class_words.sum())
 
