@@ -36,7 +36,7 @@ from tradegrid.llm.components import components
 from tradegrid.llm.tables import saved, sent_if_few
 from tradegrid.llm.words import find_words, mix, pieces_of, shingles, text_bytes
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: Shingles that a text shows in the first step, on average.
 SHOWN = 96
 #: Those among them that it asks for. Partners of 4/3 its size still show these.

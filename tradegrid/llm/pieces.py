@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tradegrid.llm.words import mix, pieces_of, text_bytes
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Words of up to so many characters are merged side by side.
 SIDE_BY_SIDE = 64
 SPACE = "▁"

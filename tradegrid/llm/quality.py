@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradegrid.llm.words import find_words, mix, pieces_of, text_bytes
 
 COLUMNS = 1 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: Labelled texts that the weights are learned from, at most.
 SAMPLE_ROWS = 16_000
 
@@ -34,10 +34,10 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed.astype(np.int64), np.concatenate((words.texts, words.texts[1:][pair]))
 
 
-def learn(texts: list[bytes], labels: np.ndarray, epochs: int = 2, rate: float = 0.3, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
+def learn(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 2, rate: float = 0.3, l1: float = 0.02, l2: float = 1.0) -> np.ndarray:
     """Weights (the last one is the intercept) by FTRL-proximal updates.
 
-    Each text is packed as its columns and then their counts, both 32-bit.
+    Each text is given as its columns and then their counts, in one array.
     """
     z, n = np.zeros(COLUMNS + 1), np.zeros(COLUMNS + 1)
 
@@ -47,7 +47,7 @@ def learn(texts: list[bytes], labels: np.ndarray, epochs: int = 2, rate: float =
 
     for _ in range(epochs):
         for packed, label in zip(texts, labels):
-            at, counts = np.frombuffer(packed, np.int32).reshape(2, -1)
+            at, counts = packed.reshape(2, -1)
             at, values = np.append(at, COLUMNS), np.append(counts / np.sqrt(max(1, counts.sum())), 1.0)
             own = weights(at)
             error = 1.0 / (1.0 + np.exp(-np.clip(own @ values, -35, 35))) - label
@@ -85,7 +85,8 @@ def train_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.nda
         texts, labels = [], []
         for batch in batches:
             labels += batch.column("label").to_pylist()
-            texts += batch.column("features").to_pylist()
+            # Views of the Arrow data; copies would double the task's memory.
+            texts += [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column("features")]
         weights = learn(texts, np.array(labels)).astype(np.float32)
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(weights[used])], ["at", "weight"])
