@@ -17,7 +17,7 @@ CATALOG = [
 
 
 def test_catalog_is_complete():
-    assert len(CATALOG) == 65
+    assert len(CATALOG) == 72
 
 
 @pytest.mark.parametrize("query", CATALOG, ids=[f.__name__ for f in CATALOG])
