@@ -28,6 +28,8 @@ from tradegrid.operators import trade_totals as TT
 from tradegrid.operators import trade_trends as TR
 from tradegrid.plans import jobs as J
 from tradegrid.plans import sinks, storage
+from tradegrid.plans.document_sync import documents_sync_job as sync_documents
+from tradegrid.plans.meter_series import meter_series_job as write_meter_series
 from tradegrid.sources import energy as E
 from tradegrid.sources import kv as K
 from tradegrid.sources import saved as SV
@@ -366,6 +368,11 @@ def simultaneous_meter_outages(spark: SparkSession, tables_dir: str) -> DataFram
     return ME.simultaneous_meter_outages(ME.clocked_readings(energy_lines(spark, tables_dir)))
 
 
+def meter_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hourly series per meter: the last reading of each hour, with short gaps estimated."""
+    return write_meter_series(spark, energy_lines(spark, tables_dir), storage.work_folder(spark, "meter_series_job"))
+
+
 def energy_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One point per minute, the latest timestamp of the minute winning."""
     return EN.energy_minute_series(readings(spark, tables_dir))
@@ -484,6 +491,12 @@ def migration_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.migration_audit(kv_table(spark, tables_dir), documents(spark, tables_dir))
 
 
+def documents_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collections after missing, stale and repeated documents were put right from the key-value table."""
+    work = storage.work_folder(spark, "documents_sync_job")
+    return sync_documents(spark, kv_table(spark, tables_dir), documents(spark, tables_dir), work, uuid.uuid4().hex)
+
+
 def dedupe_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-duplicated collections, written as a new version and read back."""
     root = storage.work_folder(spark, "dedupe_documents")

@@ -54,7 +54,7 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool) -> None:
+def run_query(query_builder, checkpoint: str, available_now: bool) -> None:
     """Start a query on its checkpoint; with ``available_now`` wait until the arrived files are done."""
     name = "tradegrid:" + checkpoint.rstrip("/").split("/_checkpoints/")[-1] + ":" + checkpoint
     writer = query_builder.option("checkpointLocation", checkpoint).queryName(name)
@@ -72,14 +72,14 @@ def _quarantine_query(lines: DataFrame, reason: F.Column, header: str, out: str,
         .select("line_id", "file_name", "line_no", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    _run(rejects.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now)
+    run_query(rejects.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now)
 
 
 def _changelog_query(agg: DataFrame, root: str, checkpoint: str, available_now: bool) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         CL.write_batch(batch, root, batch_id)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    run_query(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 # ----------------------------------------------------------- energy totals
@@ -293,7 +293,7 @@ def energy_hour_stream_late(
     Returns the totals of all hours with kept readings, closed or not.
     """
     lines = line_stream(spark, source, files_per_batch)
-    _run(
+    run_query(
         lines.writeStream.foreachBatch(lambda b, i: _late_batch(b, i, work)),
         f"{work}/_checkpoints/hours",
         available_now,
