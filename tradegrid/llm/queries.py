@@ -59,15 +59,17 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("page_id").alias("id"), F.col("url").alias("uri"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     )
 
-    def urn(column: str) -> Column:
-        return F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
+    def urn(page: Column) -> Column:
+        return F.concat(F.lit("urn:page:"), page)
 
-    records = with_revisits(pages).select(urn("id").alias("record_id"), "uri", "payload", urn("refers_to").alias("refers_to"))
+    # A page without an id has a record name without one.
+    name = urn(F.coalesce(F.col("id").cast("string"), F.lit("")))
+    records = with_revisits(pages).select(name.alias("record_id"), "uri", "payload", urn(F.col("refers_to").cast("string")).alias("refers_to"))
     files = write_archives(records, work_folder(spark, "page-archives"))
     read = read_archives(files, with_payload=False)
 
     def page(column: str) -> Column:
-        return F.substring_index(column, ":", -1).cast("long")
+        return F.substring_index(column, ":", -1).try_cast("long")
 
     return read.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri")
 

@@ -6,6 +6,11 @@ for gzip magic from the start of its range and takes a place for a record only
 if it inflates to a WARC header. It then owns every record that starts inside
 its range, also when that record ends beyond it.
 
+A payload may be an archive itself, and what doesn't compress lies in a gzip
+member as it is. Such copies come in blocks of 64 KB at most, so records found
+inside one soon break off, while real ones follow each other up to the end of
+the file. A task looks that far before it believes its first record.
+
 Archives lie in any file system that Arrow opens by URI (local or mounted
 folders, HDFS, object stores), and all executors must reach it.
 """
@@ -31,6 +36,8 @@ RANGE_BYTES = 32 << 20
 READ_BYTES = 1 << 20
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+# Longest run of bytes that a gzip member can hold uncompressed and unbroken.
+STORED_BYTES = 65535
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
@@ -100,7 +107,7 @@ class _Window:
 
     def at(self, place: int, more: bool = False) -> bytes:
         """What is loaded from ``place`` on; with ``more``, with another piece of the file."""
-        self.data, self.start = self.data[place - self.start :], place
+        self.data, self.start = self.data[place - self.start :] if place >= self.start else b"", place
         end = self.start + len(self.data)
         if (more or not self.data) and end < self.size:
             self.file.seek(end)
@@ -121,35 +128,74 @@ def _starts_record(window: _Window, place: int) -> bool:
 
 def _member(window: _Window, place: int) -> tuple[bytes, int]:
     """The inflated member at ``place`` and where it ends."""
-    inflate, parts, data = zlib.decompressobj(31), [], window.at(place)
-    while True:
-        parts.append(inflate.decompress(data))
+    inflate, parts, start, data = zlib.decompressobj(31), [], place, window.at(place)
+    while data:
+        try:
+            parts.append(inflate.decompress(data))
+        except zlib.error as error:
+            raise ValueError(f"damaged record at byte {start}") from error
         place += len(data) - len(inflate.unused_data)
         if inflate.eof:
             return b"".join(parts), place
         data = window.at(place)
-        if not data:
-            raise ValueError(f"the archive ends inside the record before byte {place}")
+    raise ValueError(f"the archive ends inside the record at byte {start}")
 
 
-def records_in_range(file, start: int, end: int, size: int) -> Iterator[bytes]:
-    """Inflated records whose gzip members start from ``start`` to before ``end``."""
-    window, place = _Window(file, start, size), start
+def _breaks_off(window: _Window, place: int) -> int | None:
+    """None if real records begin at ``place``, else where to look for others."""
+    first = place
+    while place < window.size and place - first <= STORED_BYTES:
+        if not _starts_record(window, place):
+            return place
+        try:
+            place = _member(window, place)[1]
+        except ValueError:
+            return place + 1
+    return None
+
+
+def _first_record(window: _Window, start: int, end: int) -> int:
+    """Where the first real record from ``start`` on begins, or some place from ``end`` on."""
+    place = start
     while place < end:
         if _starts_record(window, place):
-            record, place = _member(window, place)
-            yield record
+            # Nothing lies around a record in the first range.
+            after = None if start == 0 else _breaks_off(window, place)
+            if after is None:
+                return place
+            place = after
             continue
         found = window.at(place).find(MAGIC, 1)
-        if found < 0:
+        if found >= 0:
+            place += found
+        elif place + len(window.data) >= window.size:
+            return window.size
+        else:
             # The magic may begin in the last two bytes.
-            step = max(1, len(window.data) - 2)
-            if place + len(window.data) >= size:
-                return
-            place += step
+            place += max(1, len(window.data) - 2)
             window.at(place, more=True)
-        else:
-            place += found
+    return place
+
+
+def records_in_range(file, start: int, end: int, size: int) -> Iterator[bytes]:
+    """Inflated records whose gzip members start from ``start`` to before ``end``.
+
+    Damage in the first 64 KB of a range can look like the end of an archive inside
+    a payload. So the records after the last own one are checked as far as that.
+    """
+    window = _Window(file, start, size)
+    place = _first_record(window, start, end)
+    if place >= end:
+        return
+    checked = size
+    while place < checked:
+        if not _starts_record(window, place):
+            raise ValueError(f"no record at byte {place}, where the one before it ends")
+        own = place < end
+        record, place = _member(window, place)
+        if own:
+            yield record
+            checked = size if place < end else min(size, place + STORED_BYTES + 1)
 
 
 def parse_record(record: bytes) -> dict:
@@ -214,13 +260,14 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload
 def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Add ``refers_to`` to rows of ``id, uri, payload``: of equal payloads, the one with the largest id is kept whole.
 
-    The others refer to it. Payloads below ``least_bytes`` are all kept. Ids are
-    unique; a null payload counts as empty.
+    The others refer to it, also those with a null id. Payloads below
+    ``least_bytes`` are all kept, and so are rows that share the largest id or have
+    no other id than null. A null payload counts as empty. Every row stays one row.
     """
-    digests = saved(
-        pages.where(F.octet_length("payload") >= least_bytes).select("id", F.unhex(F.sha1("payload")).alias("digest"), F.octet_length("payload").alias("size")),
-        "payload-digests",
-    )
+    digest = F.unhex(F.sha1("payload"))
+    digests = saved(pages.where(F.octet_length("payload") >= least_bytes).select("id", digest.alias("digest"), F.octet_length("payload").alias("size")), "payload-digests")
     repeated = saved(digests.groupBy("digest", "size").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-payloads")
-    revisits = digests.join(repeated, ["digest", "size"]).where("id <> refers_to").select("id", "refers_to")
-    return pages.join(revisits.hint("shuffle_hash"), "id", "left")
+    others = digests.join(repeated, ["digest", "size"]).where("refers_to IS NOT NULL AND NOT id <=> refers_to")
+    revisits = others.select(F.col("id").alias("revisit_id"), F.col("digest").alias("revisit_digest"), "refers_to").distinct()
+    same = F.col("page.id").eqNullSafe(F.col("revisit.revisit_id")) & (F.unhex(F.sha1("page.payload")) == F.col("revisit.revisit_digest"))
+    return pages.alias("page").join(revisits.hint("shuffle_hash").alias("revisit"), same, "left").select("page.*", "revisit.refers_to")
