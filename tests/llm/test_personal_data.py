@@ -56,3 +56,30 @@ def test_estimated_reliability_follows_agreement():
     patterns, where, counts = np.unique(vote, axis=0, return_inverse=True, return_counts=True)
     chance = P.estimate(patterns, counts.astype(float))[where.ravel()]
     assert ((chance > 0.5) == truth).mean() > 0.94
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 9))), st.lists(st.tuples(st.integers(0, 40), st.integers(1, 9))))
+def test_spans_taken_do_not_overlap(certain, others):
+    kept = [(a, a + n) for a, n in certain]
+    take = P.free_of(kept)
+    for a, n in others:
+        free = all(a + n <= x or y <= a for x, y in kept)
+        assert take(a, a + n) == free
+        kept += [(a, a + n)] if free else []
+
+
+def test_cues_in_four_languages_and_reserved_values():
+    # All numbers and addresses here are made up for the test.
+    for words, kind, span in (("Rückruf: Telefon ", "phone", "407 555-7710"), ("llámame al ", "phone", "407 555-7710"), ("mot de passe : ", "key", "a8f7a8f7b2c3d4e5"), ("Ausweis ", "identity", "219-09-9999")):
+        assert P.votes(words + span, kind, len(words), len(words) + len(span), False)[1] == 2
+    assert P.votes("the ship 407 555-7710", "ip", 9, 21, False)[1] == 0
+    for kind, span, vote in (("phone", "407 555-0123", 1), ("phone", "407 555-7710", 0), ("identity", "000-12-3456", 1), ("ip", "192.168.1.9", 1), ("ip", "81.2.69.160", 0), ("email", "a@mail.example.org", 1), ("email", "a@examples.org", 0)):
+        assert P.votes(span, kind, 0, len(span), True)[2] == vote
+
+
+def test_many_spans_in_one_text(make_docs):
+    # Made-up numbers; every second one is written with its country code.
+    text = " ".join(f"tel {'+1 ' * (i % 2)}(407) 555-{i % 9000 + 1000}" for i in range(20_000))
+    spans = P.personal_data(make_docs([(1, text, "s")])).first()["spans"]
+    assert len(spans) == 20_000 and sum(x["certain"] for x in spans) == 10_000

@@ -4,7 +4,8 @@ Some forms are certain: e-mail addresses, IP addresses, card numbers with a
 valid check digit and international phone numbers. Others only may be personal
 data, such as a national phone number, an identity number, a written-out
 address or an access key. Several labelers vote on every candidate: its form,
-word lists before it, its surroundings and its inner structure. Expectation-
+telling words before it in four languages, a list of values that belong to no
+one, its surroundings and its inner structure. Expectation-
 maximisation estimates from their agreement alone how reliable each labeler is.
 The resulting chances train a classifier on the candidates' features, which
 decides on the uncertain spans.
@@ -16,6 +17,7 @@ each combination, gathered over all texts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,7 @@ from tradegrid.llm.words import pieces_of
 BATCH_BYTES = 4 << 20
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "identity", "key")
-LABELERS = 4
+LABELERS = 5
 TRUST = 10.0
 RIDGE = 0.1
 SPAN = "struct<kind:string,start:int,end:int,certain:boolean>"
@@ -46,14 +48,23 @@ CANDIDATES = (
 )
 KEY = re.compile(r"[=:] ?[\"']?([A-Za-z0-9+/_-]{16,})")
 WRITTEN_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)+")
-#: Words that tell of each kind when they stand shortly before a span.
+#: Beginnings of English, German, French and Spanish words that tell of each kind when they stand shortly before a span.
 CUES = {
-    "email": ("mail", "contact", "write to", "reach"),
-    "ip": ("ip", "host", "server", "address", "client"),
-    "card": ("card", "visa", "credit", "debit", "payment"),
-    "phone": ("phone", "call", "tel", "mobile", "fax", "dial"),
-    "identity": ("ssn", "social security", "identity", "passport", "insured"),
-    "key": ("token", "key", "secret", "password", "passwd", "credential"),
+    "email": ("mail", "email", "contact", "write to", "reach", "kontakt", "schreib", "courriel", "écri", "adresse", "correo", "contacto", "escrib"),
+    "ip": ("ip", "host", "server", "address", "client", "rechner", "adresse", "serveur", "hôte", "servidor", "dirección"),
+    "card": ("card", "visa", "credit", "debit", "payment", "karte", "kreditkarte", "zahlung", "carte", "paiement", "tarjeta", "pago"),
+    "phone": ("phone", "call", "tel", "mobile", "cell", "fax", "dial", "anruf", "ruf", "handy", "mobil", "tél", "appel", "portable", "llam", "llám", "móvil"),
+    "identity": ("ssn", "social security", "identity", "passport", "insured", "ausweis", "versicher", "sozialversicherung", "identité", "sécurité sociale", "passeport", "identidad", "dni", "seguridad social", "pasaporte"),
+    "key": ("token", "key", "apikey", "secret", "password", "passwd", "credential", "passwort", "kennwort", "schlüssel", "geheim", "clé", "jeton", "mot de passe", "clave", "contraseña", "secreto"),
+}
+CUE_FORMS = {kind: re.compile(rf"(?<![^\W\d_])(?:{'|'.join(words)})") for kind, words in CUES.items()}
+#: Values set aside for examples, tests and private networks, and numbers that are never given out.
+RESERVED = {
+    "email": re.compile(r".*@(?:.*\.)?(?:example(?:\.(?:com|org|net))?|test|invalid|localhost)", re.I | re.S),
+    "ip": re.compile(r"(?:0|10|127|192\.168|169\.254|172\.(?:1[6-9]|2[0-9]|3[01])|192\.0\.2|198\.51\.100|203\.0\.113)\..*"),
+    "phone": re.compile(r"[01].*|.{3}\)?[ .-](?:[01].*|555[ .-]01..)"),
+    "identity": re.compile(r"(?:000|666|9..)-.*|.*-00-.*|.*-0000"),
+    "key": re.compile(r"(?:your|my|example|sample|dummy|test|xxx).*", re.I),
 }
 
 
@@ -104,14 +115,40 @@ def votes(text: str, kind: str, start: int, end: int, certain: bool) -> tuple[in
     """Each labeler's vote: 2 for personal data, 1 for none, 0 for no opinion."""
     span, before = text[start:end], text[max(0, start - 40) : start].lower()
     form = 2 if certain or kind == "identity" else 0
-    cue = 2 if any(x in before for x in CUES[kind]) else 0
+    cue = 2 if CUE_FORMS[kind].search(before) else 0
+    reserved = 1 if kind in RESERVED and RESERVED[kind].fullmatch(span) else 0
     # A number inside a longer number, an amount or a formula is no one's.
     context = 1 if re.search(r"[$€£#*/^]$", before) or re.match(r"[0-9%*/^]|[.,][0-9]", text[end : end + 2]) else 2
     if kind == "key":
         structure = 2 if re.search("[0-9]", span) and re.search("[A-Za-z]", span) and len(set(span)) >= 8 else 1
     else:
         structure = 1 if len(set(re.sub("[^0-9A-Za-z]", "", span))) < 3 else 2
-    return form, cue, context, structure
+    return form, cue, reserved, context, structure
+
+
+def free_of(spans: list[tuple[int, int]]):
+    """A test that takes ``(start, end)`` if no span and nothing taken before overlaps it.
+
+    Spans are merged into sorted stretches, so that a look-up meets only the last
+    stretch before the end.
+    """
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def take(start: int, end: int) -> bool:
+        at = bisect_left(starts, end)
+        if at and ends[at - 1] > start:
+            return False
+        starts.insert(at, start)
+        ends.insert(at, end)
+        return True
+
+    return take
 
 
 def _pattern(kind: str, certain: bool, length: int, vote: tuple[int, ...]) -> int:
@@ -195,9 +232,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             every = []
             for found in batch.column("found").to_pylist():
                 kept = [x for x in found if x["certain"]]
-                for x in found:
-                    if not x["certain"] and chances[x["pattern"]] >= bar and all(x["end"] <= y["start"] or y["end"] <= x["start"] for y in kept):
-                        kept.append(x)
+                take = free_of([(x["start"], x["end"]) for x in kept])
+                kept += [x for x in found if not x["certain"] and chances[x["pattern"]] >= bar and take(x["start"], x["end"])]
                 kept.sort(key=lambda x: (KINDS.index(x["kind"]), x["start"]))
                 every.append([{k: x[k] for k in ("kind", "start", "end", "certain")} for x in kept])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("certain", pa.bool_())]))
