@@ -34,6 +34,7 @@ def test_equals_all_products(spark, monkeypatch, block):
 def test_few_and_no_rows(spark):
     two = spark.createDataFrame([(1, [2], "", 0), (2, [3], "", 0)], ROWS)
     assert sorted(map(tuple, top_k.top_inner_products(two, two).collect())) == [(1, 1, 2, 6), (2, 1, 1, 6)]
+    assert sorted(map(tuple, top_k.top_inner_products(two, two.union(two)).collect())) == [(1, 1, 2, 6), (2, 1, 1, 6)]
     none = two.where("id < 0")
     assert top_k.top_inner_products(none, none).count() == 0
     assert top_k.top_inner_products(two, none).count() == 0

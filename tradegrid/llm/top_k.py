@@ -65,7 +65,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     fit into 63 bits; shorter vectors count as filled up with zeros). A query
     does not find rows with its own id; ties go to the smaller id. Rows with a
     null id, a null vector or a null component take no part. Rows of
-    ``vectors`` with equal ids all count; ``queries`` has distinct ids. Returns
+    ``vectors`` with equal ids all count; a repeated query is answered once, and
+    different queries have different ids. Returns
     ``query_id, rank, id, score``, fewer than ``k`` where there are fewer rows.
     """
     spark = vectors.sparkSession
@@ -74,7 +75,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     sized = vectors.where(whole).select("id", "vector", length.alias("length"))
     block = F.floor((F.col("position") - 1) / BLOCK_ROWS).cast("long").alias("block")
     rows = saved(with_positions(sized, [-F.col("length"), F.col("id"), F.col("vector")]).select("id", "vector", "length", block), "vector-blocks")
-    asked = saved(queries.where(whole).select("id", "vector"), "queries")
+    asked = saved(queries.where(whole).select("id", "vector").distinct(), "queries")
     width = max((x.agg(F.max(F.size("vector"))).first()[0] or 0) for x in (rows, asked))
     if not width:
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
@@ -109,8 +110,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     parts = max(1, -(-asked.count() // BLOCK_ROWS))
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")
-    wanted = asked.mapInArrow(choose_blocks, "id long, vector array<long>, floor double, block long").select("*", part)
-    blocks = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    wanted = saved(asked.mapInArrow(choose_blocks, "id long, vector array<long>, floor double, block long").select("*", part), "wanted-blocks")
+    # A block goes only to the groups of queries that ask for it.
+    blocks = rows.join(wanted.select("block", F.col("part").alias("part")).distinct(), "block")
 
     def search(_, wanted: pa.Table, block: pa.Table) -> pa.Table:
         found = []
