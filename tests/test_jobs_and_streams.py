@@ -230,23 +230,15 @@ def test_trade_job_from_delivered_text_files(spark, tmp_path):
     assert kv_dict(store.read_store(spark, kv_root)) == EXPECTED_KV
 
 
-def test_changelog_compaction_keeps_the_view(spark, tmp_path):
+def test_changelog_writes_a_batch_once(spark, tmp_path):
     from tradegrid.streaming import changelog as CL
 
     root = str(tmp_path / "log")
     schema = "k string, v double, batch_id long"
+    assert CL.read_log(spark, root, schema) is None
     CL.write_batch(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double"), root, 0)
     CL.write_batch(spark.createDataFrame([("a", 3.0)], "k string, v double"), root, 1)
     assert CL.write_batch(spark.createDataFrame([("a", 9.0)], "k string, v double"), root, 1) is False
-    before = {tuple(r) for r in CL.latest_per_key(CL.read_log(spark, root, schema), ["k"]).collect()}
-    sums_before = {tuple(r) for r in CL.sum_per_key(CL.read_log(spark, root, schema), ["k"], ["v"]).collect()}
-    assert CL.compact(spark, root, ["k"], schema) == 1
-    assert {tuple(r) for r in CL.latest_per_key(CL.read_log(spark, root, schema), ["k"]).collect()} == before
-    CL.write_batch(spark.createDataFrame([("b", 5.0)], "k string, v double"), root, 2)
-    assert {tuple(r) for r in CL.latest_per_key(CL.read_log(spark, root, schema), ["k"]).collect()} == {("a", 3.0), ("b", 5.0)}
-    sums_root = str(tmp_path / "sums")
-    CL.write_batch(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double"), sums_root, 0)
-    CL.write_batch(spark.createDataFrame([("a", 3.0)], "k string, v double"), sums_root, 1)
-    CL.compact(spark, sums_root, ["k"], schema, sums=["v"])
-    assert {tuple(r) for r in CL.sum_per_key(CL.read_log(spark, sums_root, schema), ["k"], ["v"]).collect()} == {("a", 4.0), ("b", 2.0)}
-    assert sums_before == {("a", 4.0), ("b", 2.0)}
+    log = CL.read_log(spark, root, schema)
+    assert {tuple(r) for r in CL.latest_per_key(log, ["k"]).collect()} == {("a", 3.0), ("b", 2.0)}
+    assert {tuple(r) for r in CL.sum_per_key(log, ["k"], ["v"]).collect()} == {("a", 4.0), ("b", 2.0)}

@@ -85,3 +85,9 @@ def test_stray_zeros_do_not_block_the_swap_verdict(spark):
 def test_resume_needs_a_run_id():
     with pytest.raises(SystemExit):
         main(["energy-job", "in", "out", "--resume"])
+
+
+def test_few_zeros_give_no_swap_verdict(spark):
+    rows = [(code, 1.0, 0.0 if i < zeros else 1.0) for code, zeros in (("one", 1), ("three", 3)) for i in range(20)]
+    found = quantity_value_swap_check(spark.createDataFrame(rows, "product_code string, quantity double, value double"))
+    assert {r["product_code"]: r["verdict"] for r in found.collect()} == {"one": "unclear", "three": "swapped", "*": "swapped"}

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_meters_and_trends import meter_hours
+from tradegrid.__main__ import main
 from tradegrid.plans import queries as QY
-from tradegrid.plans import sinks, storage
+from tradegrid.plans import sinks, storage, store
 from tradegrid.plans.document_sync import documents_sync_job
 from tradegrid.plans.jobs import migration_rows
 from tradegrid.plans.meter_series import meter_series_job
@@ -138,3 +139,17 @@ def test_alerts_of_a_restarted_stream(spark, data_root, which):
     assert set(alerts) == silences({(i, meter, hour) for i, meter, _, hour, _ in meter_hours(lines)})
     # Nothing new has arrived.
     assert silent_meter_alerts(spark, f"{work}/arrivals", f"{work}/state").count() == len(alerts)
+
+
+def test_commands(spark, tmp_path):
+    (tmp_path / "meters").mkdir()
+    (tmp_path / "meters" / "a.csv").write_text("DateTime,Consumption\n2023-01-01 00:00:00,1,0,m\n2023-01-01 02:00:00,3,0,m\nbroken\n")
+    assert main(["meter-series-job", str(tmp_path / "meters"), str(tmp_path / "series")]) == 0
+    rows = latest_version(spark, f"{tmp_path}/series/series").collect()
+    assert {(r["hour"], r["consumption"], r["estimated"]) for r in rows} == {("2023-01-01 00", 1.0, False), ("2023-01-01 01", 2.0, True), ("2023-01-01 02", 3.0, False)}
+
+    kv, docs, out = (str(tmp_path / x) for x in ("kv", "documents", "synced"))
+    store.publish(spark.createDataFrame([(PRODUCT_TOTALS, "a", "1.0,2.0")], KV_SCHEMA), spark.createDataFrame([], KV_SCHEMA), kv, "first")
+    spark.createDataFrame([("0" * 24, PRODUCT_TOTALS, "a", None, 9.0, 9.0, None)], DOC_SCHEMA).write.parquet(docs)
+    assert main(["documents-sync-job", kv, docs, out, "--run-id", "one"]) == 0
+    assert [tuple(r) for r in latest_version(spark, f"{out}/documents").collect()] == [("0" * 24, PRODUCT_TOTALS, "a", None, 1.0, 2.0, None)]

@@ -6,6 +6,8 @@
     python -m tradegrid migration-job /data/kv /data/documents --run-id 2024-04
     python -m tradegrid trade-documents-job /landing/trade /data/kv/current /data/live --run-id 2024
     python -m tradegrid chart-data-job /landing/energy /landing/trade /data/charts
+    python -m tradegrid meter-series-job /landing/energy /data/meters
+    python -m tradegrid documents-sync-job /data/kv /data/documents.json /data/synced --run-id 2024-05
 
 ``query`` writes the named result as Parquet. The energy and trade jobs read
 delivered text files (every file under the input folder) and write their text
@@ -18,6 +20,10 @@ run of the same id.
 again with the same ``--run-id``, they go on where they stopped.
 ``chart-data-job`` writes result folders and, in ``points``, the data of all
 charts made from them.
+
+``meter-series-job`` and ``documents-sync-job`` write versioned tables, with what
+they replaced or couldn't read beside them. Documents are read as JSON Lines if
+their path ends in ``.json``, else as Parquet.
 """
 
 from __future__ import annotations
@@ -28,8 +34,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from tradegrid.plans import jobs, queries
+from tradegrid.plans.document_sync import documents_sync_job
+from tradegrid.plans.meter_series import meter_series_job
 from tradegrid.plans.store import read_store
-from tradegrid.sources.kv import DOC_SCHEMA, read_kv
+from tradegrid.sources.kv import DOC_SCHEMA, read_documents, read_kv
 from tradegrid.sources.lines import read_text_lines
 
 
@@ -74,6 +82,16 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("trade_input")
     c.add_argument("out_root")
 
+    h = sub.add_parser("meter-series-job", help="one hourly series per meter from delivered meter files")
+    h.add_argument("input")
+    h.add_argument("out_root")
+
+    y = sub.add_parser("documents-sync-job", help="document collections corrected from a key-value store")
+    y.add_argument("kv_root")
+    y.add_argument("documents")
+    y.add_argument("out_root")
+    y.add_argument("--run-id", required=True)
+
     args = parser.parse_args(argv)
     fn = None
     if getattr(args, "resume", False) and not args.run_id:
@@ -103,6 +121,10 @@ def main(argv: list[str] | None = None) -> int:
         lines = (read_text_lines(spark, x) for x in (args.energy_input, args.trade_input))
         points = jobs.chart_data_job(spark, *lines, f"{args.out_root}/results", f"{args.out_root}/quarantine")
         points.write.mode("errorifexists").parquet(f"{args.out_root}/points")
+    elif args.command == "meter-series-job":
+        meter_series_job(spark, read_text_lines(spark, args.input), args.out_root)
+    elif args.command == "documents-sync-job":
+        documents_sync_job(spark, read_store(spark, args.kv_root), read_documents(spark, args.documents), args.out_root, args.run_id)
     else:
         none = spark.createDataFrame([], DOC_SCHEMA)
         if args.command == "migration-job":

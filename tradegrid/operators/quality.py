@@ -145,7 +145,7 @@ def dedupe_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def quantity_value_swap_check(records: DataFrame, times: int = 10, least_lines: int = 20) -> DataFrame:
+def quantity_value_swap_check(records: DataFrame, times: int = 10, least_lines: int = 20, least_zeros: int = 3) -> DataFrame:
     """Evidence on whether fields 7 and 8 hold money and mass rather than quantity and value.
 
     Money is almost never zero on a customs line while a mass or count
@@ -153,7 +153,8 @@ def quantity_value_swap_check(records: DataFrame, times: int = 10, least_lines:
     ('*'): lines, zero lines in each field, totals and the ratio of field 7
     to field 8. ``verdict`` is 'swapped' when field 8 is zero at least
     ``times`` as often as field 7, 'as_labelled' for the opposite, and
-    'unclear' otherwise or with fewer than ``least_lines`` lines.
+    'unclear' otherwise, with fewer than ``least_lines`` lines or where the
+    field that is zero more often has fewer than ``least_zeros`` zero lines.
     """
     per_product = records.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -180,8 +181,8 @@ def quantity_value_swap_check(records: DataFrame, times: int = 10, least_lines:
         "field7_total",
         "field8_total",
         F.when(F.col("field8_total") != 0, F.col("field7_total") / F.col("field8_total")).alias("field7_per_field8"),
-        F.when(enough & (zero8 > 0) & (zero8 >= times * zero7), F.lit("swapped"))
-        .when(enough & (zero7 > 0) & (zero7 >= times * zero8), F.lit("as_labelled"))
+        F.when(enough & (zero8 >= least_zeros) & (zero8 >= times * zero7), F.lit("swapped"))
+        .when(enough & (zero7 >= least_zeros) & (zero7 >= times * zero8), F.lit("as_labelled"))
         .otherwise(F.lit("unclear"))
         .alias("verdict"),
     )

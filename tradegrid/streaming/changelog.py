@@ -7,9 +7,7 @@ the write is skipped, so no batch lands twice. Each row carries its
 ``batch_id``; the current table is the latest row per key.
 
 Only changed keys are written per batch, so the cost of a batch follows
-the batch, not the size of the table. ``compact`` folds the log up to its
-newest batch into a snapshot; readers then read the newest snapshot and
-only the batches after it. Older folders are left in place.
+the batch, not the size of the table.
 """
 
 from __future__ import annotations
@@ -44,18 +42,10 @@ def write_batch(rows: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
-def _snapshot(spark: SparkSession, root: str) -> int | None:
-    names = [int(n) for n in storage.list_names(spark, f"{root.rstrip('/')}/snapshots") if n.isdigit()]
-    return max(names) if names else None
-
-
 def read_log(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The committed changelog rows: the newest snapshot and the batches after it, or None."""
-    snap = _snapshot(spark, root)
-    names = [n for n in storage.list_names(spark, f"{root.rstrip('/')}/batches") if n.isdigit()]
-    paths = [f"{root.rstrip('/')}/batches/{n}" for n in names if snap is None or int(n) > snap]
-    if snap is not None:
-        paths.insert(0, f"{root.rstrip('/')}/snapshots/{snap:012d}")
+    """The rows of all committed batches, or None before the first."""
+    batches = f"{root.rstrip('/')}/batches"
+    paths = [f"{batches}/{n}" for n in storage.list_names(spark, batches) if n.isdigit()]
     if not paths:
         return None
     reader = spark.read
@@ -64,29 +54,6 @@ def read_log(spark: SparkSession, root: str, schema: str | None = None) -> DataF
     return reader.parquet(*paths)
 
 
-def compact(spark: SparkSession, root: str, keys: list[str], schema: str, sums: list[str] | None = None) -> int | None:
-    """Fold the log into a snapshot as of its newest batch; returns that batch id.
-
-    With ``sums`` the rows are additive deltas and the snapshot holds their
-    totals; otherwise it holds the latest row per key. The snapshot is
-    written under a staging name and renamed into place, so a reader sees
-    either the old or the new snapshot.
-    """
-    last = last_batch(spark, root)
-    log = read_log(spark, root, schema)
-    if last is None or log is None or _snapshot(spark, root) == last:
-        return last
-    folded = sum_per_key(log, keys, sums) if sums else latest_per_key(log, keys)
-    stage = storage.staging_name(f"{root.rstrip('/')}/staging/snapshot-{last:012d}")
-    folded.withColumn("batch_id", F.lit(last).cast("long")).write.parquet(stage)
-    storage.mkdirs(spark, f"{root.rstrip('/')}/snapshots")
-    try:
-        storage.rename(spark, stage, f"{root.rstrip('/')}/snapshots/{last:012d}")
-    except FileExistsError:
-        pass
-    return last
-
-
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row of each key (highest batch_id)."""
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
