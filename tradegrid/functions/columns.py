@@ -123,7 +123,7 @@ def pack_measures(a: Column | str, b: Column | str) -> Column:
 
 
 def pack_partners(counts: Column | str) -> Column:
-    """(country, n) pairs packed as 'A,A,B' with empty names left out."""
+    """(country, n) pairs packed as 'A,A,B' with empty names left out; the text has to fit in 2 GB."""
     return repeated_partners(F.filter(_col(counts), lambda x: x["country"] != F.lit("")), ",")
 
 

@@ -55,7 +55,10 @@ def measure_tuple_lines(df: DataFrame, key: str, a: str, b: str) -> DataFrame:
 
 
 def partner_tuple_lines(df: DataFrame, key: str = "product_code", partners: str = "partners") -> DataFrame:
-    """'(key,[A, A, B])' lines from (country, n) pairs."""
+    """'(key,[A, A, B])' lines from (country, n) pairs.
+
+    The format puts all partners of a key on one line, which has to fit in 2 GB.
+    """
     return df.select(C.partner_tuple_line(key, partners).alias("value"))
 
 
