@@ -17,7 +17,7 @@ CATALOG = [
 
 
 def test_catalog_is_complete():
-    assert len(CATALOG) == 72
+    assert len(CATALOG) == 74
 
 
 @pytest.mark.parametrize("query", CATALOG, ids=[f.__name__ for f in CATALOG])
