@@ -116,6 +116,26 @@ def test_states_come_from_all_training_texts(make_docs, letters, monkeypatch):
     assert scores(rows) == pytest.approx(scores(rows[::-1]), rel=1e-3)
 
 
+def test_passes_over_few_texts_take_few_tasks(make_docs, letters, monkeypatch):
+    """Each task of a pass writes sums as large as the model, so tasks follow the tokens and not the files."""
+    sums, tasks = H._sums, []
+
+    def counted(cells, *columns):
+        if columns == ("value",):
+            tasks.append(cells.rdd.getNumPartitions())
+        return sums(cells, *columns)
+
+    monkeypatch.setattr(H, "_sums", counted)
+    # Made-up prose.
+    docs = make_docs([(i, " ".join(letters(40, i, 60)), "s") for i in range(64)]).repartition(16)
+    assert H.text_chances(docs, F.lit(True)).count() == 64
+    assert set(tasks) == {1}
+    tasks.clear()
+    monkeypatch.setattr(H, "TASK_TOKENS", 64 * 41 // 2)
+    assert H.text_chances(docs, F.lit(True)).count() == 64
+    assert set(tasks) == {1, 2}
+
+
 def test_no_rows_and_no_training_rows(make_docs):
     assert H.text_chances(make_docs([]), F.lit(True)).count() == 0
     r = H.text_chances(make_docs([(1, "a b", "s")]), F.lit(None).cast("boolean")).collect()[0]

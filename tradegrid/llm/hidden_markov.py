@@ -41,6 +41,8 @@ SLOT_WORDS = 500_000
 PIECE = 512
 #: Tokens handled at once, which bounds a task's memory.
 TOKENS = 500_000
+#: A pass gives a task so many tokens at least. Each task's sums have the size of the parameters, however little it read.
+TASK_TOKENS = 2_000_000
 #: Training begins with one piece of so many.
 FIRST_SHARE = 16
 SMOOTHING = 0.1
@@ -207,8 +209,9 @@ def _by_slot(words: np.ndarray, slots: int) -> dict[int, np.ndarray]:
 
 def _sums(cells: DataFrame, *columns: str) -> np.ndarray:
     """Sums of ``columns`` for cells 0 to n-1, a bounded number of rows."""
-    rows = cells.groupBy("cell").agg(*[F.sum(c).alias(c) for c in columns]).orderBy("cell").toArrow()
-    return np.stack([rows[c].to_numpy() for c in columns])
+    rows = cells.groupBy("cell").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+    order = np.argsort(rows["cell"].to_numpy())
+    return np.stack([rows[c].to_numpy()[order] for c in columns])
 
 
 def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -278,7 +281,9 @@ def text_chances(docs: DataFrame, train: Column, id_column: str = "doc_id", text
 
     laid_out = packed.select("train", "lengths", "tokens", "classes").mapInArrow(lay_out, "early boolean, sequence binary, active binary, opening binary")
     sequences, model = saved(laid_out, "training-sequences"), first_guess(class_tokens)
-    for share in (sequences.where("early"), sequences):
+    tasks = [max(1, int(class_tokens.sum()) // x // TASK_TOKENS) for x in (FIRST_SHARE, 1)]
+    first = saved(sequences.where("early").coalesce(tasks[0]), "first-sequences")
+    for share in (first.coalesce(tasks[0]), sequences.coalesce(tasks[1])):
         likelihood, rising = -np.inf, class_tokens.sum() > 0
         while rising:
             *counts, reached = _sums(share.mapInArrow(count, "cell int, value double"), "value")[0]
