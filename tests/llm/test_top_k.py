@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tradegrid.llm import top_k
@@ -38,3 +39,31 @@ def test_few_and_no_rows(spark):
     none = two.where("id < 0")
     assert top_k.top_inner_products(none, none).count() == 0
     assert top_k.top_inner_products(two, none).count() == 0
+
+
+def test_products_beyond_doubles(spark):
+    drawn = random.Random(5)
+    rows = [(i, [drawn.randrange(-(2**30), 2**30) for _ in range(6)]) for i in range(90)]
+    # Products that differ by one, where doubles are far apart.
+    rows += [(100 + i, [2**30, 2**30, 0, 0, 0, i % 7]) for i in range(30)] + [(200, [2**30, 2**30, 0, 0, 0, 1])]
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows], ROWS)
+    asked = dict(rows)[200]
+    found = top_k.top_inner_products(table, table.where("id = 200"), 12).orderBy("rank").select("id", "score").collect()
+    expected = sorted((-sum(a * b for a, b in zip(asked, v)), i) for i, v in rows if i != 200)[:12]
+    assert [tuple(r) for r in found] == [(i, -score) for score, i in expected]
+
+
+def test_a_block_gives_nothing_below_the_floor():
+    drawn = np.random.default_rng(6)
+    vectors = drawn.integers(-500, 500, (300, 24))
+    lengths = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-lengths)
+    ids, vectors, lengths = order, vectors[order], lengths[order]
+    axes = np.linalg.eigh((vectors.T @ vectors).astype(float))[1][:, ::-1]
+    products = vectors[:100] @ vectors.T
+    floors = np.sort(products, axis=1)[:, -6].astype(float)
+    found = list(top_k._search(ids, vectors, lengths, ids[:100], vectors[:100], floors, axes, 10))
+    assert [x[0] for x in found] == ids[:100].tolist()
+    for (query_id, near, scores), row, floor in zip(found, products, floors):
+        expected = sorted((-score, i) for i, score in zip(ids.tolist(), row.tolist()) if i != query_id and score >= floor)
+        assert list(zip((-scores).tolist(), near.tolist())) == expected

nearest_vectors: compare groups of queries with a block by matrix products

Symptom: most of the search's time went into Python code that handled one query and one block at a time.
Evidence: on 0.02 GB of embeddings the query took 634 CPU seconds per GB, 310 of them in Python; each query copied nearly a whole block of whole numbers and multiplied it without the fast matrix routines.
Fix: bounds and exact products are now computed for 32 queries at once, in doubles where these are exact and in 64-bit integers elsewhere; a block returns only vectors that reach the query's floor.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 179 -> 179 s, shuffle 0.06 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1708 -> 521 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.82 GB, longest task 121 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 194 -> 190 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -6,7 +6,8 @@ query has k good matches among the longest vectors, it skips every block whose
 vectors are too short to do better. Inside a block the vectors are rotated onto
 their principal axes (from the singular value decomposition). The first few
 axes give a partial sum, and the lengths of what is left bound the rest; only
-vectors that can still enter the top k get their exact inner product.
+vectors that can still enter the top k get their exact inner product. Both steps
+are matrix products over a group of queries.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tradegrid.operators.ordering import with_positions
 BLOCK_ROWS = 4096
 #: Principal axes in the partial sums.
 AXES = 16
+#: Queries whose products with a block are held at once.
+QUERIES_AT_ONCE = 32
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -38,24 +41,36 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    return np.lexsort((ids, -scores))[:k]
+    """Places of the k largest scores, equal ones by id."""
+    places = np.arange(len(scores))
+    if len(scores) > k:
+        places = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+    return places[np.lexsort((ids[places], -scores[places]))[:k]]
 
 
 def _search(ids, vectors, lengths, query_ids, queries, floors, axes, k):
     """For each query the k best of one block's vectors (sorted by length), none below its floor."""
+    asked_lengths = np.linalg.norm(queries, axis=1)
+    # No sum of products exceeds the two lengths' product. Below 2**53 doubles hold every whole number.
+    if lengths[0] * asked_lengths.max(initial=0) < 2**52:
+        vectors, queries = vectors.astype(float), queries.astype(float)
     rotated, asked = vectors @ axes[:, :AXES], queries @ axes[:, :AXES]
     rest = np.sqrt(np.maximum(0, lengths**2 - (rotated**2).sum(1)))
-    asked_lengths = np.linalg.norm(queries, axis=1)
     asked_rest = np.sqrt(np.maximum(0, asked_lengths**2 - (asked**2).sum(1)))
-    for i, query_id in enumerate(query_ids):
-        # Rounding errors stay far below this margin.
-        margin = 1e-6 * (1 + asked_lengths[i] * lengths[0])
-        near = int(np.searchsorted(-lengths * asked_lengths[i], -(floors[i] - margin), "right"))
-        limits = rotated[:near] @ asked[i] + rest[:near] * asked_rest[i]
-        open_rows = np.flatnonzero((limits >= floors[i] - margin) & (ids[:near] != query_id))
-        scores = vectors[open_rows] @ queries[i]
-        best = _best(ids[open_rows], scores, k)
-        yield query_id, ids[open_rows][best], scores[best]
+    # Rounding errors stay far below this margin.
+    floors = floors - 1e-6 * (1 + asked_lengths * lengths[0])
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some = slice(start, start + QUERIES_AT_ONCE)
+        # Vectors other than zero have a length of 1 at least.
+        shortest = (floors[some] / np.maximum(1, asked_lengths[some])).min()
+        near = int(np.searchsorted(-lengths, -shortest, "right"))
+        limits = asked[some] @ rotated[:near].T + asked_rest[some, None] * rest[:near]
+        open_rows = np.flatnonzero((limits >= floors[some, None]).any(0))
+        open_ids, products = ids[open_rows], queries[some] @ vectors[open_rows].T
+        for query_id, floor, scores in zip(query_ids[some], floors[some], products, strict=True):
+            high = np.flatnonzero((scores >= floor) & (open_ids != query_id))
+            best = high[_best(open_ids[high], scores[high], k)]
+            yield query_id, open_ids[best], scores[best].astype(np.int64)
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
