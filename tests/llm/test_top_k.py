@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradegrid.llm import top_k
 
@@ -67,3 +68,26 @@ def test_a_block_gives_nothing_below_the_floor():
     for (query_id, near, scores), row, floor in zip(found, products, floors):
         expected = sorted((-score, i) for i, score in zip(ids.tolist(), row.tolist()) if i != query_id and score >= floor)
         assert list(zip((-scores).tolist(), near.tolist())) == expected
+
+
+def test_computes_every_vector_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<long>")
+    def vector(number):
+        computed.add(1)
+        return [number % 13, number % 7, 5]
+
+    vectors = spark.range(200).select("id", vector("id").alias("vector"))
+    asked = spark.createDataFrame([(7, [7, 0, 5], "", 0)], ROWS)
+    assert top_k.top_inner_products(vectors, asked, 3).count() == 3
+    assert computed.value == 200
+
+
+@pytest.mark.parametrize("block", [4096, 2])
+def test_null_and_repeated_ids(spark, monkeypatch, block):
+    monkeypatch.setattr(top_k, "BLOCK_ROWS", block)
+    rows = [(None, [9, 9]), (1, [3, 1]), (1, [3, 1]), (1, [1, 3]), (2, [2, 2]), (3, None), (4, [None, 8]), (5, []), (6, [4])]
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows], ROWS)
+    found = top_k.top_inner_products(table, table.where("id IS NULL OR id IN (2, 3, 4)"), 4)
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 1, 8), (2, 2, 1, 8), (2, 3, 1, 8), (2, 4, 6, 8)]

nearest_vectors: compute vectors once and sort only their lengths

Symptom: every input vector was computed twice and moved through a full sort, a checkpoint and a second write before the search began.
Evidence: on 0.02 GB of embeddings the two slowest stages were the range sort's sampling and its shuffle, both working out all vectors from the input; 39 MB were shuffled, and the query took 301 CPU seconds per GB, 247 of them in the JVM.
Fix: vectors are written once with their lengths; row numbers and lengths alone are sorted into blocks and joined back. Null rows are dropped after writing, since the filter repeated the computation.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 179 -> 179 s, shuffle 0.06 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1708 -> 521 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.82 GB, longest task 121 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 194 -> 190 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -87,9 +87,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     spark = vectors.sparkSession
     whole = "id IS NOT NULL AND vector IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    sized = vectors.where(whole).select("id", "vector", length.alias("length"))
+    # Filters on the result would compute the vectors again, so they come after writing. A null in a vector makes its length null.
+    sized = saved(vectors.select("id", "vector", length.alias("length"), F.monotonically_increasing_id().alias("row")), "vectors")
+    rows = sized.where("id IS NOT NULL AND length IS NOT NULL")
+    # Only lengths are sorted; the vectors stay where they are until a search needs them.
     block = F.floor((F.col("position") - 1) / BLOCK_ROWS).cast("long").alias("block")
-    rows = saved(with_positions(sized, [-F.col("length"), F.col("id"), F.col("vector")]).select("id", "vector", "length", block), "vector-blocks")
+    places = saved(with_positions(rows.select("row", "length"), [-F.col("length"), F.col("row")]).select("row", "length", block), "vector-blocks")
     asked = saved(queries.where(whole).select("id", "vector").distinct(), "queries")
     width = max((x.agg(F.max(F.size("vector"))).first()[0] or 0) for x in (rows, asked))
     if not width:
@@ -107,8 +110,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     axes = np.linalg.eigh(gram)[1][:, ::-1]
 
     # One number per block and one block of vectors are sent to every task.
-    longest = np.array([r["m"] for r in rows.groupBy("block").agg(F.max("length").alias("m")).orderBy("block").collect()])
-    head = rows.where("block = 0").orderBy(-F.col("length")).toArrow()
+    longest = np.array([r["m"] for r in places.groupBy("block").agg(F.max("length").alias("m")).orderBy("block").collect()])
+    head = rows.join(F.broadcast(places.where("block = 0").select("row")), "row").orderBy(-F.col("length")).toArrow()
     first = spark.sparkContext.broadcast((head["id"].to_numpy(), _matrix(head["vector"], width), head["length"].to_numpy(), longest))
 
     def choose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")
     wanted = saved(asked.mapInArrow(choose_blocks, "id long, vector array<long>, floor double, block long").select("*", part), "wanted-blocks")
     # A block goes only to the groups of queries that ask for it.
-    blocks = rows.join(wanted.select("block", F.col("part").alias("part")).distinct(), "block")
+    blocks = rows.join(places.select("row", "block"), "row").join(wanted.select("block", F.col("part").alias("part")).distinct(), "block")
 
     def search(_, wanted: pa.Table, block: pa.Table) -> pa.Table:
         found = []
