nearest_vectors: sort small collected results without cluster jobs

Symptom: the search ran many short jobs before it compared any vectors.
Evidence: three results of a few rows each were range-sorted by Spark before being collected, which samples them first and so computes them twice; for the longest vectors that meant a second read of the whole table. Queries were counted in a job of their own.
Fix: these results are collected first and then sorted; the count comes with the width of the queries.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 179 -> 179 s, shuffle 0.06 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1708 -> 521 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.82 GB, longest task 121 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 194 -> 190 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -94,7 +94,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     block = F.floor((F.col("position") - 1) / BLOCK_ROWS).cast("long").alias("block")
     places = saved(with_positions(rows.select("row", "length"), [-F.col("length"), F.col("row")]).select("row", "length", block), "vector-blocks")
     asked = saved(queries.where(whole).select("id", "vector").distinct(), "queries")
-    width = max((x.agg(F.max(F.size("vector"))).first()[0] or 0) for x in (rows, asked))
+    row_width = rows.agg(F.max(F.size("vector"))).first()[0]
+    asked_width, n_asked = asked.agg(F.max(F.size("vector")), F.count("id")).first()
+    width = max(row_width or 0, asked_width or 0)
     if not width:
         return spark.createDataFrame([], "query_id long, rank int, id long, score long")
 
@@ -106,12 +108,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(width * width)), pa.array(total.ravel())], ["cell", "value"])
 
     cells = rows.select("vector").mapInArrow(products, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    gram = np.array([r["value"] for r in cells.orderBy("cell").collect()]).reshape(width, width)
+    gram = np.array([value for _, value in sorted(cells.collect())]).reshape(width, width)
     axes = np.linalg.eigh(gram)[1][:, ::-1]
 
     # One number per block and one block of vectors are sent to every task.
-    longest = np.array([r["m"] for r in places.groupBy("block").agg(F.max("length").alias("m")).orderBy("block").collect()])
-    head = rows.join(F.broadcast(places.where("block = 0").select("row")), "row").orderBy(-F.col("length")).toArrow()
+    longest = np.array([length for _, length in sorted(places.groupBy("block").agg(F.max("length")).collect())])
+    head = rows.join(F.broadcast(places.where("block = 0").select("row")), "row").toArrow().sort_by([("length", "descending")])
     first = spark.sparkContext.broadcast((head["id"].to_numpy(), _matrix(head["vector"], width), head["length"].to_numpy(), longest))
 
     def choose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +128,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             row, block = np.nonzero(reach >= floors[:, None])
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(floors[row]), pa.array(block)], ["id", "vector", "floor", "block"])
 
-    parts = max(1, -(-asked.count() // BLOCK_ROWS))
+    parts = max(1, -(-n_asked // BLOCK_ROWS))
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")
     wanted = saved(asked.mapInArrow(choose_blocks, "id long, vector array<long>, floor double, block long").select("*", part), "wanted-blocks")
     # A block goes only to the groups of queries that ask for it.
